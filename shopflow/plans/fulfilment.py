@@ -59,3 +59,60 @@ def delivery_failure_model_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     model = train_failure_model(t.shop_orders)
     return score_failures(model, latest_per_key(t.order_changes))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# the tables registered as views under their names.
+
+
+MILESTONES_FROM_STATUSES_SQL = """
+WITH d AS (
+  SELECT order_number, dispatch_status, delivery_status, order_date,
+         order_date + to_minutes(CASE dispatch_status WHEN 'Order Received' THEN 12
+                                 WHEN 'Order Confirmed' THEN 66 WHEN 'Dispatched' THEN 426 END) AS dispatch_date
+  FROM shop_orders)
+SELECT order_number, dispatch_status, delivery_status, order_date, dispatch_date,
+       dispatch_date + to_minutes(CASE delivery_status WHEN 'In Transit' THEN 60 WHEN 'Delivered' THEN 1620
+                                  WHEN 'Unsuccessful' THEN 1620 END) AS delivery_date
+FROM d
+"""
+
+ADVANCED_OPEN_ORDERS_SQL = """
+SELECT order_number, product_type, order_date, customer_age, order_quantity, delivery_postcode, billing_postcode,
+       'Dispatched' AS dispatch_status, order_date + to_minutes(426) AS dispatch_date,
+       'Delivered' AS delivery_status, order_date + to_minutes(426 + 1620) AS delivery_date
+FROM shop_orders WHERE delivery_date IS NULL
+"""
+
+ALL_DISPATCHED_SQL = """
+SELECT order_number, product_type, order_date, customer_age, order_quantity, delivery_postcode, billing_postcode,
+       CASE WHEN dispatch_status IS DISTINCT FROM 'Dispatched' THEN 'Dispatched' ELSE dispatch_status END AS dispatch_status,
+       dispatch_date, delivery_status, delivery_date
+FROM shop_orders
+"""
+
+AGE_AND_HOUR_FLAGS_SQL = """
+SELECT order_number, order_date, dispatch_date,
+       CAST(order_date AS DATE) < DATE '2026-09-28' AS aged, hour(dispatch_date) <= 4 AS early
+FROM shop_orders
+"""
+
+OUTCOME_PER_DISPATCHED_ORDER_SQL = """
+WITH k AS (SELECT order_number, max(dispatch_date) AS dd FROM shop_orders WHERE dispatch_status = 'Dispatched' GROUP BY 1),
+u AS (SELECT order_number, dd,
+             CAST(concat('0x', substr(md5('42:delivery:' || order_number), 1, 8)) AS BIGINT) / 4294967296.0 AS u FROM k)
+SELECT order_number,
+       CASE WHEN hour(dd) <= 4 THEN
+              CASE WHEN u < 0.4 THEN 'In Transit' WHEN u < 0.6 THEN 'Delivered' WHEN u < 1.0 THEN 'Unsuccessful' END
+            ELSE
+              CASE WHEN u < 0.3 THEN 'In Transit' WHEN u < 0.99 THEN 'Delivered' WHEN u < 1.0 THEN 'Unsuccessful' END
+       END AS outcome
+FROM u
+"""
+
+FIVE_ORDERS_PER_DAY_SQL = """
+WITH p AS (SELECT DISTINCT CAST(order_date AS DATE) AS order_day, order_number FROM shop_orders),
+u AS (SELECT *, CAST(concat('0x', substr(md5('42:sample:' || order_number), 1, 8)) AS BIGINT) / 4294967296.0 AS u FROM p),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_day ORDER BY u, order_number) AS rn FROM u)
+SELECT order_day, order_number FROM r WHERE rn <= 5
+"""

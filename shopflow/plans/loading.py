@@ -197,3 +197,181 @@ def daily_refresh_job(spark: SparkSession, folder: str, as_of: dt.date | str = R
 def open_orders_table(spark: SparkSession, root: str) -> DataFrame:
     """The open-orders side table a load under ``root`` wrote."""
     return VersionedTable(spark, f"{root}/open_orders").read()
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# the tables registered as views under their names.
+
+_COLS = (
+    "order_number, product_type, order_date, customer_age, order_quantity, delivery_postcode, "
+    "billing_postcode, dispatch_status, dispatch_date, delivery_status, delivery_date"
+)
+
+_MERGED = f"""
+winners AS (
+  SELECT {_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY batch_date DESC, staged_at DESC, change_id DESC) AS rn
+    FROM order_changes WHERE order_number IS NOT NULL) WHERE rn = 1),
+merged AS (
+  SELECT {_COLS} FROM shop_orders s
+  WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.order_number = s.order_number)
+  UNION ALL SELECT {_COLS} FROM winners)
+"""
+
+MERGED_ORDERS_SQL = f"WITH {_MERGED} SELECT * FROM merged"
+
+OPEN_ORDERS_AFTER_MERGE_SQL = f"WITH {_MERGED} SELECT * FROM merged WHERE delivery_date IS NULL"
+
+CURRENT_ROW_PER_ORDER_SQL = f"""
+WITH {_MERGED}
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY order_number
+    ORDER BY delivery_date IS NOT NULL DESC, delivery_date DESC NULLS LAST, dispatch_date DESC NULLS LAST,
+             dispatch_status DESC NULLS LAST, delivery_status DESC NULLS LAST, order_quantity DESC NULLS LAST,
+             product_type DESC NULLS LAST, order_date DESC NULLS LAST, customer_age DESC NULLS LAST,
+             delivery_postcode DESC NULLS LAST, billing_postcode DESC NULLS LAST) AS rn
+  FROM merged) WHERE rn = 1
+"""
+
+ONE_BATCH_UPSERT_SQL = f"""
+WITH winners AS (
+  SELECT {_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY staged_at DESC, change_id DESC) AS rn
+    FROM order_changes WHERE order_number IS NOT NULL AND batch_date = DATE '2026-10-01') WHERE rn = 1)
+SELECT {_COLS} FROM shop_orders s WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.order_number = s.order_number)
+UNION ALL SELECT {_COLS} FROM winners
+"""
+
+CHANGE_ROWS_AS_ORDERS_SQL = f"SELECT {_COLS} FROM order_changes"
+
+UNIQUE_CHANGE_ROWS_SQL = f"""
+SELECT {_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS rn FROM order_changes) WHERE rn = 1
+"""
+
+FIRST_BATCH_ROWS_SQL = f"""
+SELECT {_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY change_id) AS rn FROM order_changes
+                     WHERE batch_date = (SELECT min(batch_date) FROM order_changes)) WHERE rn = 1
+"""
+
+NEXT_DAY_AND_ID_SQL = f"""
+WITH {_MERGED}
+SELECT coalesce(CAST(max(order_date) AS DATE) + 1, DATE '2022-01-01') AS next_date,
+       coalesce(max(CASE WHEN regexp_full_match(order_number, '[0-9]+') THEN TRY_CAST(order_number AS BIGINT) END) + 1, 1) AS next_id
+FROM merged
+"""
+
+DAYS_TO_LOAD_SQL = f"""
+WITH r AS ({NEXT_DAY_AND_ID_SQL})
+SELECT CAST(d AS DATE) AS load_date
+FROM r, generate_series(CAST(r.next_date AS TIMESTAMP), TIMESTAMP '2027-01-09', INTERVAL 1 DAY) AS t(d)
+WHERE r.next_date <= DATE '2027-01-09'
+"""
+
+_INTAKE_GOOD = """
+spell AS (
+  SELECT k, product_type FROM (
+    SELECT lower(product_type) AS k, product_type,
+           row_number() OVER (PARTITION BY lower(product_type) ORDER BY count(*) DESC, product_type DESC) AS rn
+    FROM shop_orders WHERE product_type IS NOT NULL GROUP BY product_type) WHERE rn = 1),
+l AS (
+  SELECT line_id, list_transform(string_split(line, ','), lambda x: trim(x)) AS f FROM intake_lines
+  WHERE trim(line) <> ''
+    AND regexp_replace(trim(line), ' *, *', ',', 'g')
+        <> 'product_type,order_date,customer_age,order_quantity,delivery_postcode,billing_postcode,dispatch_status'),
+p AS (
+  SELECT line_id, len(f) AS nf,
+         s.product_type,
+         CASE WHEN regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   AND CAST(substr(f[2], 18, 2) AS INTEGER) < 60
+              THEN try_strptime(replace(f[2], 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS order_date,
+         CASE WHEN regexp_full_match(f[3], '[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS customer_age,
+         CASE WHEN regexp_full_match(f[4], '[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS order_quantity,
+         CASE WHEN regexp_full_match(f[5], '[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS delivery_postcode,
+         f[6] AS billing_text,
+         CASE WHEN regexp_full_match(f[6], '[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS billing_postcode,
+         CASE lower(f[7]) WHEN 'order received' THEN 'Order Received' WHEN 'order confirmed' THEN 'Order Confirmed'
+                          WHEN 'dispatched' THEN 'Dispatched' END AS dispatch_status
+  FROM l LEFT JOIN spell s ON s.k = replace(lower(f[1]), '_', ' ')),
+good AS (
+  SELECT min(line_id) AS line_id, product_type, order_date, customer_age, order_quantity, delivery_postcode,
+         billing_postcode, dispatch_status
+  FROM p
+  WHERE nf = 7 AND product_type IS NOT NULL AND order_date IS NOT NULL AND customer_age IS NOT NULL
+    AND order_quantity IS NOT NULL AND order_quantity <> 0 AND delivery_postcode IS NOT NULL
+    AND (billing_text = '' OR billing_postcode IS NOT NULL) AND dispatch_status IS NOT NULL
+  GROUP BY ALL)
+"""
+
+CONFORMED_INTAKE_SQL = f"""
+WITH {_INTAKE_GOOD}
+SELECT line_id, product_type, order_date, customer_age, order_quantity, delivery_postcode, billing_postcode,
+       dispatch_status FROM good
+"""
+
+NUMBERED_INTAKE_SQL = f"""
+WITH {_MERGED}, {_INTAKE_GOOD},
+nxt AS (SELECT coalesce(max(CASE WHEN regexp_full_match(order_number, '[0-9]+') THEN TRY_CAST(order_number AS BIGINT) END) + 1, 1) AS next_id FROM merged),
+n AS (SELECT line_id, (SELECT next_id FROM nxt) + row_number() OVER (ORDER BY order_date, line_id) - 1 AS order_id FROM good)
+SELECT line_id, order_id, lpad(CAST(order_id AS VARCHAR), CAST(greatest(8, length(CAST(order_id AS VARCHAR))) AS INTEGER), '0') AS order_number
+FROM n
+"""
+
+AGED_INTAKE_SQL = f"""
+WITH {_INTAKE_GOOD},
+s AS (SELECT line_id, order_date,
+             CASE WHEN CAST(order_date AS DATE) < DATE '2027-01-07' THEN 'Dispatched' ELSE dispatch_status END AS dispatch_status,
+             CASE WHEN CAST(order_date AS DATE) < DATE '2027-01-07' THEN 'Delivered'
+                  WHEN dispatch_status = 'Dispatched' THEN 'In Transit' END AS delivery_status
+      FROM good),
+d AS (SELECT *, order_date + to_minutes(CASE dispatch_status WHEN 'Order Received' THEN 12
+                 WHEN 'Order Confirmed' THEN 66 WHEN 'Dispatched' THEN 426 END) AS dispatch_date FROM s)
+SELECT line_id, dispatch_status, delivery_status, dispatch_date,
+       dispatch_date + to_minutes(CASE delivery_status WHEN 'In Transit' THEN 60 WHEN 'Delivered' THEN 1620
+                                  WHEN 'Unsuccessful' THEN 1620 END) AS delivery_date
+FROM d
+"""
+
+TABLE_STATE_PER_BATCH_SQL = f"""
+WITH b AS (SELECT DISTINCT batch_date FROM order_changes),
+c AS (SELECT * FROM order_changes WHERE order_number IS NOT NULL),
+w AS (SELECT b.batch_date AS upto, c.*,
+             row_number() OVER (PARTITION BY b.batch_date, c.order_number
+                                ORDER BY c.batch_date DESC, c.staged_at DESC, c.change_id DESC) AS rn
+      FROM b JOIN c ON c.batch_date <= b.batch_date),
+win AS (SELECT * FROM w WHERE rn = 1),
+t AS (SELECT b.batch_date AS upto, s.order_number, s.order_quantity, s.delivery_date, s.delivery_status
+      FROM b, shop_orders s
+      WHERE NOT EXISTS (SELECT 1 FROM win WHERE win.upto = b.batch_date AND win.order_number = s.order_number)
+      UNION ALL SELECT upto, order_number, order_quantity, delivery_date, delivery_status FROM win)
+SELECT upto AS batch_date, CAST(count(*) AS BIGINT) AS order_rows, CAST(count(DISTINCT order_number) AS BIGINT) AS orders,
+       CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS units,
+       CAST(count(*) FILTER (WHERE delivery_date IS NULL) AS BIGINT) AS open_orders,
+       CAST(count(*) FILTER (WHERE delivery_status = 'In Transit') AS BIGINT) AS in_transit,
+       CAST(count(*) FILTER (WHERE delivery_status = 'Delivered') AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE delivery_status = 'Unsuccessful') AS BIGINT) AS unsuccessful
+FROM t GROUP BY upto
+"""
+
+STUCK_IN_TRANSIT_SQL = f"""
+WITH {_MERGED}
+SELECT order_number, delivery_date, max(delivery_postcode) AS delivery_postcode,
+       (epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(delivery_date)) / 3600000000.0 AS hours_in_transit
+FROM merged
+WHERE delivery_status = 'In Transit' AND delivery_date < TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 48 HOUR
+GROUP BY order_number, delivery_date
+"""
+
+SETTLEMENT_DELAYS_SQL = f"""
+WITH {_MERGED},
+s AS (SELECT order_number, min(delivery_status) AS st, max(delivery_date) AS settled_at FROM merged GROUP BY 1
+      HAVING count(*) FILTER (WHERE delivery_status IS NULL OR delivery_status NOT IN ('Delivered', 'Unsuccessful')) = 0
+         AND min(delivery_status) = max(delivery_status)),
+h AS (SELECT order_number, delivery_status, delivery_date FROM shop_orders
+      UNION ALL SELECT order_number, delivery_status, delivery_date FROM order_changes WHERE order_number IS NOT NULL),
+t AS (SELECT order_number, max(delivery_date) AS transit_since FROM h
+      WHERE delivery_status = 'In Transit' AND delivery_date IS NOT NULL GROUP BY 1)
+SELECT s.order_number, s.st AS settled_status, t.transit_since, s.settled_at,
+       (epoch_us(s.settled_at) - epoch_us(t.transit_since)) / 3600000000.0 AS hours
+FROM s JOIN t USING (order_number)
+"""

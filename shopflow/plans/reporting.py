@@ -165,3 +165,100 @@ def approx_lead_time_quantiles_job(spark: SparkSession, folder: str) -> DataFram
 
 def approx_top_postcodes_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_postcodes(Tables(spark, folder).shop_orders)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# the tables registered as views under their names.
+
+TOTAL_ORDERS_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS product_type, CAST(count(*) AS BIGINT) AS total FROM shop_orders
+"""
+
+ORDERS_PER_DAY_OF_MONTH_SQL = """
+SELECT strftime(order_date, '%d') AS period, CAST(count(*) AS BIGINT) AS total
+FROM shop_orders GROUP BY 1 ORDER BY 1
+"""
+
+REPORT_BY_PRODUCT_SQL = """
+SELECT product_type,
+       CAST(count(*) AS BIGINT) AS full_total,
+       CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS total_units,
+       CAST(count(*) FILTER (WHERE delivery_status = 'Delivered') AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE delivery_status = 'Unsuccessful') AS BIGINT) AS unsuccessful,
+       CAST(count(*) FILTER (WHERE delivery_status = 'In Transit') AS BIGINT) AS in_transit,
+       CAST(count(*) FILTER (WHERE delivery_status IS NULL) AS BIGINT) AS no_delivery_status,
+       CAST(count(*) FILTER (WHERE dispatch_status = 'Dispatched') AS BIGINT) AS dispatched,
+       CAST(count(*) FILTER (WHERE delivery_postcode = billing_postcode) AS BIGINT) AS bill_match_deliv
+FROM shop_orders GROUP BY product_type
+"""
+
+ORDERS_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS units,
+       CAST(count(*) FILTER (WHERE delivery_status = 'Delivered') AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE delivery_status = 'Unsuccessful') AS BIGINT) AS unsuccessful,
+       CAST(count(*) FILTER (WHERE delivery_status = 'In Transit') AS BIGINT) AS in_transit,
+       CAST(count(*) FILTER (WHERE delivery_date IS NULL) AS BIGINT) AS open_orders
+FROM shop_orders GROUP BY 1
+"""
+
+ORDERS_PER_WEEKDAY_HOUR_SQL = """
+SELECT CAST(isodow(order_date) AS INTEGER) AS weekday, CAST(hour(order_date) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS orders, CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS units
+FROM shop_orders GROUP BY 1, 2
+"""
+
+AGE_SHARES_PER_PRODUCT_SQL = """
+SELECT product_type, customer_age, CAST(count(*) AS BIGINT) AS orders,
+       count(*) / sum(count(*)) OVER (PARTITION BY product_type) AS share
+FROM shop_orders GROUP BY product_type, customer_age
+"""
+
+LEAD_TIMES_PER_PRODUCT_OUTCOME_SQL = """
+WITH r AS (
+  SELECT product_type, delivery_status,
+         (epoch_us(dispatch_date) - epoch_us(order_date)) / 3600000000.0 AS dh,
+         (epoch_us(delivery_date) - epoch_us(dispatch_date)) / 3600000000.0 AS vh
+  FROM shop_orders
+  WHERE dispatch_status = 'Dispatched' AND delivery_status IS NOT NULL AND delivery_date IS NOT NULL)
+SELECT product_type, delivery_status, CAST(count(*) AS BIGINT) AS orders,
+       avg(dh) AS mean_dispatch_hours, max(dh) AS max_dispatch_hours,
+       avg(vh) AS mean_delivery_hours, max(vh) AS max_delivery_hours
+FROM r GROUP BY 1, 2
+"""
+
+OUTCOME_SHARES_PER_DISPATCH_HOUR_SQL = """
+WITH c AS (SELECT CAST(hour(dispatch_date) AS INTEGER) AS dispatch_hour, delivery_status, CAST(count(*) AS BIGINT) AS orders
+           FROM shop_orders WHERE dispatch_status = 'Dispatched' GROUP BY 1, 2)
+SELECT dispatch_hour, delivery_status, orders, orders / sum(orders) OVER (PARTITION BY dispatch_hour) AS share FROM c
+"""
+
+OUTCOME_WEIGHTS_PER_SEGMENT_SQL = """
+SELECT CASE WHEN hour(dispatch_date) <= 4 THEN 'early' ELSE 'late' END AS segment, delivery_status,
+       CAST(count(*) AS BIGINT) AS orders,
+       count(*) / sum(count(*)) OVER (PARTITION BY CASE WHEN hour(dispatch_date) <= 4 THEN 'early' ELSE 'late' END) AS weight
+FROM shop_orders
+WHERE dispatch_status = 'Dispatched' AND delivery_status IN ('In Transit', 'Delivered', 'Unsuccessful')
+GROUP BY 1, 2
+"""
+
+ORDERS_PER_POSTCODE_SQL = """
+SELECT o.delivery_postcode, p.postcode, o.orders, o.units, o.billing_matches
+FROM (SELECT delivery_postcode, CAST(count(*) AS BIGINT) AS orders,
+             CAST(sum(order_quantity) AS BIGINT) AS units,
+             CAST(count(*) FILTER (WHERE delivery_postcode = billing_postcode) AS BIGINT) AS billing_matches
+      FROM shop_orders GROUP BY delivery_postcode) o
+LEFT JOIN postcode_ids p ON p.id = o.delivery_postcode
+"""
+
+TOP_FIVE_POSTCODES_PER_PRODUCT_SQL = """
+WITH c AS (
+  SELECT o.product_type, o.delivery_postcode, p.postcode, CAST(count(*) AS BIGINT) AS orders
+  FROM shop_orders o JOIN postcode_ids p ON p.id = o.delivery_postcode
+  GROUP BY 1, 2, 3),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product_type ORDER BY orders DESC, delivery_postcode) AS INTEGER) AS rank
+  FROM c)
+SELECT product_type, rank, delivery_postcode, postcode, orders FROM r WHERE rank <= 5
+"""

@@ -85,6 +85,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _FS(spark, path).exists(path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs = _FS(spark, path)
+    return fs.exists(path) and bool(fs.fs.getFileStatus(fs.path(path)).isFile())
+
+
 class VersionedTable:
     """A Parquet table kept as committed versions under one root folder."""
 

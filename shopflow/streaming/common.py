@@ -16,15 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopflow.sources.store import VersionedTable
+from shopflow.sources.store import VersionedTable, is_file
 
 
 def file_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Stream the Parquet files of the folder ``path``. A path naming a single
+    file streams that file (and later files of the same name pattern) from its
+    folder."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(path)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.expressions import hour_start
 from shopflow.operators.requests import validate_requests
 from shopflow.schema import REQUEST_SCHEMA
-from shopflow.sources.store import new_run_dir
+from shopflow.sources.store import new_run_dir, path_exists
 from shopflow.sources.tables import Tables
 from shopflow.streaming.common import file_stream, run_until_caught_up
 
@@ -47,4 +47,6 @@ def stream_request_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     root = new_run_dir(spark, "stream_request_counts")
     path = request_count_stream(spark, t.path("query_requests"), root)
+    if not path_exists(spark, path):
+        return hourly_request_counts(spark.createDataFrame([], REQUEST_SCHEMA))
     return spark.read.parquet(path)
