@@ -81,7 +81,7 @@ def table_bootstrap_job(spark: SparkSession, folder: str) -> DataFrame:
 def catch_up_replay_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     root = root or new_run_dir(spark, "catch_up_replay")
-    return loads.replay_batches(spark, root, t.shop_orders, t.order_changes)
+    return loads.replay_batches(spark, root, t.path("shop_orders"), t.order_changes)
 
 
 def resume_after_stop_job(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -89,8 +89,9 @@ def resume_after_stop_job(spark: SparkSession, folder: str, k: int = 3) -> DataF
     writing the next one, then run it again to the end."""
     t = Tables(spark, folder)
     root = new_run_dir(spark, "resume_after_stop")
-    loads.replay_batches(spark, root, t.shop_orders, t.order_changes, max_batches=k, interrupt_next_write=True)
-    return loads.replay_batches(spark, root, t.shop_orders, t.order_changes)
+    stored = t.path("shop_orders")
+    loads.replay_batches(spark, root, stored, t.order_changes, max_batches=k, interrupt_next_write=True)
+    return loads.replay_batches(spark, root, stored, t.order_changes)
 
 
 def resume_point_job(spark: SparkSession, folder: str) -> DataFrame:

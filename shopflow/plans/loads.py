@@ -17,6 +17,7 @@ Layout under a load's root folder::
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -33,8 +34,8 @@ from shopflow.operators.upsert import (
     reject_null_keys,
     upsert,
 )
-from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, conform
-from shopflow.sources.store import VersionedTable, path_exists
+from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, conform
+from shopflow.sources.store import VersionedTable, list_names, path_exists, write_clustered
 
 
 @dataclass
@@ -46,20 +47,21 @@ class OrdersLoad:
 
     @property
     def orders(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/orders")
+        return VersionedTable(self.spark, f"{self.root}/orders", key="order_number")
 
     @property
     def open_orders(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/open_orders")
 
-    @property
-    def staging_path(self) -> str:
-        return f"{self.root}/staging"
-
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    def new_stage(self) -> tuple[str, str]:
+        """Fresh (staging, quarantine) folders for one run."""
+        run = uuid.uuid4().hex[:12]
+        return f"{self.root}/staging/run={run}", f"{self.quarantine_path}/run={run}"
+
     def commit(self, table: DataFrame, batches: Iterable[str], info: dict | None = None) -> DataFrame:
         """Write a new orders version and the open orders beside it; returns
         the committed table read back."""
@@ -70,12 +72,18 @@ class OrdersLoad:
         return committed
 
 
-def bootstrap_table(target: VersionedTable, first: DataFrame, batches: Iterable[str] = ()) -> bool:
+def bootstrap_table(target: VersionedTable, first: DataFrame | str, batches: Iterable[str] = ()) -> bool:
     """Create ``target`` from ``first`` only when it does not exist yet.
-    Returns whether it wrote; a later call in this mode changes nothing."""
+    Returns whether it wrote; a later call in this mode changes nothing.
+
+    ``first`` may be the path of an existing orders dataset, which then
+    becomes the base without being copied."""
     if target.exists():
         return False
-    target.write(conform(first), list(batches))
+    if isinstance(first, str):
+        target.adopt(first, ORDER_SCHEMA, list(batches))
+    else:
+        target.write(conform(first), list(batches))
     return True
 
 
@@ -96,31 +104,31 @@ def write_if_absent(spark: SparkSession, df: DataFrame, path: str) -> bool:
 
 def stage_changes(changes: DataFrame, staging_path: str, quarantine_path: str) -> None:
     """Quarantine keyless rows and stage the others, one partition per batch
-    day. Both writes replace only the batch days present, so re-staging the
-    same days is idempotent."""
+    day, into fresh folders (staging is rebuilt from the change feed on every
+    run, so it never needs to be overwritten).
+
+    Rows are range-partitioned on (batch_date, change_id) before the write:
+    each task then holds a few consecutive days and writes few files, and a
+    very large day still spreads over several tasks. The same partitioning
+    serves the removal of redelivered copies (copies share both values), so
+    the stage costs one shuffle.
+    """
     valid, rejected = reject_null_keys(changes)
-    (
-        rejected.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_date")
-        .parquet(quarantine_path)
-    )
-    (
-        drop_redelivered(valid)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_date")
-        .parquet(staging_path)
-    )
+    write_clustered(rejected, quarantine_path, "batch_date", ["change_id"])
+    n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = valid.repartitionByRange(n, "batch_date", "change_id").dropDuplicates(["batch_date", "change_id"])
+    clustered.write.mode("errorifexists").partitionBy("batch_date").parquet(staging_path)
 
 
 def read_staged(spark: SparkSession, staging_path: str) -> DataFrame:
     return spark.read.schema(CHANGE_SCHEMA).parquet(staging_path)
 
 
-def _batch_dates(df: DataFrame) -> list[str]:
-    """Distinct batch days, one small row per day."""
-    return sorted(str(r["batch_date"]) for r in df.select("batch_date").distinct().collect())
+def staged_batch_dates(spark: SparkSession, staging_path: str) -> list[str]:
+    """Batch days present in a staging folder, from its partition folders."""
+    prefix = "batch_date="
+    names = list_names(spark, staging_path)
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
 
 def load_changes(spark: SparkSession, root: str, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -133,9 +141,10 @@ def load_changes(spark: SparkSession, root: str, stored: DataFrame | None, chang
     version with the open orders beside it.
     """
     load = OrdersLoad(spark, root)
-    stage_changes(changes, load.staging_path, load.quarantine_path)
-    staged = read_staged(spark, load.staging_path)
-    all_batches = _batch_dates(staged)
+    staging, quarantine = load.new_stage()
+    stage_changes(changes, staging, quarantine)
+    staged = read_staged(spark, staging)
+    all_batches = staged_batch_dates(spark, staging)
     if not load.orders.exists():
         if stored is not None:
             bootstrap_table(load.orders, stored)
@@ -165,51 +174,78 @@ def upsert_one_batch(
     load = OrdersLoad(spark, root)
     batch = changes.where(F.col("batch_date") == date_lit(batch_date))
     valid, rejected = reject_null_keys(batch)
-    rejected.write.mode("overwrite").parquet(load.quarantine_path)
+    rejected.write.mode("errorifexists").parquet(load.new_stage()[1])
     merged = upsert(stored, latest_per_key(valid, order=("staged_at", "change_id")))
     load.orders.write(conform(merged), [str(batch_date)])
     return load.orders.read()
 
 
+COMPACT_EVERY = 64
+
+
 def replay_batches(
     spark: SparkSession,
     root: str,
-    stored: DataFrame,
+    stored: DataFrame | str,
     changes: DataFrame,
     max_batches: int | None = None,
     interrupt_next_write: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Load the change sets one batch day at a time, in batch order, writing
-    the table after each and recording each loaded day in the commit.
-
-    Days already recorded are skipped, so a rerun after a stop resumes at the
-    first day not recorded. ``max_batches`` stops after that many days in this
-    run; with ``interrupt_next_write`` the write of the following day stops
-    after its data files and before its commit, as a crash would.
+    """Load the change sets one batch day at a time, in batch order,
+    committing a new table version after each and recording each loaded day
+    in that commit.
+
+    Each day commits only its winning rows as a delta (merge on read), so a
+    day costs a write the size of its change set, not of the table; every
+    ``compact_every`` days, and at the end, the deltas are folded into a new
+    base. Days already recorded are skipped, so a rerun after a stop resumes
+    at the first day not recorded. ``max_batches`` stops after that many days
+    in this run; with ``interrupt_next_write`` the next day's data files are
+    written but never committed, as a crash during the write would leave
+    them.
     """
     load = OrdersLoad(spark, root)
-    stage_changes(changes, load.staging_path, load.quarantine_path)
-    staged = read_staged(spark, load.staging_path)
-    bootstrap_table(load.orders, stored)
-    done = set(load.orders.loaded_batches())
-    todo = [b for b in _batch_dates(staged) if b not in done]
+    staging, quarantine = load.new_stage()
+    stage_changes(changes, staging, quarantine)
+    # Days are committed in batch order, so the batch day orders the deltas.
+    table = VersionedTable(spark, f"{root}/orders", key="order_number", order=("batch_date",))
+    bootstrap_table(table, stored)
+    done = set(table.loaded_batches())
+    todo = [b for b in staged_batch_dates(spark, staging) if b not in done]
+    if not todo:
+        table.compact(into_base=True)
+        return table.read()
+    # The winners of every pending day, in one job, one folder per day.
+    pending = read_staged(spark, staging).where(F.col("batch_date").isin([date_lit(b) for b in todo]))
+    per_day = f"{root}/orders/data/days-{uuid.uuid4().hex[:8]}"
+    winners = latest_per_key_per_batch(pending)
+    write_clustered(winners, per_day, "batch_date", ["order_number"])
+    day_schema = winners.schema
     for i, batch_day in enumerate(todo):
         if max_batches is not None and i >= max_batches:
             if interrupt_next_write:
-                _write_uncommitted(load, staged, batch_day)
-            break
-        batch = staged.where(F.col("batch_date") == date_lit(batch_day))
-        merged = upsert(load.orders.read(), latest_per_key(batch, order=("staged_at", "change_id")))
+                # A crash while folding the next day in: data files written,
+                # commit never made. Readers keep seeing the last commit.
+                table.read().write.parquet(f"{root}/orders/data/uncommitted-{uuid.uuid4().hex[:8]}")
+            return table.read()
         done.add(batch_day)
-        load.orders.write(conform(merged), sorted(done))
-    return load.orders.read()
-
-
-def _write_uncommitted(load: OrdersLoad, staged: DataFrame, batch_day: str) -> None:
-    """Write the data files of the next version without committing it."""
-    batch = staged.where(F.col("batch_date") == date_lit(batch_day))
-    merged = upsert(load.orders.read(), latest_per_key(batch, order=("staged_at", "change_id")))
-    conform(merged).write.mode("errorifexists").parquet(f"{load.root}/orders/data/uncommitted-{batch_day}")
+        table.commit_delta(f"{per_day}/batch_date={batch_day}", sorted(done), schema=day_schema, base_path=per_day)
+        if table.delta_count() >= compact_every:
+            table.compact(into_base=True)
+    table.compact(into_base=True)
+    return table.read()
+
+
+def latest_per_key_per_batch(staged: DataFrame) -> DataFrame:
+    """The winning row of every (batch day, order number), by
+    (staged_at, change_id), with the 11 order columns and the batch day."""
+    return latest_per_key(
+        staged.withColumn("_k", F.struct("batch_date", "order_number")),
+        key="_k",
+        order=("staged_at", "change_id"),
+        columns=["batch_date", *ORDER_COLUMNS],
+    )
 
 
 def resume_point(orders: DataFrame | None) -> DataFrame:

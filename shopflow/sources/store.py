@@ -18,6 +18,8 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def work_root(spark: SparkSession) -> str:
@@ -85,19 +87,57 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _FS(spark, path).exists(path)
 
 
+def write_clustered(df: DataFrame, path: str, partition_col: str, spread: list[str]) -> None:
+    """Write ``df`` partitioned by ``partition_col`` after range-partitioning
+    it on (partition_col, *spread): each task then writes few partition
+    folders (few files), while a very large partition value still spreads
+    over several tasks."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = df.repartitionByRange(n, partition_col, *spread)
+    clustered.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    return _FS(spark, path).list_names(path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs = _FS(spark, path)
     return fs.exists(path) and bool(fs.fs.getFileStatus(fs.path(path)).isFile())
 
 
 class VersionedTable:
-    """A Parquet table kept as committed versions under one root folder."""
+    """A Parquet table kept as committed versions under one root folder.
+
+    A version is a base dataset plus an ordered list of deltas. A full write
+    makes a new base with no deltas. :meth:`write_delta` commits only the
+    rows that change - one row per key - so a small batch costs a small write
+    however large the table is; readers resolve each key to the delta row
+    with the greatest ``order`` tuple, which replaces every base row of that
+    key (merge on read). :meth:`compact` folds the deltas back.
+
+    With the default order (the commit sequence) the newest delta wins. A
+    table whose deltas may arrive out of order - a stream of change rows -
+    orders them by the change's own columns instead, and compacts its deltas
+    into one delta rather than into the base, so the order columns survive.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: list[str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_by: list[str] | None = None,
+        key: str | None = None,
+        order: tuple[str, ...] = ("_seq",),
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = partition_by or []
+        self.key = key
+        self.order = tuple(order)
         self._fs = _FS(spark, self.root)
+        # The last commit this writer made or read; one writer per table.
+        self._last: dict | None = None
 
     # -- commits -----------------------------------------------------------
     def _log_dir(self) -> str:
@@ -108,47 +148,185 @@ class VersionedTable:
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def latest_commit(self) -> dict | None:
+        if self._last is not None:
+            return self._last
         versions = self._versions()
         if not versions:
             return None
         text = self._fs.read_text(f"{self._log_dir()}/{versions[-1]}.json")
-        return json.loads(text)
+        self._last = json.loads(text)
+        return self._last
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self.latest_commit() is not None
 
     def loaded_batches(self) -> list[str]:
         commit = self.latest_commit()
         return list(commit.get("batches", [])) if commit else []
 
+    def _next_version(self) -> int:
+        commit = self.latest_commit()
+        return commit["version"] + 1 if commit else 0
+
+    def _data_path(self, version: int) -> str:
+        return f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, version: int, commit: dict) -> None:
+        tmp = f"{self._log_dir()}/.{version}-{uuid.uuid4().hex[:8]}.tmp"
+        self._fs.write_text(tmp, json.dumps(commit))
+        if not self._fs.rename(tmp, f"{self._log_dir()}/{version}.json"):
+            raise RuntimeError(f"another writer committed version {version} of {self.root}")
+        self._last = commit
+
     # -- data --------------------------------------------------------------
     def read(self) -> DataFrame:
         commit = self.latest_commit()
         if commit is None:
             raise FileNotFoundError(f"table {self.root} has no committed version")
-        df = self.spark.read.parquet(commit["path"])
-        cols = commit.get("columns")
-        return df.select(*cols) if cols else df
+        cols = commit["columns"]
+        base = self._read_path(commit["path"], commit.get("schema")).select(*cols)
+        deltas = commit.get("deltas", [])
+        if not deltas:
+            return base
+        winners = self._resolve(self._delta_rows(deltas, cols), cols)
+        kept = base.join(winners.select(self.key), self.key, "left_anti")
+        return kept.unionByName(winners.select(*cols))
+
+    def _read_path(self, path: str | list[str], schema_json: str | None) -> DataFrame:
+        """Read with the schema recorded at commit time, skipping inference."""
+        reader = self.spark.read
+        if schema_json:
+            reader = reader.schema(T.StructType.fromJson(json.loads(schema_json)))
+        paths = path if isinstance(path, list) else [path]
+        return reader.parquet(*paths)
+
+    def _delta_rows(self, deltas: list[dict], cols: list[str]) -> DataFrame:
+        """All delta rows, read as one relation per dataset they come from
+        (usually one, so one file listing). Deltas that are partition folders
+        of one dataset keep their partition column through its base path."""
+        groups: dict[str | None, list[dict]] = {}
+        for d in deltas:
+            groups.setdefault(d.get("base_path"), []).append(d)
+        parts = []
+        for base_path, group in groups.items():
+            reader = self.spark.read
+            schema_json = group[-1].get("schema")
+            if schema_json:
+                reader = reader.schema(T.StructType.fromJson(json.loads(schema_json)))
+            if base_path is not None:
+                reader = reader.option("basePath", base_path)
+            parts.append(reader.parquet(*[d["path"] for d in group]))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def _resolve(self, rows: DataFrame, cols: list[str]) -> DataFrame:
+        """One row per key: the one with the greatest order tuple (a map-side
+        partial max, so a key changed by many deltas is never gathered)."""
+        extra = [c for c in self.order if c not in cols]
+        payload = F.struct(*[F.col(c) for c in [*cols, *extra]])
+        best = F.max(F.struct(*[F.col(c) for c in self.order], payload.alias("row"))).alias("w")
+        return rows.groupBy(self.key).agg(best).select(*[F.col(f"w.row.{c}").alias(c) for c in [*cols, *extra]])
+
+    def read_deltas(self) -> DataFrame | None:
+        """The resolved delta rows (with their order columns), or None."""
+        commit = self.latest_commit()
+        deltas = (commit or {}).get("deltas", [])
+        if not deltas:
+            return None
+        return self._resolve(self._delta_rows(deltas, commit["columns"]), commit["columns"])
 
     def write(self, df: DataFrame, batches: list[str] | None = None, info: dict | None = None) -> str:
-        """Write ``df`` as the next version and commit it. ``batches`` is the
-        complete list of batches the new version contains."""
-        versions = self._versions()
-        version = (versions[-1] + 1) if versions else 0
-        data_path = f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
+        """Write ``df`` as the next version (a new base, no deltas) and commit
+        it. ``batches`` is the complete list of batches it contains."""
+        version = self._next_version()
+        data_path = self._data_path(version)
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(data_path)
-        commit = {
+        self._commit(version, {
             "version": version,
             "path": data_path,
             "columns": df.columns,
+            "schema": df.schema.json(),
             "batches": sorted(batches or []),
             **(info or {}),
-        }
-        tmp = f"{self._log_dir()}/.{version}-{uuid.uuid4().hex[:8]}.tmp"
-        self._fs.write_text(tmp, json.dumps(commit))
-        if not self._fs.rename(tmp, f"{self._log_dir()}/{version}.json"):
-            raise RuntimeError(f"another writer committed version {version} of {self.root}")
+        })
         return data_path
+
+    def adopt(self, path: str, schema: T.StructType, batches: list[str] | None = None) -> None:
+        """Commit an existing dataset at ``path`` as the base, without copying it."""
+        version = self._next_version()
+        self._commit(version, {
+            "version": version, "path": path, "columns": schema.fieldNames(),
+            "schema": schema.json(), "batches": sorted(batches or []),
+        })
+
+    def write_delta(
+        self,
+        updates: DataFrame,
+        batches: list[str] | None = None,
+        info: dict | None = None,
+    ) -> None:
+        """Write ``updates`` (one row per key) and commit them as a new delta
+        on top of the current version."""
+        path = self._data_path(self._next_version())
+        if self.order == ("_seq",):
+            updates = updates.withColumn("_seq", F.lit(self._next_version()).cast("bigint"))
+        updates.write.mode("errorifexists").parquet(path)
+        self.commit_delta(path, batches, info, schema=updates.schema)
+
+    def commit_delta(
+        self,
+        path: str,
+        batches: list[str] | None = None,
+        info: dict | None = None,
+        schema: T.StructType | None = None,
+        base_path: str | None = None,
+    ) -> None:
+        """Commit already written rows at ``path`` (one row per key) as a new
+        delta on top of the current version."""
+        if self.key is None:
+            raise ValueError("a table with deltas needs a key")
+        commit = self.latest_commit()
+        if commit is None:
+            raise FileNotFoundError(f"table {self.root} has no base version")
+        version = self._next_version()
+        self._commit(version, {
+            **{k: v for k, v in commit.items() if k not in ("version", "batches", "deltas")},
+            "version": version,
+            "deltas": [
+                *commit.get("deltas", []),
+                {"path": path, "version": version, "schema": schema.json() if schema else None, "base_path": base_path},
+            ],
+            "batches": sorted(batches if batches is not None else commit.get("batches", [])),
+            **(info or {}),
+        })
+
+    def delta_count(self) -> int:
+        commit = self.latest_commit()
+        return len((commit or {}).get("deltas", []))
+
+    def compact(self, info: dict | None = None, into_base: bool | None = None) -> None:
+        """Fold the deltas away: into a new base (the default when deltas are
+        ordered by commit sequence, or when ``into_base``), else into a
+        single delta over the same base, keeping the order columns."""
+        commit = self.latest_commit()
+        if commit is None or not commit.get("deltas"):
+            return
+        batches = commit.get("batches", [])
+        if into_base or (into_base is None and self.order == ("_seq",)):
+            self.write(self.read(), batches, info)
+            return
+        merged = self.read_deltas()
+        version = self._next_version()
+        path = self._data_path(version)
+        merged.write.mode("errorifexists").parquet(path)
+        self._commit(version, {
+            **{k: v for k, v in commit.items() if k not in ("version", "deltas")},
+            "version": version,
+            "deltas": [{"path": path, "version": version, "schema": merged.schema.json()}],
+            **(info or {}),
+        })

@@ -7,6 +7,9 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck_over
 from shopflow.plans import auditing, fulfilment, loading, reporting
+from shopflow.streaming import changes as stream_changes
+from shopflow.streaming import intake as stream_intake
+from shopflow.streaming import requests as stream_requests
 
 CASES = {
     "totals_query": (reporting.totals_query_job, reporting.TOTAL_ORDERS_SQL),
@@ -42,6 +45,12 @@ CASES = {
     "stuck_in_transit": (auditing.stuck_in_transit_job, loading.STUCK_IN_TRANSIT_SQL),
     "settlement_delays": (auditing.settlement_delays_job, loading.SETTLEMENT_DELAYS_SQL),
     "daily_order_load": (loading.daily_order_load_job, loading.MERGED_ORDERS_SQL),
+    "catch_up_replay": (loading.catch_up_replay_job, loading.MERGED_ORDERS_SQL),
+    "resume_after_stop": (loading.resume_after_stop_job, loading.MERGED_ORDERS_SQL),
+    "stream_change_upsert": (stream_changes.stream_change_upsert_job, loading.MERGED_ORDERS_SQL),
+    "stream_new_orders_by_day": (stream_changes.stream_new_orders_by_day_job, auditing.NEW_ORDERS_PER_ORDER_DAY_SQL),
+    "stream_intake_conform": (stream_intake.stream_intake_conform_job, loading.CONFORMED_INTAKE_SQL),
+    "stream_request_counts": (stream_requests.stream_request_counts_job, auditing.REQUESTS_PER_HOUR_ROUTE_SQL),
     "open_orders_after_load": (loading.open_orders_after_load_job, loading.OPEN_ORDERS_AFTER_MERGE_SQL),
     "current_order_state": (loading.current_order_state_job, loading.CURRENT_ROW_PER_ORDER_SQL),
     "keyed_upsert": (loading.keyed_upsert_job, loading.ONE_BATCH_UPSERT_SQL),
