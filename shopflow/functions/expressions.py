@@ -43,16 +43,24 @@ def postcode_key(c: ColumnOrName) -> Column:
     return F.upper(F.regexp_replace(_c(c), r"\s+", ""))
 
 
+def two_digits(n: ColumnOrName) -> Column:
+    """A number 0-99 as two-character text ('05'). Periods stay text so that
+    '00' sorts before '95', as the reports show them."""
+    return F.lpad(_c(n).cast("string"), 2, "0")
+
+
 def day_of_month_text(c: ColumnOrName) -> Column:
-    return F.date_format(_c(c), "dd")
+    """'01'..'31'. Integer date parts avoid a per-row formatter and any
+    time-zone conversion of the zone-less timestamp."""
+    return two_digits(F.dayofmonth(_c(c)))
 
 
 def month_text(c: ColumnOrName) -> Column:
-    return F.date_format(_c(c), "MM")
+    return two_digits(F.month(_c(c)))
 
 
 def two_digit_year_text(c: ColumnOrName) -> Column:
-    return F.date_format(_c(c), "yy")
+    return two_digits(F.year(_c(c)) % 100)
 
 
 def add_minutes(ts: ColumnOrName, minutes: ColumnOrName) -> Column:

@@ -5,22 +5,24 @@ match) and eight breakdowns (per product, delivery status, dispatch status,
 day of month, month, two-digit year, customer age, and the five busiest known
 postcodes).
 
-Instead of eleven scans, every order row is exploded into one (metric, key)
-pair per breakdown plus one grand-total pair, and a single ``groupBy`` counts
-them all. Each map task emits at most a few hundred partial rows (the sum of
-the breakdowns' cardinalities), so the shuffle stays tiny at any scale. The
-top postcodes need their own aggregation by postcode id. Both small results
-are unioned and folded into the report row by one global aggregate, which
-always yields exactly one row, so an empty table gives zeros and empty maps.
+Instead of eleven scans there is one: every order row is exploded into one
+(metric, key) pair per breakdown, one per delivery postcode and one grand
+total pair, and a single ``groupBy`` counts them all. Map-side partial
+aggregation shrinks each task's output to the sum of the breakdowns'
+cardinalities plus its distinct postcodes, so a hub postcode with a tenth of
+all orders is one partial row per task. The busiest known postcodes are
+ranked from the aggregated per-postcode rows (joined to the dimension on one
+row per id), and everything is folded into the report row by one global
+aggregate, which always yields exactly one row: an empty table gives zeros
+and empty maps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.expressions import day_of_month_text, month_text, two_digit_year_text
-from shopflow.operators.metrics import billing_matches, top_postcodes
+from shopflow.operators.metrics import billing_matches
 from shopflow.schema import REPORT_SCHEMA
 
 BREAKDOWNS = [
@@ -36,55 +38,88 @@ _TOTAL = "__total__"
 _TOP = "top_postcodes"
 
 
-def _breakdown_keys() -> list[Column]:
-    age = F.col("customer_age")
-    pairs = [
-        ("type_total", F.col("product_type"), F.lit(None).cast("bigint")),
-        ("delivery_status", F.col("delivery_status"), F.lit(None).cast("bigint")),
-        ("dispatch_status", F.col("dispatch_status"), F.lit(None).cast("bigint")),
-        ("orders_by_day", day_of_month_text("order_date"), F.lit(None).cast("bigint")),
-        ("orders_by_month", month_text("order_date"), F.lit(None).cast("bigint")),
-        ("orders_by_year", two_digit_year_text("order_date"), F.lit(None).cast("bigint")),
-        ("ages", age.cast("string"), age.cast("bigint")),
-        (_TOTAL, F.lit(None).cast("string"), F.lit(None).cast("bigint")),
-    ]
-    return [
-        F.struct(F.lit(m).alias("metric"), k.alias("key"), n.alias("num")) for m, k, n in pairs
+_POSTCODE = "__postcode__"
+
+
+def _group_sets_sql() -> str:
+    """SQL for the (metric, key, num) group sets of one order row: one per
+    breakdown, one per delivery postcode (feeding the top postcodes) and the
+    grand total. Date parts and ages are grouped as numbers and turned into
+    text after the aggregation. Built as one expression string so that the
+    whole tree reaches the JVM in one call."""
+    text, num = "CAST(NULL AS STRING)", "CAST(NULL AS BIGINT)"
+    sets = [
+        ("type_total", "product_type", num),
+        ("delivery_status", "delivery_status", num),
+        ("dispatch_status", "dispatch_status", num),
+        ("orders_by_day", text, "CAST(dayofmonth(order_date) AS BIGINT)"),
+        ("orders_by_month", text, "CAST(month(order_date) AS BIGINT)"),
+        ("orders_by_year", text, "CAST(year(order_date) % 100 AS BIGINT)"),
+        ("ages", text, "CAST(customer_age AS BIGINT)"),
+        (_POSTCODE, text, "CAST(delivery_postcode AS BIGINT)"),
+        (_TOTAL, text, num),
     ]
+    structs = ", ".join(f"named_struct('metric', '{m}', 'key', {k}, 'num', {n})" for m, k, n in sets)
+    return f"explode(array({structs})) AS g"
+
+
+_GROUP_KEY_TEXT_SQL = """
+CASE WHEN metric IN ('orders_by_day', 'orders_by_month', 'orders_by_year') THEN lpad(CAST(num AS STRING), 2, '0')
+     WHEN metric = 'ages' THEN CAST(num AS STRING)
+     ELSE key END
+"""
 
 
 def breakdown_counts(orders: DataFrame) -> DataFrame:
-    """(metric, key, num, rank, orders, units, matches) for every breakdown
-    group and the grand total, in one aggregation."""
-    exploded = orders.select(
-        F.explode(F.array(*_breakdown_keys())).alias("g"),
-        F.col("order_quantity"),
-        billing_matches().cast("int").alias("m"),
+    """(metric, key, num, orders, units, matches, rank) for every breakdown
+    group, every delivery postcode and the grand total, from one scan and
+    one aggregation. ``key`` is the group's text ('null' is applied later)."""
+    exploded = orders.selectExpr(
+        _group_sets_sql(),
+        "order_quantity",
+        "CAST(coalesce(delivery_postcode = billing_postcode, false) AS INT) AS m",
+    )
+    counted = exploded.groupBy("g.metric", "g.key", "g.num").agg(
+        F.expr("count(1) AS orders"),
+        F.expr("CAST(sum(order_quantity) AS BIGINT) AS units"),
+        F.expr("CAST(sum(m) AS BIGINT) AS matches"),
+    )
+    return counted.selectExpr(
+        "metric", f"{_GROUP_KEY_TEXT_SQL} AS key", "num", "orders", "units", "matches", "CAST(NULL AS INT) AS rank"
+    )
+
+
+def _top_entries(counts: DataFrame, postcodes: DataFrame, k: int) -> DataFrame:
+    """The top ``k`` known postcodes, from the per-postcode counts, as report
+    entries. Unknown ids are dropped before ranking. When two ranked ids
+    share a text, the lower-ranked count is the one kept under that text."""
+    # The condition reads an aggregated column, so the optimizer keeps it
+    # above the shared aggregation (one scan and one shuffle for the whole
+    # report) instead of pushing it down into a second scan.
+    postcode_rows = F.when(F.col("metric") == _POSTCODE, F.col("orders") > 0).otherwise(F.lit(False))
+    # units and matches ride along (and are ignored by the report) so that
+    # this branch needs exactly the aggregation the breakdowns use, and the
+    # two share one scan and one shuffle.
+    # The id is taken through an aggregated column for the same reason: the
+    # join's inferred NOT NULL filter on it would otherwise be pushed down too.
+    postcode_id = F.when(F.col("orders") > 0, F.col("num"))
+    per_id = counts.where(postcode_rows).select(postcode_id.alias("delivery_postcode"), "orders", "units", "matches")
+    dim = postcodes.select(F.col("id").alias("delivery_postcode"), "postcode")
+    top = (
+        per_id.join(dim, "delivery_postcode", "inner")
+        .orderBy(F.desc("orders"), F.asc("delivery_postcode"))
+        .limit(k)
     )
-    return exploded.groupBy(
-        F.col("g.metric").alias("metric"), F.col("g.key").alias("key"), F.col("g.num").alias("num")
-    ).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("order_quantity").cast("bigint").alias("units"),
-        F.sum("m").cast("bigint").alias("matches"),
-    ).withColumn("rank", F.lit(None).cast("int"))
-
-
-def _top_entries(orders: DataFrame, postcodes: DataFrame, k: int) -> DataFrame:
-    """The top ``k`` postcodes as report entries. When two ranked ids share a
-    text, the lower-ranked count is the one kept under that text."""
-    top = top_postcodes(orders, postcodes, k)
-    last_wins = top.groupBy("postcode").agg(
-        F.max_by("orders", "rank").alias("orders"), F.max("rank").alias("rank")
+    w = Window.orderBy(F.desc("orders"), F.asc("delivery_postcode"))
+    ranked = top.withColumn("rank", F.row_number().over(w).cast("int"))
+    last_wins = ranked.groupBy("postcode").agg(
+        F.max_by("orders", "rank").alias("orders"),
+        F.max_by("units", "rank").alias("units"),
+        F.max_by("matches", "rank").alias("matches"),
+        F.max("rank").alias("rank"),
     )
-    return last_wins.select(
-        F.lit(_TOP).alias("metric"),
-        F.col("postcode").alias("key"),
-        F.lit(None).cast("bigint").alias("num"),
-        F.col("orders"),
-        F.lit(None).cast("bigint").alias("units"),
-        F.lit(None).cast("bigint").alias("matches"),
-        F.col("rank"),
+    return last_wins.selectExpr(
+        f"'{_TOP}' AS metric", "postcode AS key", "CAST(NULL AS BIGINT) AS num", "orders", "units", "matches", "rank"
     )
 
 
@@ -92,27 +127,24 @@ def _map_of(metric: str) -> Column:
     """Fold the entries of one metric into a map<string, bigint>, keyed by the
     value as text ('null' for NULL) and ordered NULL first, then ages by
     number, other keys by text, top postcodes by rank."""
-    entry = F.struct(
-        F.col("rank").alias("r"),
-        F.col("key").isNotNull().alias("present"),
-        F.col("num").alias("n"),
-        F.col("key").alias("k"),
-        F.coalesce(F.col("key"), F.lit("null")).alias("key"),
-        F.col("orders").alias("value"),
+    return F.expr(
+        "map_from_entries(transform(array_sort(collect_list(CASE WHEN metric = "
+        f"'{metric}' THEN named_struct('r', rank, 'present', key IS NOT NULL, 'n', num, 'k', key, "
+        "'key', coalesce(key, 'null'), 'value', orders) END)), "
+        f"e -> named_struct('key', e.key, 'value', e.value))) AS {metric}"
     )
-    entries = F.array_sort(F.collect_list(F.when(F.col("metric") == metric, entry)))
-    as_pairs = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
-    return F.map_from_entries(as_pairs).alias(metric)
 
 
 def _scalar(field: str, name: str) -> Column:
-    value = F.max(F.when(F.col("metric") == _TOTAL, F.col(field)))
-    return F.coalesce(value, F.lit(0)).cast("bigint").alias(name)
+    return F.expr(f"CAST(coalesce(max(CASE WHEN metric = '{_TOTAL}' THEN {field} END), 0) AS BIGINT) AS {name}")
 
 
 def sales_report(orders: DataFrame, postcodes: DataFrame, k: int = 5) -> DataFrame:
     """One row with the eleven report fields, in report order."""
-    entries = breakdown_counts(orders).unionByName(_top_entries(orders, postcodes, k))
+    counts = breakdown_counts(orders)
+    # Per-postcode rows pass through; the map folds below only pick their
+    # own metric.
+    entries = counts.unionByName(_top_entries(counts, postcodes, k))
     report = entries.agg(
         _scalar("orders", "full_total"),
         _scalar("units", "total_units"),
@@ -126,7 +158,7 @@ def sales_report(orders: DataFrame, postcodes: DataFrame, k: int = 5) -> DataFra
         _scalar("matches", "bill_match_deliv"),
         _map_of("ages"),
     )
-    return report.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in REPORT_SCHEMA.fields])
+    return report.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in REPORT_SCHEMA.fields])
 
 
 def report_entries(report: DataFrame) -> DataFrame:

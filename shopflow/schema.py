@@ -58,6 +58,25 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+POSTCODE_IDS_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("postcode", T.StringType())]
+)
+
+POSTCODE_FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("postcode", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("usertype", T.StringType()),
+        T.StructField("easting", T.LongType()),
+        T.StructField("northing", T.LongType()),
+        T.StructField("positional_quality", T.IntegerType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("district", T.StringType()),
+    ]
+)
+
 # Status vocabularies of the order lifecycle.
 DISPATCH_STATUSES = ["Order Received", "Order Confirmed", "Dispatched"]
 DELIVERY_STATUSES = ["In Transit", "Delivered", "Unsuccessful"]
