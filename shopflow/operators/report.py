@@ -168,12 +168,9 @@ def report_entries(report: DataFrame) -> DataFrame:
         F.struct(F.lit(n).alias("metric"), F.lit(None).cast("string").alias("key"), F.col(n).alias("value"))
         for n in ("full_total", "total_units", "bill_match_deliv")
     ]
-    maps = [
-        F.transform(
-            F.map_entries(F.col(m)),
-            lambda e, m=m: F.struct(F.lit(m).alias("metric"), e["key"].alias("key"), e["value"].alias("value")),
-        )
-        for m in BREAKDOWNS + [_TOP]
-    ]
+    def as_entry(metric: str):
+        return lambda e: F.struct(F.lit(metric).alias("metric"), e["key"].alias("key"), e["value"].alias("value"))
+
+    maps = [F.transform(F.map_entries(F.col(m)), as_entry(m)) for m in BREAKDOWNS + [_TOP]]
     flat = F.concat(F.array(*scalars), *maps)
     return report.select(F.explode(flat).alias("e")).select("e.metric", "e.key", "e.value")

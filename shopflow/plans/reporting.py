@@ -262,3 +262,24 @@ r AS (
   FROM c)
 SELECT product_type, rank, delivery_postcode, postcode, orders FROM r WHERE rank <= 5
 """
+
+# The sales report flattened to (metric, key, value) rows, scalars with a
+# NULL key, as the report's entries are compared.
+REPORT_ENTRIES_SQL = """
+WITH top AS (
+  SELECT p.postcode, c.n, row_number() OVER (ORDER BY c.n DESC, c.delivery_postcode) AS r
+  FROM (SELECT delivery_postcode, count(*) AS n FROM shop_orders GROUP BY 1) c
+  JOIN postcode_ids p ON p.id = c.delivery_postcode
+  ORDER BY c.n DESC, c.delivery_postcode LIMIT 5)
+SELECT 'full_total' AS metric, CAST(NULL AS VARCHAR) AS key, CAST(count(*) AS BIGINT) AS value FROM shop_orders
+UNION ALL SELECT 'total_units', NULL, CAST(coalesce(sum(order_quantity), 0) AS BIGINT) FROM shop_orders
+UNION ALL SELECT 'bill_match_deliv', NULL, CAST(count(*) FILTER (WHERE delivery_postcode = billing_postcode) AS BIGINT) FROM shop_orders
+UNION ALL SELECT 'type_total', coalesce(product_type, 'null'), count(*) FROM shop_orders GROUP BY product_type
+UNION ALL SELECT 'delivery_status', coalesce(delivery_status, 'null'), count(*) FROM shop_orders GROUP BY delivery_status
+UNION ALL SELECT 'dispatch_status', coalesce(dispatch_status, 'null'), count(*) FROM shop_orders GROUP BY dispatch_status
+UNION ALL SELECT 'orders_by_day', strftime(order_date, '%d'), count(*) FROM shop_orders GROUP BY 2
+UNION ALL SELECT 'orders_by_month', strftime(order_date, '%m'), count(*) FROM shop_orders GROUP BY 2
+UNION ALL SELECT 'orders_by_year', strftime(order_date, '%y'), count(*) FROM shop_orders GROUP BY 2
+UNION ALL SELECT 'ages', coalesce(CAST(customer_age AS VARCHAR), 'null'), count(*) FROM shop_orders GROUP BY customer_age
+UNION ALL SELECT 'top_postcodes', postcode, arg_max(n, r) FROM top GROUP BY postcode
+"""
