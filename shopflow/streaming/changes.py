@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.report import sales_report
-from shopflow.operators.upsert import CHANGE_ORDER, latest_per_key, reject_null_keys, upsert
-from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, conform
+from shopflow.operators.upsert import CHANGE_ORDER, latest_per_key, reject_null_keys
+from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, conform
 from shopflow.sources.files import read_snapshot, write_snapshot
 from shopflow.sources.store import VersionedTable, new_run_dir
 from shopflow.sources.tables import Tables
@@ -27,65 +27,79 @@ WINNER_COLUMNS = [*CHANGE_ORDER, *ORDER_COLUMNS]
 FIRST_SEEN_COLUMNS = ["order_number", "batch_date", "staged_at", "change_id", "order_date"]
 
 
+STREAM_COMPACT_EVERY = 16
+
+
 class ChangeStreamState:
-    """Folders of one change stream: winners so far, the orders table, the
-    quarantine and the stream checkpoint."""
+    """Folders of one change stream: the orders table, the quarantine and the
+    stream checkpoint.
+
+    The orders table is a merge-on-read table over the stored orders: the
+    stored dataset is its base (not copied when given as a path) and every
+    micro-batch commits only its winning change rows as a delta. Deltas keep
+    their change ordering columns, and readers resolve each key to the delta
+    row with the greatest (batch_date, staged_at, change_id), so the order in
+    which micro-batches arrive does not matter. Every few micro-batches the
+    deltas are merged into one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.winners = VersionedTable(spark, f"{root}/winners")
-        self.orders = VersionedTable(spark, f"{root}/orders")
+        self.orders = VersionedTable(spark, f"{root}/orders", key="order_number", order=CHANGE_ORDER)
         self.checkpoint = f"{root}/checkpoint"
         self.quarantine = f"{root}/quarantine"
 
-    def current_winners(self) -> DataFrame | None:
-        return self.winners.read() if self.winners.exists() else None
+    def bootstrap(self, stored: DataFrame | str) -> None:
+        if self.orders.exists():
+            return
+        if isinstance(stored, str):
+            self.orders.adopt(stored, ORDER_SCHEMA)
+        else:
+            self.orders.write(conform(stored))
 
 
-def fold_winners(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Winners over the previous winners and a new micro-batch."""
-    rows = batch.select(*WINNER_COLUMNS)
-    if previous is not None:
-        rows = previous.select(*WINNER_COLUMNS).unionByName(rows)
-    return latest_per_key(rows, order=CHANGE_ORDER, columns=WINNER_COLUMNS)
+def batch_winners(batch: DataFrame) -> DataFrame:
+    """The winning change row of every key in one micro-batch, with its
+    ordering columns."""
+    return latest_per_key(batch.select(*WINNER_COLUMNS), order=CHANGE_ORDER, columns=WINNER_COLUMNS)
 
 
 def upsert_stream(
     spark: SparkSession,
-    stored: DataFrame,
+    stored: DataFrame | str,
     changes_path: str,
     root: str,
     max_files_per_trigger: int | None = None,
     on_batch=None,
+    compact_every: int = STREAM_COMPACT_EVERY,
 ) -> ChangeStreamState:
     """Consume the change files under ``changes_path`` and keep the orders
     table under ``root`` current. ``on_batch(state, orders)`` runs after each
     micro-batch is committed."""
     state = ChangeStreamState(spark, root)
+    state.bootstrap(stored)
     stream = file_stream(spark, changes_path, CHANGE_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(state.winners, batch_id):
+        if batch_done(state.orders, batch_id):
             return
         valid, rejected = reject_null_keys(batch)
         rejected.write.mode("overwrite").parquet(f"{state.quarantine}/batch={batch_id}")
-        commit_batch(state.winners, fold_winners(state.current_winners(), valid), batch_id)
-        orders = upsert(stored, state.winners.read().select(*ORDER_COLUMNS))
-        commit_batch(state.orders, conform(orders), batch_id)
+        state.orders.write_delta(batch_winners(valid), info={"stream_batch": batch_id})
+        if state.orders.delta_count() >= compact_every:
+            state.orders.compact(info={"stream_batch": batch_id})
         if on_batch is not None:
             on_batch(state, state.orders.read())
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), state.checkpoint)
-    if not state.orders.exists():
-        commit_batch(state.orders, conform(stored), -1)
     return state
 
 
 def stream_change_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     root = new_run_dir(spark, "stream_change_upsert")
-    return upsert_stream(spark, t.shop_orders, t.path("order_changes"), root).orders.read()
+    return upsert_stream(spark, t.path("shop_orders"), t.path("order_changes"), root).orders.read()
 
 
 def stream_report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +113,8 @@ def stream_report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     def refresh(state: ChangeStreamState, orders: DataFrame) -> None:
         write_snapshot(sales_report(orders, postcodes), snapshot)
 
-    state = upsert_stream(spark, t.shop_orders, t.path("order_changes"), root, on_batch=refresh)
-    if not state.winners.exists():
+    state = upsert_stream(spark, t.path("shop_orders"), t.path("order_changes"), root, on_batch=refresh)
+    if state.orders.delta_count() == 0:
         refresh(state, state.orders.read())
     return read_snapshot(spark, snapshot)
 
