@@ -21,7 +21,7 @@ from shopflow.operators.report import sales_report
 from shopflow.operators.upsert import current_row_per_key, drop_redelivered, merge_changes
 from shopflow.plans import loads
 from shopflow.plans.reporting import merged_orders, publish_report
-from shopflow.schema import conform
+from shopflow.schema import ORDER_SCHEMA, conform
 from shopflow.sources.store import VersionedTable, new_run_dir
 from shopflow.sources.tables import Tables
 
@@ -33,7 +33,7 @@ REFRESH_AS_OF = dt.date(2027, 1, 9)
 def daily_order_load_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     root = root or new_run_dir(spark, "daily_order_load")
-    return loads.load_changes(spark, root, t.shop_orders, t.order_changes)
+    return loads.load_changes(spark, root, t.path("shop_orders"), t.order_changes)
 
 
 def open_orders_after_load_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,12 +136,12 @@ def apply_increment_job(spark: SparkSession, folder: str, as_of: dt.date | str =
     orders table and its open orders."""
     t = Tables(spark, folder)
     root = new_run_dir(spark, "apply_increment")
-    merged = merge_changes(t.shop_orders, t.order_changes)
+    load = loads.OrdersLoad(spark, root)
+    merged = loads.load_changes(spark, root, t.path("shop_orders"), t.order_changes)
     good = intake_conform_job(spark, folder, root)
-    numbers = assign_order_numbers(good, _next_id(spark, folder))
-    batch = loads.build_increment(good, numbers, as_of)
-    result = loads.apply_increment(merged, batch)
-    return loads.OrdersLoad(spark, root).commit(result, [])
+    next_id = int(loads.resume_point(merged).first()["next_id"])
+    batch = load.stage_increment(loads.build_increment(good, assign_order_numbers(good, next_id), as_of))
+    return load.commit_updates(loads.increment_updates(merged, batch), load.orders.loaded_batches())
 
 
 def daily_state_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +152,7 @@ def daily_state_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def daily_refresh(
     spark: SparkSession,
     root: str,
-    stored: DataFrame,
+    stored: DataFrame | str,
     changes: DataFrame,
     intake_lines: DataFrame,
     postcodes: DataFrame,
@@ -174,16 +174,18 @@ def daily_refresh(
     load = loads.OrdersLoad(spark, root)
     current = loads.load_changes(spark, root, stored, changes)
     days = loads.missing_days(loads.resume_point(current), as_of)
-    good, bad = conform_intake(intake_lines, stored)
+    stored_rows = spark.read.schema(ORDER_SCHEMA).parquet(stored) if isinstance(stored, str) else stored
+    good, bad = conform_intake(intake_lines, stored_rows)
     bad.write.mode("overwrite").parquet(f"{root}/intake_quarantine")
     wanted = good.join(days, F.to_date("order_date") == F.col("load_date"), "left_semi")
     day_list = sorted(str(r["load_date"]) for r in days.collect())
     if day_list:
         next_id = int(loads.resume_point(current).first()["next_id"])
         numbers = assign_order_numbers(wanted, next_id)
-        batch = loads.build_increment(wanted, numbers, as_of + dt.timedelta(days=1))
+        batch = load.stage_increment(loads.build_increment(wanted, numbers, as_of + dt.timedelta(days=1)))
         loaded = load.orders.loaded_batches()
-        current = load.commit(loads.apply_increment(current, batch), [*loaded, *[f"intake:{d}" for d in day_list]])
+        updates = loads.increment_updates(current, batch)
+        current = load.commit_updates(updates, [*loaded, *[f"intake:{d}" for d in day_list]])
     return publish_report(spark, sales_report(current, postcodes), snapshot_path)
 
 
@@ -191,7 +193,7 @@ def daily_refresh_job(spark: SparkSession, folder: str, as_of: dt.date | str = R
     t = Tables(spark, folder)
     root = new_run_dir(spark, "daily_refresh")
     return daily_refresh(
-        spark, root, t.shop_orders, t.order_changes, t.intake_lines, t.postcode_ids, as_of, f"{root}/snapshot"
+        spark, root, t.path("shop_orders"), t.order_changes, t.intake_lines, t.postcode_ids, as_of, f"{root}/snapshot"
     )
 
 

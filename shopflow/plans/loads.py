@@ -65,11 +65,30 @@ class OrdersLoad:
     def commit(self, table: DataFrame, batches: Iterable[str], info: dict | None = None) -> DataFrame:
         """Write a new orders version and the open orders beside it; returns
         the committed table read back."""
-        batches = sorted(set(batches))
-        self.orders.write(conform(table), batches, info)
-        committed = self.orders.read()
-        self.open_orders.write(open_orders(committed), batches, info)
-        return committed
+        self.orders.write(conform(table), sorted(set(batches)), info)
+        self.write_open_orders()
+        return self.orders.read()
+
+    def commit_updates(self, updates: DataFrame, batches: Iterable[str], info: dict | None = None) -> DataFrame:
+        """Commit ``updates`` (one row per order number) as a delta, write the
+        open orders beside it, and return the table."""
+        self.orders.write_delta(conform(updates), sorted(set(batches)), info)
+        self.write_open_orders()
+        return self.orders.read()
+
+    def stage_increment(self, batch: DataFrame) -> DataFrame:
+        """Write a built increment once and read it back, so the later steps
+        (last order day, advancing, the delta) reuse it instead of
+        re-parsing and re-numbering the intake, and lineage stops here."""
+        path = f"{self.root}/increments/run={uuid.uuid4().hex[:12]}"
+        conform(batch).write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(ORDER_SCHEMA).parquet(path)
+
+    def write_open_orders(self) -> None:
+        """The orders with no delivery date, as a side table of the current
+        version (the NULL filter reaches the Parquet scan of the base)."""
+        current = self.orders
+        self.open_orders.write(open_orders(current.read()), current.loaded_batches())
 
 
 def bootstrap_table(target: VersionedTable, first: DataFrame | str, batches: Iterable[str] = ()) -> bool:
@@ -131,39 +150,54 @@ def staged_batch_dates(spark: SparkSession, staging_path: str) -> list[str]:
     return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
 
-def load_changes(spark: SparkSession, root: str, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Apply every change set to the orders table under ``root``.
+LOAD_COMPACT_EVERY = 8
 
-    When the table does not exist yet it is created from ``stored`` or, on a
-    cold start without one, from the first change set. The remaining change
-    sets are merged in one plan (the winner of a key over many batches is
-    the winner of its newest batch), and the result is committed as one new
-    version with the open orders beside it.
+
+def load_changes(
+    spark: SparkSession,
+    root: str,
+    stored: DataFrame | str | None,
+    changes: DataFrame,
+    compact_every: int = LOAD_COMPACT_EVERY,
+) -> DataFrame:
+    """Apply every change set not yet loaded to the orders table under
+    ``root``, and return the table.
+
+    When the table does not exist yet it is created from ``stored`` (a path
+    is adopted without copying) or, on a cold start without one, from the
+    first change set. The pending change sets are merged in one plan - the
+    winner of a key over many batches is the winner of its newest batch - and
+    committed as one delta of winning rows, so a day's load writes the size
+    of its changes, not of the table; every ``compact_every`` loads the
+    deltas are folded into a new base. The open orders are written beside
+    the table for the next day's run.
     """
     load = OrdersLoad(spark, root)
     staging, quarantine = load.new_stage()
     stage_changes(changes, staging, quarantine)
     staged = read_staged(spark, staging)
     all_batches = staged_batch_dates(spark, staging)
-    if not load.orders.exists():
+    table = load.orders
+    if not table.exists():
         if stored is not None:
-            bootstrap_table(load.orders, stored)
+            bootstrap_table(table, stored)
         elif all_batches:
             first_batch = all_batches[0]
             first = latest_per_key(staged.where(F.col("batch_date") == date_lit(first_batch)))
-            bootstrap_table(load.orders, first, [first_batch])
+            bootstrap_table(table, first, [first_batch])
         else:
-            bootstrap_table(load.orders, spark.createDataFrame([], conform(staged).schema))
-    loaded = set(load.orders.loaded_batches())
+            bootstrap_table(table, spark.createDataFrame([], ORDER_SCHEMA))
+    loaded = set(table.loaded_batches())
     pending = [b for b in all_batches if b not in loaded]
     if pending:
         batch_rows = staged.where(F.col("batch_date").isin([date_lit(b) for b in pending]))
-        merged = merge_changes(load.orders.read(), batch_rows)
-        return load.commit(merged, loaded | set(pending))
-    if not load.open_orders.exists():
-        current = load.orders.read()
-        load.open_orders.write(open_orders(current), sorted(loaded))
-    return load.orders.read()
+        table.write_delta(conform(latest_per_key(batch_rows)), sorted(loaded | set(pending)))
+        if table.delta_count() >= compact_every:
+            table.compact()
+        load.write_open_orders()
+    elif not load.open_orders.exists():
+        load.write_open_orders()
+    return table.read()
 
 
 def upsert_one_batch(
@@ -287,36 +321,23 @@ def build_increment(
     return conform(age_out_orders(staged, as_of, outcome))
 
 
-def apply_increment(orders: DataFrame, batch: DataFrame, outcome: str = "Delivered") -> DataFrame:
-    """Advance carried open orders placed before the batch's last order day,
-    then upsert the advanced rows and the batch; a batch row wins over an
-    advanced row of the same key. An empty batch changes nothing."""
+def increment_updates(orders: DataFrame, batch: DataFrame, outcome: str = "Delivered") -> DataFrame:
+    """The rows an increment changes, one per order number: the batch, plus
+    the carried open orders placed before the batch's last order day,
+    advanced with ``outcome``. A batch row wins over an advanced row of the
+    same key. An empty batch changes nothing."""
     # One scalar: the last order day of the batch.
     last_day = batch.agg(F.max(F.to_date("order_date")).alias("d")).first()["d"]
     if last_day is None:
-        return orders
+        return conform(batch).limit(0)
     carried = open_orders(orders).where(F.to_date("order_date") < F.lit(last_day))
     advanced = advance_open_orders(carried, outcome)
     advanced_only = advanced.join(batch.select("order_number"), "order_number", "left_anti")
     updates = conform(batch).unionByName(conform(advanced_only))
     # Stale open copies of one key advance to rows that may differ; keep one.
-    one_per_key = latest_per_key(updates.withColumn("_rank", F.lit(0)), order=("_rank",))
-    return upsert(orders, one_per_key)
-
-
-__all__ = [
-    "CHANGE_ORDER",
-    "ORDER_COLUMNS",
-    "OrdersLoad",
-    "apply_increment",
-    "bootstrap_table",
-    "build_increment",
-    "load_changes",
-    "missing_days",
-    "replay_batches",
-    "resume_point",
-    "stage_changes",
-    "upsert_one_batch",
-    "write_if_absent",
-    "write_overwrite",
-]
+    return latest_per_key(updates.withColumn("_rank", F.lit(0)), order=("_rank",))
+
+
+def apply_increment(orders: DataFrame, batch: DataFrame, outcome: str = "Delivered") -> DataFrame:
+    """The orders table after an increment (see :func:`increment_updates`)."""
+    return upsert(orders, increment_updates(orders, batch, outcome))
