@@ -60,7 +60,7 @@ class OrdersLoad:
     def new_stage(self) -> tuple[str, str]:
         """Fresh (staging, quarantine) folders for one run."""
         run = uuid.uuid4().hex[:12]
-        return f"{self.root}/staging/run={run}", f"{self.quarantine_path}/run={run}"
+        return f"{self.root}/staging/run={run}", self.quarantine_path
 
     def commit(self, table: DataFrame, batches: Iterable[str], info: dict | None = None) -> DataFrame:
         """Write a new orders version and the open orders beside it; returns
@@ -122,9 +122,10 @@ def write_if_absent(spark: SparkSession, df: DataFrame, path: str) -> bool:
 
 
 def stage_changes(changes: DataFrame, staging_path: str, quarantine_path: str) -> None:
-    """Quarantine keyless rows and stage the others, one partition per batch
-    day, into fresh folders (staging is rebuilt from the change feed on every
-    run, so it never needs to be overwritten).
+    """Quarantine keyless rows (once each, replacing the quarantine of the
+    same batch days, so reruns do not repeat them) and stage the others, one
+    partition per batch day, into a fresh folder (staging is rebuilt from the
+    change feed on every run, so it never needs to be overwritten).
 
     Rows are range-partitioned on (batch_date, change_id) before the write:
     each task then holds a few consecutive days and writes few files, and a
@@ -133,7 +134,7 @@ def stage_changes(changes: DataFrame, staging_path: str, quarantine_path: str) -
     the stage costs one shuffle.
     """
     valid, rejected = reject_null_keys(changes)
-    write_clustered(rejected, quarantine_path, "batch_date", ["change_id"])
+    write_clustered(drop_redelivered(rejected), quarantine_path, "batch_date", ["change_id"], replace_partitions=True)
     n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = valid.repartitionByRange(n, "batch_date", "change_id").dropDuplicates(["batch_date", "change_id"])
     clustered.write.mode("errorifexists").partitionBy("batch_date").parquet(staging_path)
@@ -208,7 +209,7 @@ def upsert_one_batch(
     load = OrdersLoad(spark, root)
     batch = changes.where(F.col("batch_date") == date_lit(batch_date))
     valid, rejected = reject_null_keys(batch)
-    rejected.write.mode("errorifexists").parquet(load.new_stage()[1])
+    rejected.write.mode("overwrite").parquet(f"{load.quarantine_path}/batch_date={batch_date}")
     merged = upsert(stored, latest_per_key(valid, order=("staged_at", "change_id")))
     load.orders.write(conform(merged), [str(batch_date)])
     return load.orders.read()

@@ -87,14 +87,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _FS(spark, path).exists(path)
 
 
-def write_clustered(df: DataFrame, path: str, partition_col: str, spread: list[str]) -> None:
+def write_clustered(
+    df: DataFrame, path: str, partition_col: str, spread: list[str], replace_partitions: bool = False
+) -> None:
     """Write ``df`` partitioned by ``partition_col`` after range-partitioning
     it on (partition_col, *spread): each task then writes few partition
     folders (few files), while a very large partition value still spreads
-    over several tasks."""
+    over several tasks. With ``replace_partitions`` the partitions present in
+    ``df`` replace earlier ones at ``path`` and the others stay, so writing
+    the same rows again is idempotent."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = df.repartitionByRange(n, partition_col, *spread)
-    clustered.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    writer = clustered.write.partitionBy(partition_col)
+    if replace_partitions:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
