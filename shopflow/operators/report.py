@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.operators.metrics import billing_matches
 from shopflow.schema import REPORT_SCHEMA
 
 BREAKDOWNS = [

@@ -18,7 +18,7 @@ from shopflow.operators.intake import conform_intake
 from shopflow.operators.keys import assign_order_numbers
 from shopflow.operators.lifecycle import age_out_orders, open_orders
 from shopflow.operators.report import sales_report
-from shopflow.operators.upsert import current_row_per_key, drop_redelivered, merge_changes
+from shopflow.operators.upsert import current_row_per_key, drop_redelivered
 from shopflow.plans import loads
 from shopflow.plans.reporting import merged_orders, publish_report
 from shopflow.schema import ORDER_SCHEMA, conform

@@ -26,14 +26,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import date_lit, parse_order_id
 from shopflow.operators.lifecycle import advance_open_orders, age_out_orders, open_orders
-from shopflow.operators.upsert import (
-    CHANGE_ORDER,
-    drop_redelivered,
-    latest_per_key,
-    merge_changes,
-    reject_null_keys,
-    upsert,
-)
+from shopflow.operators.upsert import drop_redelivered, latest_per_key, reject_null_keys, upsert
 from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, conform
 from shopflow.sources.store import VersionedTable, list_names, path_exists, write_clustered
 
