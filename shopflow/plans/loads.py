@@ -40,7 +40,7 @@ class OrdersLoad:
 
     @property
     def orders(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/orders", key="order_number")
+        return VersionedTable(self.spark, f"{self.root}/orders", key="order_number", month_of="order_date")
 
     @property
     def open_orders(self) -> VersionedTable:
@@ -237,7 +237,7 @@ def replay_batches(
     staging, quarantine = load.new_stage()
     stage_changes(changes, staging, quarantine)
     # Days are committed in batch order, so the batch day orders the deltas.
-    table = VersionedTable(spark, f"{root}/orders", key="order_number", order=("batch_date",))
+    table = VersionedTable(spark, f"{root}/orders", key="order_number", order=("batch_date",), month_of="order_date")
     bootstrap_table(table, stored)
     done = set(table.loaded_batches())
     todo = [b for b in staged_batch_dates(spark, staging) if b not in done]

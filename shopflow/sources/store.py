@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _FS(spark, path).exists(path)
 
 
+_MONTH = "_month"
+
+
 def write_clustered(
     df: DataFrame, path: str, partition_col: str, spread: list[str], replace_partitions: bool = False
 ) -> None:
@@ -138,12 +141,16 @@ class VersionedTable:
         partition_by: list[str] | None = None,
         key: str | None = None,
         order: tuple[str, ...] = ("_seq",),
+        month_of: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = partition_by or []
         self.key = key
         self.order = tuple(order)
+        # With a timestamp column named here, bases are stored one folder per
+        # calendar month of it, and compaction rewrites only touched months.
+        self.month_of = month_of
         self._fs = _FS(spark, self.root)
         # The last commit this writer made or read; one writer per table.
         self._last: dict | None = None
@@ -193,7 +200,7 @@ class VersionedTable:
         if commit is None:
             raise FileNotFoundError(f"table {self.root} has no committed version")
         cols = commit["columns"]
-        base = self._read_path(commit["path"], commit.get("schema")).select(*cols)
+        base = self._read_base(commit)
         deltas = commit.get("deltas", [])
         if not deltas:
             return base
@@ -201,6 +208,26 @@ class VersionedTable:
         kept = base.join(winners.select(self.key), self.key, "left_anti")
         return kept.unionByName(winners.select(*cols))
 
+    def _read_base(self, commit: dict) -> DataFrame:
+        cols = commit["columns"]
+        if "parts" not in commit:
+            return self._read_path(commit["path"], commit.get("schema")).select(*cols)
+        paths = sorted(commit["parts"].values())
+        schema = T.StructType.fromJson(json.loads(commit["schema"]))
+        if not paths:
+            return self.spark.createDataFrame([], schema).select(*cols)
+        return self._read_path(paths, commit["schema"]).select(*cols)
+
+    def _month(self) -> Column:
+        ts = F.col(self.month_of)
+        return F.coalesce(F.format_string("%04d-%02d", F.year(ts), F.month(ts)), F.lit("none"))
+
+    def _write_months(self, df: DataFrame, path: str) -> dict[str, str]:
+        """Write ``df`` one folder per month; returns {month: folder}."""
+        write_clustered(df.withColumn(_MONTH, self._month()), path, _MONTH, [self.key] if self.key else [])
+        prefix = f"{_MONTH}="
+        return {n[len(prefix):]: f"{path}/{n}" for n in self._fs.list_names(path) if n.startswith(prefix)}
+
     def _read_path(self, path: str | list[str], schema_json: str | None) -> DataFrame:
         """Read with the schema recorded at commit time, skipping inference."""
         reader = self.spark.read
@@ -251,13 +278,17 @@ class VersionedTable:
         it. ``batches`` is the complete list of batches it contains."""
         version = self._next_version()
         data_path = self._data_path(version)
-        writer = df.write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(data_path)
+        layout: dict = {"path": data_path}
+        if self.month_of:
+            layout = {"path": None, "parts": self._write_months(df, data_path)}
+        else:
+            writer = df.write.mode("errorifexists")
+            if self.partition_by:
+                writer = writer.partitionBy(*self.partition_by)
+            writer.parquet(data_path)
         self._commit(version, {
             "version": version,
-            "path": data_path,
+            **layout,
             "columns": df.columns,
             "schema": df.schema.json(),
             "batches": sorted(batches or []),
@@ -314,6 +345,40 @@ class VersionedTable:
             **(info or {}),
         })
 
+    def _compact_months(self, commit: dict, info: dict | None) -> None:
+        """Rewrite only the months the deltas touch: the months of the new
+        rows and the months where the replaced keys' old rows live (found by
+        a semi join on the key column alone). Other month folders carry over
+        to the new version unchanged."""
+        cols = commit["columns"]
+        winners = self._resolve(self._delta_rows(commit["deltas"], cols), cols).select(*cols)
+        keys = winners.select(self.key)
+        base = self._read_base(commit)
+        touched = (
+            winners.select(self._month().alias(_MONTH))
+            .union(base.join(keys, self.key, "left_semi").select(self._month().alias(_MONTH)))
+            .distinct()
+        )
+        # One row per calendar month: a bounded list on the driver.
+        months = sorted(r[_MONTH] for r in touched.collect())
+        old_parts = [commit["parts"][m] for m in months if m in commit["parts"]]
+        if old_parts:
+            old_rows = self._read_path(old_parts, commit["schema"]).select(*cols)
+            rows = old_rows.join(keys, self.key, "left_anti").unionByName(winners)
+        else:
+            rows = winners
+        version = self._next_version()
+        written = self._write_months(rows, self._data_path(version))
+        parts = {m: p for m, p in commit["parts"].items() if m not in months}
+        parts.update(written)
+        self._commit(version, {
+            **{k: v for k, v in commit.items() if k not in ("version", "deltas", "parts", "path")},
+            "version": version,
+            "path": None,
+            "parts": parts,
+            **(info or {}),
+        })
+
     def delta_count(self) -> int:
         commit = self.latest_commit()
         return len((commit or {}).get("deltas", []))
@@ -327,7 +392,10 @@ class VersionedTable:
             return
         batches = commit.get("batches", [])
         if into_base or (into_base is None and self.order == ("_seq",)):
-            self.write(self.read(), batches, info)
+            if self.month_of and "parts" in commit:
+                self._compact_months(commit, info)
+            else:
+                self.write(self.read(), batches, info)
             return
         merged = self.read_deltas()
         version = self._next_version()

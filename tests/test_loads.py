@@ -157,3 +157,24 @@ def test_increment_laws(spark):
     still_open = result.where(F.col("delivery_date").isNull()).collect()
     # Every carried open order was advanced; only new intake rows stay open.
     assert all(r["order_number"] in intake_keys for r in still_open)
+
+
+def test_month_compaction_rewrites_only_touched_months(spark):
+    root = new_run_dir(spark, "test_months")
+    table = VersionedTable(spark, root, key="order_number", month_of="order_date")
+    rows = [
+        order("00000001", 1, day=TS(2026, 7, 5, 10)),
+        order("00000002", 2, day=TS(2026, 8, 5, 10)),
+        order("00000003", 3, day=TS(2026, 9, 5, 10)),
+    ]
+    table.write(spark.createDataFrame(rows, ORDER_SCHEMA))
+    before = dict(table.latest_commit()["parts"])
+    # Order 2 is corrected into September; July is not touched.
+    moved = spark.createDataFrame([order("00000002", 20, day=TS(2026, 9, 6, 10))], ORDER_SCHEMA)
+    table.write_delta(moved)
+    table.compact()
+    after = table.latest_commit()["parts"]
+    assert after["2026-07"] == before["2026-07"]
+    assert after["2026-09"] != before["2026-09"] and "2026-08" not in after
+    got = {(r["order_number"], r["order_quantity"]) for r in table.read().collect()}
+    assert got == {("00000001", 1), ("00000002", 20), ("00000003", 3)}
