@@ -126,11 +126,18 @@ def age_out_orders(
     return milestone_times(staged, durations)
 
 
+def masked_update(df: DataFrame, column: str, rules: list[tuple[Column, object]]) -> DataFrame:
+    """Set ``column`` to each rule's value where its predicate holds and leave
+    other rows alone; when several predicates hold, the later rule wins."""
+    value = F.col(column)
+    for predicate, new in rules:
+        new_col = new if isinstance(new, Column) else F.lit(new)
+        value = F.when(F.coalesce(predicate, F.lit(False)), new_col).otherwise(value)
+    return df.withColumn(column, value)
+
+
 def dispatch_all_pending(orders: DataFrame) -> DataFrame:
     """Set dispatch_status to Dispatched wherever it is not exactly that,
-    NULL included; nothing else changes."""
-    status = F.col("dispatch_status")
-    return orders.withColumn(
-        "dispatch_status",
-        F.when(~status.eqNullSafe("Dispatched"), F.lit("Dispatched")).otherwise(status),
-    )
+    NULL included (a NULL is 'not Dispatched'); nothing else changes."""
+    not_dispatched = ~F.col("dispatch_status").eqNullSafe("Dispatched")
+    return masked_update(orders, "dispatch_status", [(not_dispatched, "Dispatched")])

@@ -50,6 +50,26 @@ def type_filter_value(type_arg: str | None) -> str | None:
     return None if value == "all" else value
 
 
+def filter_by_type(orders: DataFrame, type_arg: str | None) -> DataFrame:
+    """Rows of one product: the argument lower-cased with '_' as a space
+    equals the lower-cased stored label (no trimming); None or 'all' keeps
+    every row. The label is passed as a literal, never spliced into SQL."""
+    wanted = type_filter_value(type_arg)
+    if wanted is None:
+        return orders
+    return orders.where(F.lower(F.col("product_type")) == F.lit(wanted))
+
+
+def dimension_lookup(
+    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner"
+) -> DataFrame:
+    """Equi-join a fact table to a dimension on one key (inner drops facts
+    whose id the dimension lacks). Aggregate the fact side first where the
+    result needs one row per id: the join then meets one row per id on each
+    side, whatever the skew of the facts."""
+    return fact.join(dim.withColumnRenamed(dim_key, fact_key), fact_key, how)
+
+
 def totals(orders: DataFrame, type_arg: str | None = None, group=None) -> DataFrame:
     """Total orders, optionally for one product and optionally per product.
 
@@ -59,8 +79,7 @@ def totals(orders: DataFrame, type_arg: str | None = None, group=None) -> DataFr
     matches. Grouped: one row per stored spelling among matching rows.
     """
     grouped = parse_group_flag(group)
-    wanted = type_filter_value(type_arg)
-    rows = orders if wanted is None else orders.where(F.lower(F.col("product_type")) == F.lit(wanted))
+    rows = filter_by_type(orders, type_arg)
     if grouped:
         return rows.groupBy("product_type").agg(F.count(F.lit(1)).alias("total"))
     return rows.agg(F.lit(None).cast("string").alias("product_type"), F.count(F.lit(1)).alias("total"))
@@ -87,10 +106,8 @@ def postcode_order_counts(orders: DataFrame, postcodes: DataFrame) -> DataFrame:
         F.sum("order_quantity").cast("bigint").alias("units"),
         F.count_if(billing_matches()).alias("billing_matches"),
     )
-    dim = postcodes.select(F.col("id").alias("delivery_postcode"), "postcode")
-    return counts.join(dim, "delivery_postcode", "left").select(
-        "delivery_postcode", "postcode", "orders", "units", "billing_matches"
-    )
+    known = dimension_lookup(counts, postcodes.select("id", "postcode"), "delivery_postcode", "id", "left")
+    return known.select("delivery_postcode", "postcode", "orders", "units", "billing_matches")
 
 
 def ranked_postcodes(

@@ -160,6 +160,20 @@ def sales_report(orders: DataFrame, postcodes: DataFrame, k: int = 5) -> DataFra
     return report.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in REPORT_SCHEMA.fields])
 
 
+def counts_to_map(counts: DataFrame, key: str, value: str, name: str = "counts") -> DataFrame:
+    """Fold a small (key, value) result into one row holding a
+    map<string, bigint>: keys as text, 'null' for a NULL key, empty map for no
+    rows. Meant for aggregated results only (one row per key)."""
+    entry = F.struct(
+        F.col(key).isNotNull().alias("present"),
+        F.col(key).alias("sort_key"),
+        F.coalesce(F.col(key).cast("string"), F.lit("null")).alias("key"),
+        F.col(value).cast("bigint").alias("value"),
+    )
+    pairs = F.transform(F.array_sort(F.collect_list(entry)), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    return counts.agg(F.map_from_entries(pairs).alias(name))
+
+
 def report_entries(report: DataFrame) -> DataFrame:
     """Flatten a report row to (metric, key, value) rows, scalars with a NULL
     key, for comparing reports row by row."""

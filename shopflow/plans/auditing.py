@@ -20,11 +20,16 @@ FEED_POSITIONS = T.StructType([T.StructField("postcode", T.StringType()), T.Stru
 LIVE_EXTRACT_SCHEMA = T.StructType([T.StructField("postcode", T.StringType())])
 
 
+def keep_status(df: DataFrame, status_col: str, value: str) -> DataFrame:
+    """Rows whose status equals ``value`` exactly (case and spaces count,
+    NULL never matches), without the status column; repeats are kept."""
+    return df.where(F.col(status_col) == F.lit(value)).drop(status_col)
+
+
 def live_postcodes(feed: DataFrame) -> DataFrame:
     """Postcodes of feed rows whose status is exactly 'live', as stored, with
     repeats kept; the feed is read by position (0: postcode, 1: status)."""
-    by_position = positional_columns(feed, [0, 1], FEED_POSITIONS)
-    return by_position.where(F.col("status") == "live").select("postcode")
+    return keep_status(positional_columns(feed, [0, 1], FEED_POSITIONS), "status", "live")
 
 
 def postcode_live_extract_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -66,6 +66,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def to_json_text(df: DataFrame, name: str = "json") -> DataFrame:
+    """Each row encoded as one JSON object text (NULL fields kept)."""
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias(name))
+
+
+def from_json_text(df: DataFrame, schema: T.StructType, column: str = "json") -> DataFrame:
+    """Decode JSON object texts with an explicit schema (maps stay maps)."""
+    return df.select(F.from_json(F.col(column), schema).alias("r")).select("r.*")
+
+
 def write_snapshot(report: DataFrame, path: str) -> None:
     """Save the one-row report as a single JSON record at ``path``, replacing
     the previous snapshot (no history). NULL fields are written, not dropped."""

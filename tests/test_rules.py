@@ -185,3 +185,44 @@ def test_logged_requests_are_judged_and_answered(spark):
                         ("2", "Aster 600", day, 1, "Dispatched", day, "Delivered", day)])
     answers = sorted((r["request_id"], r["result_key"] or "", r["total"]) for r in answer_requests(reqs, df).collect())
     assert answers == [(1, "", 2), (2, "Aster 200", 1), (4, "01", 2), (7, "", 0)]
+
+
+def test_positional_csv_scan_and_sink_round_trip(spark):
+    from shopflow.plans.auditing import FEED_POSITIONS, LIVE_EXTRACT_SCHEMA, keep_status
+    from shopflow.sources.files import read_csv, read_positional_csv, write_csv
+    from shopflow.sources.store import new_run_dir
+    from shopflow.sources.tables import Tables
+    from conftest import data_dir
+
+    feed = Tables(spark, data_dir("odd")).postcode_feed
+    root = new_run_dir(spark, "test_csv")
+    # A headerless export with more columns than the job reads.
+    feed.select("postcode", "status", "usertype", "district").write.option("header", False).option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(f"{root}/export")
+    raw = read_positional_csv(spark, f"{root}/export", [0, 1], FEED_POSITIONS)
+    live = keep_status(raw, "status", "live")
+    write_csv(live, f"{root}/live")
+    write_csv(live, f"{root}/live")  # replaces, does not append
+    back = read_csv(spark, f"{root}/live", LIVE_EXTRACT_SCHEMA).collect()
+    want = feed.where(F.col("status") == "live").select("postcode").collect()
+    assert sorted(r[0] for r in back) == sorted(r[0] for r in want)
+
+
+def test_small_helpers(spark):
+    from shopflow.operators.report import counts_to_map
+    from shopflow.sources.files import from_json_text, to_json_text
+    from shopflow.schema import REPORT_MAP
+    from pyspark.sql import types as T
+
+    counts = spark.createDataFrame([("a", 2), (None, 1), ("b", 3)], "k string, n bigint")
+    assert counts_to_map(counts, "k", "n").first()[0] == {"a": 2, "null": 1, "b": 3}
+    assert counts_to_map(counts.limit(0), "k", "n").first()[0] == {}
+    schema = T.StructType([T.StructField("m", REPORT_MAP), T.StructField("x", T.LongType())])
+    df = spark.createDataFrame([({"null": 1, "a": 2}, None), ({}, 5)], schema)
+    back = from_json_text(to_json_text(df), schema).collect()
+    assert [r.asDict() for r in back] == [r.asDict() for r in df.collect()]
+    rows = spark.createDataFrame([("x", None), ("y", "Dispatched")], "k string, dispatch_status string")
+    updated = lifecycle.masked_update(rows, "dispatch_status", [(F.col("k") == "x", "A"), (F.lit(True), "B")])
+    assert {r["k"]: r["dispatch_status"] for r in updated.collect()} == {"x": "B", "y": "B"}
+    assert metrics.filter_by_type(spark.createDataFrame([("Aster 200",)], "product_type string"), "ASTER_200").count() == 1
