@@ -142,6 +142,7 @@ class VersionedTable:
         key: str | None = None,
         order: tuple[str, ...] = ("_seq",),
         month_of: str | None = None,
+        pick: str = "max",
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -151,6 +152,8 @@ class VersionedTable:
         # With a timestamp column named here, bases are stored one folder per
         # calendar month of it, and compaction rewrites only touched months.
         self.month_of = month_of
+        # Whether the greatest (default) or the least order tuple wins a key.
+        self.pick = pick
         self._fs = _FS(spark, self.root)
         # The last commit this writer made or read; one writer per table.
         self._last: dict | None = None
@@ -262,7 +265,8 @@ class VersionedTable:
         partial max, so a key changed by many deltas is never gathered)."""
         extra = [c for c in self.order if c not in cols]
         payload = F.struct(*[F.col(c) for c in [*cols, *extra]])
-        best = F.max(F.struct(*[F.col(c) for c in self.order], payload.alias("row"))).alias("w")
+        agg = F.min if self.pick == "min" else F.max
+        best = agg(F.struct(*[F.col(c) for c in self.order], payload.alias("row"))).alias("w")
         return rows.groupBy(self.key).agg(best).select(*[F.col(f"w.row.{c}").alias(c) for c in [*cols, *extra]])
 
     def read_deltas(self) -> DataFrame | None:

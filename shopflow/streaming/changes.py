@@ -21,7 +21,7 @@ from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, conform
 from shopflow.sources.files import read_snapshot, write_snapshot
 from shopflow.sources.store import VersionedTable, new_run_dir
 from shopflow.sources.tables import Tables
-from shopflow.streaming.common import batch_done, commit_batch, file_stream, run_until_caught_up
+from shopflow.streaming.common import batch_done, file_stream, run_until_caught_up
 
 WINNER_COLUMNS = [*CHANGE_ORDER, *ORDER_COLUMNS]
 FIRST_SEEN_COLUMNS = ["order_number", "batch_date", "staged_at", "change_id", "order_date"]
@@ -122,8 +122,16 @@ def stream_report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 def new_orders_stream(
     spark: SparkSession, stored: DataFrame, changes_path: str, root: str, max_files_per_trigger: int | None = None
 ) -> VersionedTable:
-    """Keep the first change row of every order number not in ``stored``."""
-    first_seen = VersionedTable(spark, f"{root}/first_seen")
+    """Keep the first change row of every order number not in ``stored``.
+
+    Each micro-batch commits the earliest row of each new key it saw as a
+    delta; readers keep the least (batch_date, staged_at, change_id) per key
+    over all deltas, so a row that arrives late still counts on the day of
+    the order's first change.
+    """
+    first_seen = VersionedTable(spark, f"{root}/first_seen", key="order_number", order=CHANGE_ORDER, pick="min")
+    if not first_seen.exists():
+        first_seen.write(spark.createDataFrame([], CHANGE_SCHEMA).select(*FIRST_SEEN_COLUMNS))
     stream = file_stream(spark, changes_path, CHANGE_SCHEMA, max_files_per_trigger)
     stored_keys = stored.select("order_number")
 
@@ -135,17 +143,14 @@ def new_orders_stream(
             .join(stored_keys, "order_number", "left_anti")
             .select(*FIRST_SEEN_COLUMNS)
         )
-        if first_seen.exists():
-            new = first_seen.read().select(*FIRST_SEEN_COLUMNS).unionByName(new)
         first = new.groupBy("order_number").agg(
             F.min(F.struct("batch_date", "staged_at", "change_id", "order_date")).alias("f")
         ).select("order_number", "f.*")
-        commit_batch(first_seen, first, batch_id)
+        first_seen.write_delta(first, info={"stream_batch": batch_id})
+        if first_seen.delta_count() >= STREAM_COMPACT_EVERY:
+            first_seen.compact(info={"stream_batch": batch_id})
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/checkpoint")
-    if not first_seen.exists():
-        empty = spark.createDataFrame([], CHANGE_SCHEMA).select(*FIRST_SEEN_COLUMNS)
-        commit_batch(first_seen, empty, -1)
     return first_seen
 
 
