@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import lifecycle, sampling
-from shopflow.operators.model import score_failures, train_failure_model
+from shopflow.operators.model import score_failures, settled_dispatches, train_failure_model
 from shopflow.operators.upsert import latest_per_key
 from shopflow.sources.tables import Tables
 
@@ -54,9 +54,15 @@ def sample_per_group_job(spark: SparkSession, folder: str, n: int = 5, seed: int
     return sampling.sample_per_group(pairs, "order_day", "order_number", n, seed=seed, salt="sample")
 
 
+SCORE_SCHEMA = "order_number string, dispatch_hour int, actual string, p_unsuccessful double"
+
+
 def delivery_failure_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the stored orders, score the winning change rows."""
+    """Train on the stored orders, score the winning change rows. With no
+    settled dispatch to learn from there is no model, and no scores."""
     t = Tables(spark, folder)
+    if not settled_dispatches(t.shop_orders).take(1):
+        return spark.createDataFrame([], SCORE_SCHEMA)
     model = train_failure_model(t.shop_orders)
     return score_failures(model, latest_per_key(t.order_changes))
 
