@@ -3,19 +3,31 @@ lines to quarantine and keep the good rows, one per distinct submission.
 
 A resent line may arrive far from its first copy, in either order. The
 stream therefore keeps the good rows as a table keyed by the seven parsed
-values with the smallest line_id seen so far; each micro-batch folds into it
-with a ``min``, which is idempotent under replay.
+values, resolved to the smallest line_id seen so far; each micro-batch adds a
+delta and readers take the ``min``, which is idempotent under replay.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopflow.operators.intake import INTAKE_COLUMNS, bad_lines, classify_lines, drop_resent, good_rows, product_spellings
+from shopflow.operators.intake import (
+    INTAKE_COLUMNS,
+    INTAKE_FIELDS,
+    bad_lines,
+    classify_lines,
+    drop_resent,
+    good_rows,
+    product_spellings,
+)
 from shopflow.schema import INTAKE_LINE_SCHEMA
 from shopflow.sources.store import VersionedTable, new_run_dir
 from shopflow.sources.tables import Tables
-from shopflow.streaming.common import batch_done, commit_batch, file_stream, run_until_caught_up
+from shopflow.streaming.common import batch_done, file_stream, run_until_caught_up
+
+
+SUBMISSION = "_submission"
 
 
 def intake_stream(
@@ -24,11 +36,21 @@ def intake_stream(
     orders: DataFrame,
     root: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> VersionedTable:
-    good_table = VersionedTable(spark, f"{root}/good")
+    """Consume the intake line files under ``lines_path``; bad lines go to a
+    quarantine folder per micro-batch, and each micro-batch commits its good
+    submissions (one per distinct set of seven parsed values, with its
+    smallest line id) as a delta. Readers keep the smallest line id per
+    submission over all deltas. Read the result with :func:`good_submissions`.
+    """
+    good_table = VersionedTable(spark, f"{root}/good", key=SUBMISSION, order=("line_id",), pick="min")
     # The product spellings come from the stored orders; computed once and
     # kept for the life of the stream (a few rows).
     spellings = product_spellings(orders).cache()
+    if not good_table.exists():
+        empty = good_rows(classify_lines(spark.createDataFrame([], INTAKE_LINE_SCHEMA), spellings))
+        good_table.write(_keyed(drop_resent(empty)))
     stream = file_stream(spark, lines_path, INTAKE_LINE_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -36,20 +58,25 @@ def intake_stream(
             return
         classified = classify_lines(batch, spellings)
         bad_lines(classified).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        rows = good_rows(classified)
-        if good_table.exists():
-            rows = good_table.read().select(*INTAKE_COLUMNS).unionByName(rows)
-        commit_batch(good_table, drop_resent(rows), batch_id)
+        good_table.write_delta(_keyed(drop_resent(good_rows(classified))), info={"stream_batch": batch_id})
+        if good_table.delta_count() >= compact_every:
+            good_table.compact(info={"stream_batch": batch_id})
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/checkpoint")
-    if not good_table.exists():
-        empty = good_rows(classify_lines(spark.createDataFrame([], INTAKE_LINE_SCHEMA), spellings))
-        commit_batch(good_table, drop_resent(empty), -1)
     spellings.unpersist()
     return good_table
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Good rows with their submission key: the seven parsed values."""
+    return rows.select(F.struct(*INTAKE_FIELDS).alias(SUBMISSION), *INTAKE_COLUMNS)
+
+
+def good_submissions(table: VersionedTable) -> DataFrame:
+    return table.read().select(*INTAKE_COLUMNS)
+
+
 def stream_intake_conform_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     root = new_run_dir(spark, "stream_intake_conform")
-    return intake_stream(spark, t.path("intake_lines"), t.shop_orders, root).read()
+    return good_submissions(intake_stream(spark, t.path("intake_lines"), t.shop_orders, root))

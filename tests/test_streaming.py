@@ -15,7 +15,7 @@ from shopflow.operators.upsert import merge_changes
 from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
 from shopflow.streaming.changes import new_orders_stream, upsert_stream
-from shopflow.streaming.intake import intake_stream
+from shopflow.streaming.intake import good_submissions, intake_stream
 from shopflow.operators.history import new_orders_by_day
 from shopflow.streaming.changes import stream_report_refresh_job
 from shopflow.streaming.requests import hourly_request_counts, request_count_stream
@@ -79,7 +79,7 @@ def test_intake_stream_keeps_smallest_line_of_resent_copies(spark):
     src = f"{root}/input"
     # Highest line ids first: resent copies arrive before their originals.
     split_into_files(t.intake_lines, src, "line_id")
-    got = intake_stream(spark, src, t.shop_orders, f"{root}/stream", max_files_per_trigger=1).read()
+    got = good_submissions(intake_stream(spark, src, t.shop_orders, f"{root}/stream", max_files_per_trigger=1))
     want, _ = conform_intake(t.intake_lines, t.shop_orders)
     assert as_multiset(got.collect()) == as_multiset(want.collect())
 
