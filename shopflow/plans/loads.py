@@ -208,7 +208,7 @@ def upsert_one_batch(
     return load.orders.read()
 
 
-COMPACT_EVERY = 64
+COMPACT_EVERY = 128
 
 
 def replay_batches(
