@@ -20,7 +20,7 @@ from shopflow.operators.lifecycle import age_out_orders, open_orders
 from shopflow.operators.report import sales_report
 from shopflow.operators.upsert import current_row_per_key, drop_redelivered
 from shopflow.plans import loads
-from shopflow.plans.reporting import merged_orders, publish_report
+from shopflow.plans.reporting import REPORT_ENTRIES_SQL, merged_orders, publish_report
 from shopflow.schema import ORDER_SCHEMA, conform
 from shopflow.sources.store import VersionedTable, new_run_dir
 from shopflow.sources.tables import Tables
@@ -378,3 +378,8 @@ SELECT s.order_number, s.st AS settled_status, t.transit_since, s.settled_at,
        (epoch_us(s.settled_at) - epoch_us(t.transit_since)) / 3600000000.0 AS hours
 FROM s JOIN t USING (order_number)
 """
+
+# The sales report of the merged table, flattened to (metric, key, value).
+MERGED_REPORT_ENTRIES_SQL = "WITH " + _MERGED + ", " + (
+    REPORT_ENTRIES_SQL.strip().removeprefix("WITH ").replace("FROM shop_orders", "FROM merged")
+)

@@ -108,3 +108,26 @@ def test_published_snapshot_equals_report(spark, folder):
     published = reporting.report_snapshot_publish_job(spark, path).collect()
     direct = reporting.sales_report_job(spark, path).collect()
     assert [r.asDict() for r in published] == [r.asDict() for r in direct]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merged_report_matches_duckdb(spark, folder):
+    from shopflow.plans import loading
+
+    path = data_dir(folder)
+    entries = report_entries(reporting.merged_sales_report_job(spark, path)).collect()
+    assert_same_rows(entries, duck_over(path).sql(loading.MERGED_REPORT_ENTRIES_SQL).fetchall())
+
+
+def test_last_state_counts_agree_with_merged_report(spark):
+    from shopflow.plans import loading
+
+    path = data_dir("odd")
+    states = sorted(loading.daily_state_counts_job(spark, path).collect(), key=lambda r: r["batch_date"])
+    last = states[-1]
+    report = reporting.merged_sales_report_job(spark, path).collect()[0]
+    assert last["order_rows"] == report["full_total"]
+    assert last["units"] == report["total_units"]
+    assert last["open_orders"] >= 0
+    for status, column in (("Delivered", "delivered"), ("Unsuccessful", "unsuccessful"), ("In Transit", "in_transit")):
+        assert last[column] == report["delivery_status"].get(status, 0)
