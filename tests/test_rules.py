@@ -226,3 +226,24 @@ def test_small_helpers(spark):
     updated = lifecycle.masked_update(rows, "dispatch_status", [(F.col("k") == "x", "A"), (F.lit(True), "B")])
     assert {r["k"]: r["dispatch_status"] for r in updated.collect()} == {"x": "B", "y": "B"}
     assert metrics.filter_by_type(spark.createDataFrame([("Aster 200",)], "product_type string"), "ASTER_200").count() == 1
+
+
+def test_resume_point_and_missing_days_edges(spark):
+    from shopflow.plans import loads
+
+    cold = loads.resume_point(None).first()
+    assert (cold["next_date"], cold["next_id"]) == (dt.date(2022, 1, 1), 1)
+    day = TS(2027, 1, 8, 23, 59, 59)
+    table = orders(spark, [
+        ("00000009", "Aster 200", day, 1, "Dispatched", day, "Delivered", day),
+        ("100000001", "Aster 200", TS(2026, 1, 1), 1, "Dispatched", day, "Delivered", day),
+        ("x7", "Aster 200", TS(2026, 1, 1), 1, "Dispatched", day, "Delivered", day),
+    ])
+    point = loads.resume_point(table)
+    row = point.first()
+    assert (row["next_date"], row["next_id"]) == (dt.date(2027, 1, 9), 100000002)
+    assert [r["load_date"] for r in loads.missing_days(point, "2027-01-10").collect()] == [
+        dt.date(2027, 1, 9), dt.date(2027, 1, 10)
+    ]
+    assert loads.missing_days(point, "2027-01-08").count() == 0
+    assert [r["load_date"] for r in loads.missing_days(point, "2027-01-09").collect()] == [dt.date(2027, 1, 9)]
