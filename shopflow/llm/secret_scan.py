@@ -80,26 +80,19 @@ def _scan(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     )
 
 
-def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Scan the texts of ``versions`` (text and any other columns but blob and
-    found) that the ledger folder lacks, record them there and return all rows
-    with ``found``, an array of (start, end, kind) by start and then rule order,
-    in place of text.
-
-    A null text counts as empty. Repeated rows stay. The ledger is created if
-    missing; a run that stops leaves it as it was.
-    """
-    spark, keys = versions.sparkSession, F.array(*(F.lit(r.key) for r in rules))
-    texts = versions.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("blob", F.sha2("text", 256))
-    paths = stored(texts.drop("text"), "secret-paths")
-    unseen = texts.select("blob", "text")
+def scan_texts(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan the texts (text, blob: its SHA-256) that the ledger folder lacks and
+    record them there. Returns (blob, found) for all blobs of the ledger with
+    findings, found being an array of (start, end, kind) by start and then rule
+    order. The ledger is created if missing; a run that stops leaves it as it was."""
+    spark, keys = texts.sparkSession, F.array(*(F.lit(r.key) for r in rules))
     if path_exists(spark, ledger):
         seen = spark.read.schema(LEDGER).parquet(ledger).groupBy("blob").agg(F.collect_set("rule").alias("seen"))
-        missing = paths.select("blob").distinct().join(seen, "blob", "left")
+        missing = texts.select("blob").distinct().join(seen, "blob", "left")
         missing = missing.select("blob", F.array_except(keys, F.coalesce("seen", F.array().cast("array<string>"))).alias("missing"))
-        unseen = unseen.join(stored(missing.where(F.size("missing") > 0), "secret-blobs"), "blob")
+        unseen = texts.join(stored(missing.where(F.size("missing") > 0), "secret-blobs"), "blob")
     else:
-        unseen = unseen.withColumn("missing", keys)
+        unseen = texts.withColumn("missing", keys)
     blobs = unseen.groupBy("blob").agg(F.any_value("text").alias("text"), F.any_value("missing").alias("missing"))
     _scan(blobs, rules).write.mode("append").parquet(ledger)
 
@@ -115,15 +108,36 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     )
     kinds = F.array(*(F.lit(r.kind) for r in rules))
     found = F.transform("hits", lambda h: F.struct(h["start"], h["end"], F.get(kinds, h["rank"]).alias("kind")))
-    hits = stored(hits.select("blob", found.alias("found")), "secret-findings")
+    return stored(hits.select("blob", found.alias("found")), "secret-findings")
+
+
+def _addressed(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """All rows of ``versions`` (text and any other columns but blob and found)
+    with ``found`` in place of text, see :func:`scan_texts`. A null text counts as
+    empty. Repeated rows stay."""
+    texts = _addressed(versions)
+    hits = scan_texts(texts.select("blob", F.coalesce("text", F.lit("")).alias("text")), ledger, rules)
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
-    return paths.join(hits, "blob", "left").withColumn("found", F.coalesce("found", none)).drop("blob")
+    rows = stored(texts.drop("text"), "secret-paths").join(hits, "blob", "left")
+    return rows.withColumn("found", F.coalesce("found", none)).drop("blob")
+
+
+def mask_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``versions`` with all secrets in text masked; null texts stay null."""
+    texts = _addressed(versions)
+    hits = scan_texts(texts.select("blob", F.coalesce("text", F.lit("")).alias("text")), ledger, rules)
+    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("found")))
+    return texts.join(hits, "blob", "left").withColumn("text", text).select(versions.columns)
 
 
 def masked(text: Column, found: Column, mask: str = "[secret]") -> Column:
     """``text`` with each found span, overlapping ones together, replaced."""
     state = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    kept = F.aggregate(
+    return F.aggregate(
         found,
         state,
         lambda a, s: F.when(s["end"] <= a["at"], a)
@@ -136,7 +150,6 @@ def masked(text: Column, found: Column, mask: str = "[secret]") -> Column:
         ),
         lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))),
     )
-    return F.when(F.size(found) > 0, kept).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ one flip in each:
   nearest code word of the next.
 - With one flip in each, the parity of every segment changes. Of two such
   segments the even one names only its own code word and the odd one all its
-  nearest, which always include it. Two segments and the parities form the key.
+  nearest, which always include it. All three and the parities form the key.
 
 Fingerprints that share a key are compared bit by bit. A key that very many
 fingerprints share is dealt out in pairs of blocks, so no task gets all of them.
@@ -83,10 +83,12 @@ def _keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for i in range(3):
         follower = near[(i + 1) % 3]
         add(i, np.where(follower < 0, -1, parts[i][:, None] << 12 | follower))
-    a, b = (np.where(odd[i][:, None] == 1, near[i], own[i]) for i in range(2))
     change = (odd[0] ^ odd[1]) << 1 | (odd[0] ^ odd[2])  # the same for two fingerprints with all parities unlike
-    both = (change[:, None, None] << 12 | a[:, :, None]) << 12 | b[:, None, :]
-    add(3, np.where((a[:, :, None] < 0) | (b[:, None, :] < 0), -1, both).reshape(len(prints), -1))
+    found = change[:, None]
+    for i in range(3):
+        names = np.where(odd[i][:, None] == 1, near[i], own[i])[:, None, :]
+        found = np.where((found[:, :, None] < 0) | (names < 0), -1, found[:, :, None] << 12 | names).reshape(len(prints), -1)
+    add(3, found)
     return np.concatenate(rows), np.concatenate(keys)
 
 
