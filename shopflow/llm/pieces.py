@@ -18,12 +18,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from shopflow.llm.common import read
 
 SPACE = "▁"  # SentencePiece's marker
-NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4  # kinds of pieces
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # kinds of pieces
 UNIGRAM, BPE = 1, 2  # kinds of models
 WORDS = f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
 BATCH = 256
@@ -70,8 +70,6 @@ def build_tokenizer(model: bytes) -> Tokenizer:
         # No piece reaches over a word's end, so words can be encoded, and
         # remembered, one by one.
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(WORDS), "isolated")
-    ends = [decoders.Strip(" ", 1, 0)] if rules.add_dummy_prefix else []
-    tokenizer.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *ends])
     return tokenizer
 
 
@@ -89,8 +87,21 @@ def encode(model: bytes, texts: list[str], check_every: int = 100) -> list[list[
     return found
 
 
+@lru_cache(maxsize=4)
+def piece_bytes(model: bytes) -> tuple[list[bytes], int]:
+    """What each piece stands for, and how many leading spaces a text is given."""
+    proto = sentencepiece_model_pb2.ModelProto()
+    proto.ParseFromString(model)
+    table = [
+        bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() for p in proto.pieces
+    ]
+    return table, int(proto.normalizer_spec.add_dummy_prefix)
+
+
 def decode(model: bytes, ids: list[list[int]]) -> list[str]:
-    return build_tokenizer(model).decode_batch(ids, skip_special_tokens=False)
+    """The texts of piece ids. Bytes that are no UTF-8 become U+FFFD."""
+    table, prefix = piece_bytes(model)
+    return [b"".join([table[i] for i in text])[prefix:].decode("utf-8", "replace") for text in ids]
 
 
 def with_pieces(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
