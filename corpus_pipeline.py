@@ -25,9 +25,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Of several rows with that id one stays. Rows without an id stay."""
     groups = simhash.near_duplicate_groups(docs)
     kept = stored(groups.where("doc_id = component_id").groupBy("doc_id").count(), "kept-documents")
-    single = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.where("doc_id IS NULL"))
+    without_id = docs.where("doc_id IS NULL")
+    single = docs.join(kept.where("count = 1"), "doc_id", "left_semi").unionByName(without_id)
+    repeated = kept.where("count > 1")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
