@@ -127,11 +127,14 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
 
 
 def mask_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``versions`` with all secrets in text masked; null texts stay null."""
+    """``versions`` with all secrets in text masked; null texts stay null. Only
+    texts that match a rule's pattern meet the findings."""
     texts = _addressed(versions)
     hits = scan_texts(texts.select("blob", F.coalesce("text", F.lit("")).alias("text")), ledger, rules)
+    suspect = F.coalesce(F.col("text").rlike("|".join(f"(?:{r.pattern})" for r in rules)), F.lit(False))
     text = F.when(F.col("found").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("found")))
-    return texts.join(hits, "blob", "left").withColumn("text", text).select(versions.columns)
+    suspects = texts.where(suspect).join(hits, "blob", "left").withColumn("text", text)
+    return suspects.select(versions.columns).unionByName(versions.where(~suspect))
 
 
 def masked(text: Column, found: Column, mask: str = "[secret]") -> Column:
