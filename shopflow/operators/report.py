@@ -78,7 +78,8 @@ def breakdown_counts(orders: DataFrame) -> DataFrame:
         "order_quantity",
         "CAST(coalesce(delivery_postcode = billing_postcode, false) AS INT) AS m",
     )
-    counted = exploded.groupBy("g.metric", "g.key", "g.num").agg(
+    # A stored text 'null' counts with the NULLs, which the report shows as 'null'.
+    counted = exploded.groupBy("g.metric", F.expr("nullif(g.key, 'null') AS key"), "g.num").agg(
         F.expr("count(1) AS orders"),
         F.expr("CAST(sum(order_quantity) AS BIGINT) AS units"),
         F.expr("CAST(sum(m) AS BIGINT) AS matches"),
@@ -163,7 +164,10 @@ def sales_report(orders: DataFrame, postcodes: DataFrame, k: int = 5) -> DataFra
 def counts_to_map(counts: DataFrame, key: str, value: str, name: str = "counts") -> DataFrame:
     """Fold a small (key, value) result into one row holding a
     map<string, bigint>: keys as text, 'null' for a NULL key, empty map for no
-    rows. Meant for aggregated results only (one row per key)."""
+    rows. Meant for aggregated results only (one row per key); a text key 'null'
+    is added to the NULL key."""
+    own = F.when(F.col(key).cast("string") != "null", F.col(key)).alias(key)
+    counts = counts.groupBy(own).agg(F.sum(value).alias(value))
     entry = F.struct(
         F.col(key).isNotNull().alias("present"),
         F.col(key).alias("sort_key"),

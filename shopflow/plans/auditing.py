@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from shopflow.operators import audits, history, keys, requests
 from shopflow.plans.reporting import merged_orders
-from shopflow.sources.files import positional_columns, read_csv, write_csv
+from shopflow.sources.files import positional_columns, read_csv, read_positional_csv, write_csv
 from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
 
@@ -32,8 +32,13 @@ def live_postcodes(feed: DataFrame) -> DataFrame:
     return keep_status(positional_columns(feed, [0, 1], FEED_POSITIONS), "status", "live")
 
 
+def live_postcodes_of_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The same from a headerless CSV export."""
+    return keep_status(read_positional_csv(spark, path, [0, 1], FEED_POSITIONS), "status", "live")
+
+
 def postcode_live_extract_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    feed = Tables(spark, folder).postcode_feed
+    feed = spark.read.parquet(Tables(spark, folder).path("postcode_feed"))  # in the file's own column order
     target = target or f"{new_run_dir(spark, 'postcode_live_extract')}/postcodes"
     write_csv(live_postcodes(feed), target)
     return read_csv(spark, target, LIVE_EXTRACT_SCHEMA)

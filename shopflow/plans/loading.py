@@ -9,12 +9,13 @@ session's shared checkpoint folder) unless the caller passes one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.history import daily_state_counts
-from shopflow.operators.intake import conform_intake
+from shopflow.operators.intake import bad_lines, classify_lines, drop_resent, good_rows, product_spellings
 from shopflow.operators.keys import assign_order_numbers
 from shopflow.operators.lifecycle import age_out_orders, open_orders
 from shopflow.operators.report import sales_report
@@ -69,8 +70,9 @@ def table_overwrite_job(spark: SparkSession, folder: str) -> DataFrame:
 def table_bootstrap_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     target = f"{new_run_dir(spark, 'table_bootstrap')}/orders"
-    days = sorted(r["batch_date"] for r in t.order_changes.select("batch_date").distinct().collect())
-    for day in days[:2]:
+    first_days = t.order_changes.select("batch_date").distinct().orderBy("batch_date").limit(2)
+    days = [r["batch_date"] for r in first_days.collect()]
+    for day in days:
         batch = t.order_changes.where(F.col("batch_date") == F.lit(day))
         loads.write_if_absent(spark, _unique_change_rows(batch), target)
     if not days:
@@ -106,10 +108,18 @@ def intake_conform_job(spark: SparkSession, folder: str, root: str | None = None
     """Good intake rows; bad lines are written with their reason to the
     quarantine folder under ``root``."""
     t = Tables(spark, folder)
-    good, bad = conform_intake(t.intake_lines, t.shop_orders)
     root = root or new_run_dir(spark, "intake_conform")
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return good
+    return _parse_intake(t.intake_lines, t.shop_orders, root)
+
+
+def _parse_intake(lines: DataFrame, orders: DataFrame, root: str) -> DataFrame:
+    """The good rows of raw lines; bad ones go to the quarantine under ``root``.
+    The lines are parsed once, and both are read from what that wrote."""
+    classified, path = classify_lines(lines, product_spellings(orders)), f"{root}/intake-{uuid.uuid4().hex[:8]}"
+    classified.write.parquet(path)
+    classified = lines.sparkSession.read.schema(classified.schema).parquet(path)
+    bad_lines(classified).write.mode("overwrite").parquet(f"{root}/intake_quarantine")
+    return drop_resent(good_rows(classified))
 
 
 def _next_id(spark: SparkSession, folder: str) -> int:
@@ -140,8 +150,8 @@ def apply_increment_job(spark: SparkSession, folder: str, as_of: dt.date | str =
     merged = loads.load_changes(spark, root, t.path("shop_orders"), t.order_changes)
     good = intake_conform_job(spark, folder, root)
     next_id = int(loads.resume_point(merged).first()["next_id"])
-    batch = load.stage_increment(loads.build_increment(good, assign_order_numbers(good, next_id), as_of))
-    return load.commit_updates(loads.increment_updates(merged, batch), load.orders.loaded_batches())
+    batch = load.stage_increment(loads.build_increment(assign_order_numbers(good, next_id), as_of))
+    return load.commit_updates(loads.increment_updates(merged, batch), load.orders.loaded_batches(), as_of)
 
 
 def daily_state_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,19 +183,19 @@ def daily_refresh(
         as_of = dt.date.fromisoformat(as_of)
     load = loads.OrdersLoad(spark, root)
     current = loads.load_changes(spark, root, stored, changes)
-    days = loads.missing_days(loads.resume_point(current), as_of)
+    # One row, needed three times: taken from the table once.
+    resume = spark.createDataFrame([loads.resume_point(current).first()], "next_date date, next_id bigint")
+    days = loads.missing_days(resume, as_of)
     stored_rows = spark.read.schema(ORDER_SCHEMA).parquet(stored) if isinstance(stored, str) else stored
-    good, bad = conform_intake(intake_lines, stored_rows)
-    bad.write.mode("overwrite").parquet(f"{root}/intake_quarantine")
+    good = _parse_intake(intake_lines, stored_rows, root)
     wanted = good.join(days, F.to_date("order_date") == F.col("load_date"), "left_semi")
     day_list = sorted(str(r["load_date"]) for r in days.collect())
     if day_list:
-        next_id = int(loads.resume_point(current).first()["next_id"])
-        numbers = assign_order_numbers(wanted, next_id)
-        batch = load.stage_increment(loads.build_increment(wanted, numbers, as_of + dt.timedelta(days=1)))
+        numbers = assign_order_numbers(wanted, int(resume.first()["next_id"]))
+        batch = load.stage_increment(loads.build_increment(numbers, as_of + dt.timedelta(days=1)))
         loaded = load.orders.loaded_batches()
         updates = loads.increment_updates(current, batch)
-        current = load.commit_updates(updates, [*loaded, *[f"intake:{d}" for d in day_list]])
+        current = load.commit_updates(updates, [*loaded, *[f"intake:{d}" for d in day_list]], as_of)
     return publish_report(spark, sales_report(current, postcodes), snapshot_path)
 
 

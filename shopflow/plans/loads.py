@@ -26,9 +26,18 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import date_lit, parse_order_id
 from shopflow.operators.lifecycle import advance_open_orders, age_out_orders, open_orders
-from shopflow.operators.upsert import drop_redelivered, latest_per_key, reject_null_keys, upsert
+from shopflow.operators.upsert import CHANGE_ORDER, drop_redelivered, latest_per_key, reject_null_keys, upsert
 from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, conform
-from shopflow.sources.store import VersionedTable, list_names, path_exists, write_clustered
+from shopflow.sources.store import (
+    COMPACT_EVERY,
+    VersionedTable,
+    list_names,
+    path_exists,
+    remove_folder,
+    write_clustered,
+)
+
+WINNER_COLUMNS = [*CHANGE_ORDER, *ORDER_COLUMNS]
 
 
 @dataclass
@@ -40,7 +49,9 @@ class OrdersLoad:
 
     @property
     def orders(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/orders", key="order_number", month_of="order_date")
+        """The orders table. Every delta keeps the change's own order columns,
+        so the newest change of an order wins whenever it is loaded."""
+        return VersionedTable(self.spark, f"{self.root}/orders", key="order_number", order=CHANGE_ORDER)
 
     @property
     def open_orders(self) -> VersionedTable:
@@ -55,18 +66,21 @@ class OrdersLoad:
         run = uuid.uuid4().hex[:12]
         return f"{self.root}/staging/run={run}", self.quarantine_path
 
-    def commit(self, table: DataFrame, batches: Iterable[str], info: dict | None = None) -> DataFrame:
-        """Write a new orders version and the open orders beside it; returns
-        the committed table read back."""
-        self.orders.write(conform(table), sorted(set(batches)), info)
-        self.write_open_orders()
-        return self.orders.read()
-
-    def commit_updates(self, updates: DataFrame, batches: Iterable[str], info: dict | None = None) -> DataFrame:
-        """Commit ``updates`` (one row per order number) as a delta, write the
-        open orders beside it, and return the table."""
-        self.orders.write_delta(conform(updates), sorted(set(batches)), info)
-        self.write_open_orders()
+    def commit_updates(self, updates: DataFrame, batches: Iterable[str], day: dt.date | str) -> DataFrame:
+        """Commit an increment (one row per order number) as a delta, write
+        the open orders beside it, and return the table.
+
+        An increment ranks among the change sets as the first row staged after
+        the end of ``day``: it wins over earlier days' changes, and that day's
+        own change set and later ones win over it."""
+        ranked = conform(updates).select(
+            date_lit(day).alias("batch_date"),
+            F.date_add(date_lit(day), 1).cast("timestamp_ntz").alias("staged_at"),
+            F.lit(-1).cast("bigint").alias("change_id"),
+            *ORDER_COLUMNS,
+        )
+        self.orders.write_delta(ranked, sorted(set(batches)))
+        self.refresh_open_orders()
         return self.orders.read()
 
     def stage_increment(self, batch: DataFrame) -> DataFrame:
@@ -77,25 +91,25 @@ class OrdersLoad:
         conform(batch).write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(ORDER_SCHEMA).parquet(path)
 
-    def write_open_orders(self) -> None:
-        """The orders with no delivery date, as a side table of the current
-        version (the NULL filter reaches the Parquet scan of the base)."""
-        current = self.orders
-        self.open_orders.write(open_orders(current.read()), current.loaded_batches())
+    def refresh_open_orders(self) -> None:
+        """Write the orders with no delivery date as a side table, unless it
+        already belongs to the current version: a load that stopped before this
+        step is caught up by the next run."""
+        current, side = self.orders.latest_commit(), self.open_orders.latest_commit()
+        if side is None or side.get("orders_version") != current["version"]:
+            rows = open_orders(self.orders.read())
+            self.open_orders.write(rows, current["batches"], {"orders_version": current["version"]})
 
 
 def bootstrap_table(target: VersionedTable, first: DataFrame | str, batches: Iterable[str] = ()) -> bool:
-    """Create ``target`` from ``first`` only when it does not exist yet.
-    Returns whether it wrote; a later call in this mode changes nothing.
-
-    ``first`` may be the path of an existing orders dataset, which then
-    becomes the base without being copied."""
+    """Create ``target`` from ``first``, a table or its path, only when it does
+    not exist yet. Returns whether it wrote; a later call changes nothing. The
+    rows are copied, so the table does not depend on where they came from."""
     if target.exists():
         return False
     if isinstance(first, str):
-        target.adopt(first, ORDER_SCHEMA, list(batches))
-    else:
-        target.write(conform(first), list(batches))
+        first = target.spark.read.schema(ORDER_SCHEMA).parquet(first)
+    target.write(conform(first), list(batches))
     return True
 
 
@@ -144,7 +158,17 @@ def staged_batch_dates(spark: SparkSession, staging_path: str) -> list[str]:
     return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
 
-LOAD_COMPACT_EVERY = 8
+def _stage_pending(load: OrdersLoad, changes: DataFrame) -> tuple[str, list[str]]:
+    """Stage the change sets the table does not record yet; returns the folder
+    and its batch days. A run's work follows what is new, not the history."""
+    loaded = [date_lit(b) for b in load.orders.loaded_batches() if b[:1].isdigit()]
+    staging, quarantine = load.new_stage()
+    stage_changes(changes.where(~F.col("batch_date").isin(loaded)) if loaded else changes, staging, quarantine)
+    return staging, staged_batch_dates(load.spark, staging)
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, columns=WINNER_COLUMNS)
 
 
 def load_changes(
@@ -152,45 +176,32 @@ def load_changes(
     root: str,
     stored: DataFrame | str | None,
     changes: DataFrame,
-    compact_every: int = LOAD_COMPACT_EVERY,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Apply every change set not yet loaded to the orders table under
     ``root``, and return the table.
 
-    When the table does not exist yet it is created from ``stored`` (a path
-    is adopted without copying) or, on a cold start without one, from the
-    first change set. The pending change sets are merged in one plan - the
-    winner of a key over many batches is the winner of its newest batch - and
-    committed as one delta of winning rows, so a day's load writes the size
-    of its changes, not of the table; every ``compact_every`` loads the
-    deltas are folded into a new base. The open orders are written beside
-    the table for the next day's run.
+    When the table does not exist yet it is created from ``stored`` (a table or
+    its path) or, on a cold start without one, from the first change set. Only
+    pending change sets are staged. They are merged in one plan - the winner of a
+    key over many batches is the winner of its newest batch - and committed as one
+    delta of winning rows, so a day's load writes the size of its changes, not of
+    the table. The open orders are written beside the table for the next day's
+    run, also after an earlier run stopped before that. The staging folder is
+    deleted at the end.
     """
     load = OrdersLoad(spark, root)
-    staging, quarantine = load.new_stage()
-    stage_changes(changes, staging, quarantine)
+    staging, pending = _stage_pending(load, changes)
     staged = read_staged(spark, staging)
-    all_batches = staged_batch_dates(spark, staging)
+    if not load.orders.exists():
+        bootstrap_table(load.orders, stored if stored is not None else spark.createDataFrame([], ORDER_SCHEMA))
     table = load.orders
-    if not table.exists():
-        if stored is not None:
-            bootstrap_table(table, stored)
-        elif all_batches:
-            first_batch = all_batches[0]
-            first = latest_per_key(staged.where(F.col("batch_date") == date_lit(first_batch)))
-            bootstrap_table(table, first, [first_batch])
-        else:
-            bootstrap_table(table, spark.createDataFrame([], ORDER_SCHEMA))
-    loaded = set(table.loaded_batches())
-    pending = [b for b in all_batches if b not in loaded]
     if pending:
-        batch_rows = staged.where(F.col("batch_date").isin([date_lit(b) for b in pending]))
-        table.write_delta(conform(latest_per_key(batch_rows)), sorted(loaded | set(pending)))
+        table.write_delta(_winners(staged), sorted({*table.loaded_batches(), *pending}))
         if table.delta_count() >= compact_every:
             table.compact()
-        load.write_open_orders()
-    elif not load.open_orders.exists():
-        load.write_open_orders()
+    load.refresh_open_orders()
+    remove_folder(spark, staging)
     return table.read()
 
 
@@ -208,9 +219,6 @@ def upsert_one_batch(
     return load.orders.read()
 
 
-COMPACT_EVERY = 128
-
-
 def replay_batches(
     spark: SparkSession,
     root: str,
@@ -220,62 +228,34 @@ def replay_batches(
     interrupt_next_write: bool = False,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Load the change sets one batch day at a time, in batch order,
-    committing a new table version after each and recording each loaded day
-    in that commit.
-
-    Each day commits only its winning rows as a delta (merge on read), so a
-    day costs a write the size of its change set, not of the table; every
-    ``compact_every`` days, and at the end, the deltas are folded into a new
-    base. Days already recorded are skipped, so a rerun after a stop resumes
-    at the first day not recorded. ``max_batches`` stops after that many days
-    in this run; with ``interrupt_next_write`` the next day's data files are
-    written but never committed, as a crash during the write would leave
-    them.
+    """Load the change sets one batch day at a time, in batch order: each day's
+    winning rows are computed, written and committed, and the day recorded in that
+    commit, before the next day is touched.
+
+    Days already recorded are skipped, so a rerun after a stop resumes at the
+    first day not recorded, and :func:`load_changes` can go on from there too.
+    ``max_batches`` stops after that many days in this run; with
+    ``interrupt_next_write`` the next day's data files are written but never
+    committed, as a crash during the write would leave them.
     """
     load = OrdersLoad(spark, root)
-    staging, quarantine = load.new_stage()
-    stage_changes(changes, staging, quarantine)
-    # Days are committed in batch order, so the batch day orders the deltas.
-    table = VersionedTable(spark, f"{root}/orders", key="order_number", order=("batch_date",), month_of="order_date")
+    table = load.orders
     bootstrap_table(table, stored)
-    done = set(table.loaded_batches())
-    todo = [b for b in staged_batch_dates(spark, staging) if b not in done]
-    if not todo:
-        table.compact(into_base=True)
-        return table.read()
-    # The winners of every pending day, in one job, one folder per day.
-    pending = read_staged(spark, staging).where(F.col("batch_date").isin([date_lit(b) for b in todo]))
-    per_day = f"{root}/orders/data/days-{uuid.uuid4().hex[:8]}"
-    winners = latest_per_key_per_batch(pending)
-    write_clustered(winners, per_day, "batch_date", ["order_number"])
-    day_schema = winners.schema
+    staging, todo = _stage_pending(load, changes)
+    staged = read_staged(spark, staging)
     for i, batch_day in enumerate(todo):
+        winners = _winners(staged.where(F.col("batch_date") == date_lit(batch_day)))
         if max_batches is not None and i >= max_batches:
             if interrupt_next_write:
-                # A crash while folding the next day in: data files written,
-                # commit never made. Readers keep seeing the last commit.
-                table.read().write.parquet(f"{root}/orders/data/uncommitted-{uuid.uuid4().hex[:8]}")
-            return table.read()
-        done.add(batch_day)
-        table.commit_delta(f"{per_day}/batch_date={batch_day}", sorted(done), schema=day_schema, base_path=per_day)
+                winners.write.parquet(f"{root}/orders/data/uncommitted-{uuid.uuid4().hex[:8]}")
+            break
+        table.write_delta(winners, [*table.loaded_batches(), batch_day])
         if table.delta_count() >= compact_every:
-            table.compact(into_base=True)
-    table.compact(into_base=True)
+            table.compact()
+    remove_folder(spark, staging)
     return table.read()
 
 
-def latest_per_key_per_batch(staged: DataFrame) -> DataFrame:
-    """The winning row of every (batch day, order number), by
-    (staged_at, change_id), with the 11 order columns and the batch day."""
-    return latest_per_key(
-        staged.withColumn("_k", F.struct("batch_date", "order_number")),
-        key="_k",
-        order=("staged_at", "change_id"),
-        columns=["batch_date", *ORDER_COLUMNS],
-    )
-
-
 def resume_point(orders: DataFrame | None) -> DataFrame:
     """next_date (day after the newest order day) and next_id (greatest numeric
     order number plus one); 2022-01-01 and 1 on a cold start."""
@@ -302,16 +282,10 @@ def missing_days(resume: DataFrame, as_of: dt.date | str) -> DataFrame:
     return resume.select(F.explode(days).alias("load_date"))
 
 
-def build_increment(
-    conformed_intake: DataFrame,
-    numbers: DataFrame,
-    as_of: dt.date | str,
-    outcome: str = "Delivered",
-) -> DataFrame:
-    """The new-orders batch: intake rows with their assigned order numbers and
-    their aged-out statuses and milestones, as orders rows."""
-    keyed = conformed_intake.join(numbers.select("line_id", "order_number"), "line_id")
-    staged = keyed.withColumn("delivery_status", F.lit(None).cast("string"))
+def build_increment(numbered: DataFrame, as_of: dt.date | str, outcome: str = "Delivered") -> DataFrame:
+    """The new-orders batch: conformed intake rows with their order numbers,
+    given aged-out statuses and milestones, as orders rows."""
+    staged = numbered.withColumn("delivery_status", F.lit(None).cast("string"))
     return conform(age_out_orders(staged, as_of, outcome))
 
 

@@ -83,11 +83,14 @@ class _FS:
         return bool(self.fs.rename(self._Path(src), self._Path(dst)))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _FS(spark, path).exists(path)
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling run has made."""
+    fs = _FS(spark, path)
+    fs.fs.delete(fs.path(path), True)
 
 
-_MONTH = "_month"
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _FS(spark, path).exists(path)
 
 
 def write_clustered(
@@ -118,6 +121,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(path) and bool(fs.fs.getFileStatus(fs.path(path)).isFile())
 
 
+# Deltas of a table that are merged into one once there are so many. The same
+# rule holds for loads, replays and streams; it changes what a read opens, never
+# what it returns.
+COMPACT_EVERY = 16
+
+
 class VersionedTable:
     """A Parquet table kept as committed versions under one root folder.
 
@@ -141,7 +150,6 @@ class VersionedTable:
         partition_by: list[str] | None = None,
         key: str | None = None,
         order: tuple[str, ...] = ("_seq",),
-        month_of: str | None = None,
         pick: str = "max",
     ):
         self.spark = spark
@@ -149,9 +157,6 @@ class VersionedTable:
         self.partition_by = partition_by or []
         self.key = key
         self.order = tuple(order)
-        # With a timestamp column named here, bases are stored one folder per
-        # calendar month of it, and compaction rewrites only touched months.
-        self.month_of = month_of
         # Whether the greatest (default) or the least order tuple wins a key.
         self.pick = pick
         self._fs = _FS(spark, self.root)
@@ -207,58 +212,24 @@ class VersionedTable:
         deltas = commit.get("deltas", [])
         if not deltas:
             return base
-        winners = self._resolve(self._delta_rows(deltas, cols), cols)
+        winners = self._resolve(self._delta_rows(deltas), cols)
         kept = base.join(winners.select(self.key), self.key, "left_anti")
         return kept.unionByName(winners.select(*cols))
 
     def _read_base(self, commit: dict) -> DataFrame:
-        cols = commit["columns"]
-        if "parts" not in commit:
-            return self._read_path(commit["path"], commit.get("schema")).select(*cols)
-        paths = sorted(commit["parts"].values())
-        schema = T.StructType.fromJson(json.loads(commit["schema"]))
-        if not paths:
-            return self.spark.createDataFrame([], schema).select(*cols)
-        return self._read_path(paths, commit["schema"]).select(*cols)
-
-    def _month(self) -> Column:
-        ts = F.col(self.month_of)
-        return F.coalesce(F.format_string("%04d-%02d", F.year(ts), F.month(ts)), F.lit("none"))
-
-    def _write_months(self, df: DataFrame, path: str) -> dict[str, str]:
-        """Write ``df`` one folder per month; returns {month: folder}."""
-        write_clustered(df.withColumn(_MONTH, self._month()), path, _MONTH, [self.key] if self.key else [])
-        prefix = f"{_MONTH}="
-        return {n[len(prefix):]: f"{path}/{n}" for n in self._fs.list_names(path) if n.startswith(prefix)}
-
-    def _read_path(self, path: str | list[str], schema_json: str | None) -> DataFrame:
+        return self._read_path(commit["path"], commit.get("schema")).select(*commit["columns"])
+
+    def _read_path(self, path: str, schema_json: str | None) -> DataFrame:
         """Read with the schema recorded at commit time, skipping inference."""
         reader = self.spark.read
         if schema_json:
             reader = reader.schema(T.StructType.fromJson(json.loads(schema_json)))
-        paths = path if isinstance(path, list) else [path]
-        return reader.parquet(*paths)
-
-    def _delta_rows(self, deltas: list[dict], cols: list[str]) -> DataFrame:
-        """All delta rows, read as one relation per dataset they come from
-        (usually one, so one file listing). Deltas that are partition folders
-        of one dataset keep their partition column through its base path."""
-        groups: dict[str | None, list[dict]] = {}
-        for d in deltas:
-            groups.setdefault(d.get("base_path"), []).append(d)
-        parts = []
-        for base_path, group in groups.items():
-            reader = self.spark.read
-            schema_json = group[-1].get("schema")
-            if schema_json:
-                reader = reader.schema(T.StructType.fromJson(json.loads(schema_json)))
-            if base_path is not None:
-                reader = reader.option("basePath", base_path)
-            parts.append(reader.parquet(*[d["path"] for d in group]))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return reader.parquet(path)
+
+    def _delta_rows(self, deltas: list[dict]) -> DataFrame:
+        """All delta rows, read as one relation."""
+        reader = self.spark.read.schema(T.StructType.fromJson(json.loads(deltas[-1]["schema"])))
+        return reader.parquet(*[d["path"] for d in deltas])
 
     def _resolve(self, rows: DataFrame, cols: list[str]) -> DataFrame:
         """One row per key: the one with the greatest order tuple (a map-side
@@ -275,24 +246,20 @@ class VersionedTable:
         deltas = (commit or {}).get("deltas", [])
         if not deltas:
             return None
-        return self._resolve(self._delta_rows(deltas, commit["columns"]), commit["columns"])
+        return self._resolve(self._delta_rows(deltas), commit["columns"])
 
     def write(self, df: DataFrame, batches: list[str] | None = None, info: dict | None = None) -> str:
         """Write ``df`` as the next version (a new base, no deltas) and commit
         it. ``batches`` is the complete list of batches it contains."""
         version = self._next_version()
         data_path = self._data_path(version)
-        layout: dict = {"path": data_path}
-        if self.month_of:
-            layout = {"path": None, "parts": self._write_months(df, data_path)}
-        else:
-            writer = df.write.mode("errorifexists")
-            if self.partition_by:
-                writer = writer.partitionBy(*self.partition_by)
-            writer.parquet(data_path)
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(data_path)
         self._commit(version, {
             "version": version,
-            **layout,
+            "path": data_path,
             "columns": df.columns,
             "schema": df.schema.json(),
             "batches": sorted(batches or []),
@@ -300,14 +267,6 @@ class VersionedTable:
         })
         return data_path
 
-    def adopt(self, path: str, schema: T.StructType, batches: list[str] | None = None) -> None:
-        """Commit an existing dataset at ``path`` as the base, without copying it."""
-        version = self._next_version()
-        self._commit(version, {
-            "version": version, "path": path, "columns": schema.fieldNames(),
-            "schema": schema.json(), "batches": sorted(batches or []),
-        })
-
     def write_delta(
         self,
         updates: DataFrame,
@@ -319,87 +278,37 @@ class VersionedTable:
         path = self._data_path(self._next_version())
         if self.order == ("_seq",):
             updates = updates.withColumn("_seq", F.lit(self._next_version()).cast("bigint"))
-        updates.write.mode("errorifexists").parquet(path)
-        self.commit_delta(path, batches, info, schema=updates.schema)
-
-    def commit_delta(
-        self,
-        path: str,
-        batches: list[str] | None = None,
-        info: dict | None = None,
-        schema: T.StructType | None = None,
-        base_path: str | None = None,
-    ) -> None:
-        """Commit already written rows at ``path`` (one row per key) as a new
-        delta on top of the current version."""
         if self.key is None:
             raise ValueError("a table with deltas needs a key")
         commit = self.latest_commit()
         if commit is None:
             raise FileNotFoundError(f"table {self.root} has no base version")
+        updates.write.mode("errorifexists").parquet(path)
         version = self._next_version()
         self._commit(version, {
             **{k: v for k, v in commit.items() if k not in ("version", "batches", "deltas")},
             "version": version,
             "deltas": [
                 *commit.get("deltas", []),
-                {"path": path, "version": version, "schema": schema.json() if schema else None, "base_path": base_path},
+                {"path": path, "version": version, "schema": updates.schema.json()},
             ],
             "batches": sorted(batches if batches is not None else commit.get("batches", [])),
             **(info or {}),
         })
 
-    def _compact_months(self, commit: dict, info: dict | None) -> None:
-        """Rewrite only the months the deltas touch: the months of the new
-        rows and the months where the replaced keys' old rows live (found by
-        a semi join on the key column alone). Other month folders carry over
-        to the new version unchanged."""
-        cols = commit["columns"]
-        winners = self._resolve(self._delta_rows(commit["deltas"], cols), cols).select(*cols)
-        keys = winners.select(self.key)
-        base = self._read_base(commit)
-        touched = (
-            winners.select(self._month().alias(_MONTH))
-            .union(base.join(keys, self.key, "left_semi").select(self._month().alias(_MONTH)))
-            .distinct()
-        )
-        # One row per calendar month: a bounded list on the driver.
-        months = sorted(r[_MONTH] for r in touched.collect())
-        old_parts = [commit["parts"][m] for m in months if m in commit["parts"]]
-        if old_parts:
-            old_rows = self._read_path(old_parts, commit["schema"]).select(*cols)
-            rows = old_rows.join(keys, self.key, "left_anti").unionByName(winners)
-        else:
-            rows = winners
-        version = self._next_version()
-        written = self._write_months(rows, self._data_path(version))
-        parts = {m: p for m, p in commit["parts"].items() if m not in months}
-        parts.update(written)
-        self._commit(version, {
-            **{k: v for k, v in commit.items() if k not in ("version", "deltas", "parts", "path")},
-            "version": version,
-            "path": None,
-            "parts": parts,
-            **(info or {}),
-        })
-
     def delta_count(self) -> int:
         commit = self.latest_commit()
         return len((commit or {}).get("deltas", []))
 
-    def compact(self, info: dict | None = None, into_base: bool | None = None) -> None:
-        """Fold the deltas away: into a new base (the default when deltas are
-        ordered by commit sequence, or when ``into_base``), else into a
-        single delta over the same base, keeping the order columns."""
+    def compact(self, info: dict | None = None) -> None:
+        """Fold the deltas away: into a new base when they are ordered by
+        commit sequence, else into a single delta over the same base, which
+        keeps the order columns for deltas still to come."""
         commit = self.latest_commit()
         if commit is None or not commit.get("deltas"):
             return
-        batches = commit.get("batches", [])
-        if into_base or (into_base is None and self.order == ("_seq",)):
-            if self.month_of and "parts" in commit:
-                self._compact_months(commit, info)
-            else:
-                self.write(self.read(), batches, info)
+        if self.order == ("_seq",):
+            self.write(self.read(), commit.get("batches", []), info)
             return
         merged = self.read_deltas()
         version = self._next_version()

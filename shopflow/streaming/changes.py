@@ -19,7 +19,7 @@ from shopflow.operators.report import sales_report
 from shopflow.operators.upsert import CHANGE_ORDER, latest_per_key, reject_null_keys
 from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, conform
 from shopflow.sources.files import read_snapshot, write_snapshot
-from shopflow.sources.store import VersionedTable, new_run_dir
+from shopflow.sources.store import COMPACT_EVERY, VersionedTable, new_run_dir
 from shopflow.sources.tables import Tables
 from shopflow.streaming.common import batch_done, file_stream, run_until_caught_up
 
@@ -27,15 +27,12 @@ WINNER_COLUMNS = [*CHANGE_ORDER, *ORDER_COLUMNS]
 FIRST_SEEN_COLUMNS = ["order_number", "batch_date", "staged_at", "change_id", "order_date"]
 
 
-STREAM_COMPACT_EVERY = 16
-
-
 class ChangeStreamState:
     """Folders of one change stream: the orders table, the quarantine and the
     stream checkpoint.
 
     The orders table is a merge-on-read table over the stored orders: the
-    stored dataset is its base (not copied when given as a path) and every
+    stored dataset is copied as its base and every
     micro-batch commits only its winning change rows as a delta. Deltas keep
     their change ordering columns, and readers resolve each key to the delta
     row with the greatest (batch_date, staged_at, change_id), so the order in
@@ -54,9 +51,8 @@ class ChangeStreamState:
         if self.orders.exists():
             return
         if isinstance(stored, str):
-            self.orders.adopt(stored, ORDER_SCHEMA)
-        else:
-            self.orders.write(conform(stored))
+            stored = self.spark.read.schema(ORDER_SCHEMA).parquet(stored)
+        self.orders.write(conform(stored))
 
 
 def batch_winners(batch: DataFrame) -> DataFrame:
@@ -72,7 +68,7 @@ def upsert_stream(
     root: str,
     max_files_per_trigger: int | None = None,
     on_batch=None,
-    compact_every: int = STREAM_COMPACT_EVERY,
+    compact_every: int = COMPACT_EVERY,
 ) -> ChangeStreamState:
     """Consume the change files under ``changes_path`` and keep the orders
     table under ``root`` current. ``on_batch(state, orders)`` runs after each
@@ -83,6 +79,9 @@ def upsert_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_done(state.orders, batch_id):
+            # Committed before a stop; what follows a commit may be missing.
+            if on_batch is not None:
+                on_batch(state, state.orders.read())
             return
         valid, rejected = reject_null_keys(batch)
         rejected.write.mode("overwrite").parquet(f"{state.quarantine}/batch={batch_id}")
@@ -147,7 +146,7 @@ def new_orders_stream(
             F.min(F.struct("batch_date", "staged_at", "change_id", "order_date")).alias("f")
         ).select("order_number", "f.*")
         first_seen.write_delta(first, info={"stream_batch": batch_id})
-        if first_seen.delta_count() >= STREAM_COMPACT_EVERY:
+        if first_seen.delta_count() >= COMPACT_EVERY:
             first_seen.compact(info={"stream_batch": batch_id})
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/checkpoint")

@@ -22,7 +22,7 @@ from shopflow.operators.intake import (
     product_spellings,
 )
 from shopflow.schema import INTAKE_LINE_SCHEMA
-from shopflow.sources.store import VersionedTable, new_run_dir
+from shopflow.sources.store import COMPACT_EVERY, VersionedTable, new_run_dir
 from shopflow.sources.tables import Tables
 from shopflow.streaming.common import batch_done, file_stream, run_until_caught_up
 
@@ -36,7 +36,7 @@ def intake_stream(
     orders: DataFrame,
     root: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int = 16,
+    compact_every: int = COMPACT_EVERY,
 ) -> VersionedTable:
     """Consume the intake line files under ``lines_path``; bad lines go to a
     quarantine folder per micro-batch, and each micro-batch commits its good

@@ -6,11 +6,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_multiset, data_dir
+from shopflow.operators.report import counts_to_map, sales_report
 from shopflow.operators.upsert import latest_per_key, merge_changes, upsert
-from shopflow.plans import loading, loads
+from shopflow.plans import auditing, loading, loads
 from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from shopflow.sources.store import VersionedTable, new_run_dir
 from shopflow.sources.tables import Tables
@@ -100,7 +102,8 @@ def test_interrupted_replay_resumes_to_the_same_table(spark):
     for k in (0, 1):
         root = new_run_dir(spark, "test_resume")
         partial = loads.replay_batches(spark, root, stored, changes, max_batches=k, interrupt_next_write=True)
-        assert partial.count() >= 0
+        first_days = changes.where(F.col("batch_date") < F.lit(dt.date(2026, 10, 1 + k)))
+        assert as_multiset(partial.collect()) == as_multiset(merge_changes(stored, first_days).collect())
         done = loads.replay_batches(spark, root, stored, changes)
         assert as_multiset(done.collect()) == want
         table = VersionedTable(spark, f"{root}/orders", key="order_number")
@@ -159,22 +162,66 @@ def test_increment_laws(spark):
     assert all(r["order_number"] in intake_keys for r in still_open)
 
 
-def test_month_compaction_rewrites_only_touched_months(spark):
-    root = new_run_dir(spark, "test_months")
-    table = VersionedTable(spark, root, key="order_number", month_of="order_date")
-    rows = [
-        order("00000001", 1, day=TS(2026, 7, 5, 10)),
-        order("00000002", 2, day=TS(2026, 8, 5, 10)),
-        order("00000003", 3, day=TS(2026, 9, 5, 10)),
-    ]
-    table.write(spark.createDataFrame(rows, ORDER_SCHEMA))
-    before = dict(table.latest_commit()["parts"])
-    # Order 2 is corrected into September; July is not touched.
-    moved = spark.createDataFrame([order("00000002", 20, day=TS(2026, 9, 6, 10))], ORDER_SCHEMA)
-    table.write_delta(moved)
-    table.compact()
-    after = table.latest_commit()["parts"]
-    assert after["2026-07"] == before["2026-07"]
-    assert after["2026-09"] != before["2026-09"] and "2026-08" not in after
-    got = {(r["order_number"], r["order_quantity"]) for r in table.read().collect()}
-    assert got == {("00000001", 1), ("00000002", 20), ("00000003", 3)}
+def test_late_change_set_never_wins_over_a_newer_row(spark):
+    stored, changes = stored_frame(spark), changes_frame(spark)
+    want = as_multiset(merge_changes(stored, changes).collect())
+    early, late = (changes.where(f"batch_date {op} DATE'2026-10-02'") for op in ("<", ">="))
+    for compact_every in (1, 100):
+        root = new_run_dir(spark, "test_late")
+        loads.load_changes(spark, root, stored, late, compact_every)
+        assert as_multiset(loads.load_changes(spark, root, stored, early, compact_every).collect()) == want
+    # A daily load goes on where a replay stopped.
+    root = new_run_dir(spark, "test_late")
+    loads.replay_batches(spark, root, stored, changes, max_batches=1)
+    assert as_multiset(loads.load_changes(spark, root, stored, changes).collect()) == want
+
+
+def test_only_pending_change_sets_are_staged(spark):
+    root, changes = new_run_dir(spark, "test_pending"), changes_frame(spark)
+    load = loads.OrdersLoad(spark, root)
+    loads.load_changes(spark, root, stored_frame(spark), changes.where("batch_date < DATE'2026-10-02'"))
+    assert loads._stage_pending(load, changes)[1] == ["2026-10-02"]
+    loads.load_changes(spark, root, None, changes)
+    assert loads._stage_pending(load, changes)[1] == []
+
+
+def test_open_orders_catch_up_after_a_stop(spark, monkeypatch):
+    root, changes = new_run_dir(spark, "test_stop"), changes_frame(spark)
+    loads.load_changes(spark, root, stored_frame(spark), changes.where("batch_date < DATE'2026-10-02'"))
+
+    def stop(self):
+        raise RuntimeError("stopped between the table and its side table")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads.OrdersLoad, "refresh_open_orders", stop)
+        with pytest.raises(RuntimeError):
+            loads.load_changes(spark, root, None, changes)
+    table = loads.load_changes(spark, root, None, changes)
+    want = as_multiset(table.where("delivery_date IS NULL").collect())
+    assert as_multiset(loading.open_orders_table(spark, root).collect()) == want
+
+
+def test_loaded_table_does_not_depend_on_its_input(spark):
+    root = new_run_dir(spark, "test_own")
+    stored_frame(spark).write.parquet(f"{root}/input")
+    want = as_multiset(loads.load_changes(spark, root, f"{root}/input", changes_frame(spark)).collect())
+    stored_frame(spark).limit(1).write.mode("overwrite").parquet(f"{root}/input")
+    assert as_multiset(loads.load_changes(spark, root, None, changes_frame(spark)).collect()) == want
+
+
+def test_live_postcodes_go_by_position(spark):
+    root = new_run_dir(spark, "test_positions")
+    rows = [("QK1 1AA", "live", "small"), ("QK1 1AB", "terminated", "small"), ("qk1 ", "live", None)]
+    spark.createDataFrame(rows, "code string, state string, kind string").write.parquet(f"{root}/postcode_feed.parquet")
+    found = auditing.postcode_live_extract_job(spark, root).collect()
+    assert sorted(r["postcode"] for r in found) == ["QK1 1AA", "qk1 "]
+    spark.createDataFrame(rows, "a string, b string, c string").write.option("ignoreTrailingWhiteSpace", False).csv(f"{root}/feed")
+    assert as_multiset(auditing.live_postcodes_of_csv(spark, f"{root}/feed").collect()) == as_multiset(found)
+
+
+def test_report_adds_the_text_null_to_missing_values(spark):
+    orders = stored_frame(spark).withColumn("delivery_status", F.when(F.col("order_number") > "00000002", F.lit("null")))
+    report = sales_report(orders, spark.createDataFrame([], "id long, postcode string")).first()
+    assert report["delivery_status"] == {"null": 4}
+    counts = spark.createDataFrame([("null", 2), (None, 3), ("a", 1)], "k string, n long")
+    assert counts_to_map(counts, "k", "n").first()["counts"] == {"null": 5, "a": 1}
