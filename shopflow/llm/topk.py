@@ -22,8 +22,16 @@ from shopflow.llm.linking import whole_groups
 STEP = 64  # rows read from each list at a time
 
 
+def exact_type(vectors: np.ndarray) -> type:
+    """The fastest number type that holds all inner products of integer vectors
+    exactly."""
+    largest = vectors.shape[1] * float(np.abs(vectors.astype(float)).max()) ** 2
+    return np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64
+
+
 class SortedLists:
-    """Integer vectors with one sorted list of rows for each dimension."""
+    """Integer vectors, in an exact number type, with one sorted list of rows
+    for each dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")  # row order is id order, for ties
@@ -36,7 +44,7 @@ class SortedLists:
         products, ties to the smaller id."""
         n, dimensions = len(self.ids), np.flatnonzero(query)
         seen = np.zeros(n, bool)
-        best, scores = np.empty(0, np.int64), np.empty(0, np.int64)
+        best, scores = np.empty(0, np.int64), np.empty(0, query.dtype)
         falls = query[dimensions] > 0
         for at in range(0, n, STEP):
             places = np.arange(at, min(at + STEP, n))[:, None]
@@ -47,12 +55,15 @@ class SortedLists:
             seen |= met
             new = new[self.ids[new] != own_id]
             best, scores = np.append(best, new), np.append(scores, self.vectors[new] @ query)
+            if len(scores) > k:
+                likely = scores >= np.partition(scores, -k)[-k]
+                best, scores = best[likely], scores[likely]
             top = np.lexsort((best, -scores))[:k]
             best, scores = best[top], scores[top]
             bound = (self.values[places[-1], dimensions] * query[dimensions]).sum()
             if len(best) == k and bound < scores[-1] or seen.all():
                 break
-        return self.ids[best], scores
+        return self.ids[best], scores.astype(np.int64)
 
 
 def top_products(
@@ -72,6 +83,7 @@ def top_products(
                 ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
                 if asks.all() or not asks.any():
                     continue
+                vectors = vectors.astype(exact_type(vectors))
                 lists = SortedLists(ids[~asks], vectors[~asks])
                 found = [lists.search(vector, own, k) for own, vector in zip(ids[asks], vectors[asks], strict=True)]
                 yield pd.DataFrame(
