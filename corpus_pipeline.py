@@ -23,11 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id.
     Of several rows with that id one stays. Rows without an id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    kept = stored(groups.where("doc_id = component_id").groupBy("doc_id").count(), "kept-documents")
-    without_id = docs.where("doc_id IS NULL")
-    single = docs.join(kept.where("count = 1"), "doc_id", "left_semi").unionByName(without_id)
-    repeated = kept.where("count > 1")
+    groups = simhash.near_duplicate_groups(docs).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id").agg(F.max(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("n"))
+    # Few documents go, so their ids are the smaller side to join the texts with.
+    others = stored(ids.where("NOT stays OR n > 1"), "dropped-documents")
+    single = docs.join(others, "doc_id", "left_anti")
+    repeated = others.where("stays")
     if repeated.isEmpty():
         return single
     return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))

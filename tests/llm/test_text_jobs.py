@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopflow.llm import embeddings, golay, licenses, mixing, pieces, pii, quality, secret_scan, simhash, topk, toxicity
 from shopflow.llm.components import connected_components
 from shopflow.sources.store import new_run_dir
@@ -97,6 +98,15 @@ def test_document_groups_of_odd_rows(spark, odd_docs):
     assert simhash.near_duplicate_groups(odd_docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    copy, other = "one two three four five", "six seven eight nine ten"
+    rows = [(1, copy), (2, copy), (3, other), (3, other), (4, other), (None, copy), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(kept.collect(), key=str) == sorted([(1, copy), (3, other), (5, None), (None, copy)], key=str)
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
 def test_vector_groups_equal_brute_force(spark):
     pick = np.random.default_rng(3)
     x = pick.normal(size=(300, 16))
