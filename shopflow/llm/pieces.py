@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ SPACE = "▁"  # SentencePiece's marker
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # kinds of pieces
 UNIGRAM, BPE = 1, 2  # kinds of models
 WORDS = f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
-BATCH = 256
+BATCH_CHARS = 1 << 19  # encoded at once, or one longer text
 
 
 def _merges(scores: dict[str, float], ids: dict[str, int]) -> list[tuple[str, str]]:
@@ -114,13 +115,14 @@ def with_pieces(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         for batch in batches:
-            pieces, same = [], []
-            for at in range(0, len(batch), BATCH):
-                texts = batch.iloc[at : at + BATCH].fillna("").tolist()
+            batch = batch.fillna("")
+            for _, part in batch.groupby(batch.str.len().cumsum() // BATCH_CHARS):
+                texts = part.tolist()
                 ids = encode(model, texts)
-                pieces += ids
-                same += [a == b for a, b in zip(texts, decode(model, ids), strict=True)]
-            yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "round_trip": pd.Series(same, dtype=bool)})
+                same = [a == b for a, b in zip(texts, decode(model, ids), strict=True)]
+                # Arrays take a ninth of the memory of lists of numbers.
+                pieces = pd.Series([np.array(i, np.int32) for i in ids], dtype=object)
+                yield pd.DataFrame({"pieces": pieces, "round_trip": same})
 
     udf = F.pandas_udf(run, "pieces array<int>, round_trip boolean")
     return docs.withColumn("_p", udf("text")).select(*[c for c in docs.columns if c != "text"], "_p.pieces", "_p.round_trip")
