@@ -50,6 +50,23 @@ def distinct_order_numbers(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def postcode_live_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Postcodes that are live in one gazetteer export and terminated in the
+    other. Within an export a postcode with any live row is live. One shuffle: both
+    exports are grouped together, by the postcode without case and spacing."""
+    rows = earlier.select("postcode", "status", F.lit(False).alias("later")).unionByName(
+        later.select("postcode", "status", F.lit(True).alias("later"))
+    )
+    # 'live' sorts before 'terminated', so the least status of an export is its own.
+    status = lambda when: F.min(F.when(when, F.col("status")))
+    return (
+        rows.where(F.col("status").isin("live", "terminated"))
+        .groupBy(postcode_key("postcode").alias("postcode_key"))
+        .agg(status(~F.col("later")).alias("status_before"), status(F.col("later")).alias("status_after"))
+        .where("status_before <> status_after")
+    )
+
+
 def change_feed_audit(changes: DataFrame) -> DataFrame:
     """Per change set: rows, redelivered copies, keyless staged rows, distinct
     keys, keys staged more than once, and the staging time span."""

@@ -48,6 +48,11 @@ def postcode_feed_status_audit_job(spark: SparkSession, folder: str) -> DataFram
     return audits.feed_status_audit(Tables(spark, folder).postcode_feed)
 
 
+def postcode_live_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return audits.postcode_live_changes(t.postcode_feed, t.postcode_feed_next)
+
+
 def postcode_text_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
     return audits.postcode_text_conflicts(Tables(spark, folder).postcode_ids)
 
@@ -170,6 +175,16 @@ FROM postcode_ids d LEFT JOIN g ON g.k = {_KEY.format(col='d.postcode')}
 WHERE NOT coalesce(g.has_live, false)
 """
 
+POSTCODES_CHANGED_BETWEEN_EXPORTS_SQL = f"""
+WITH a AS (SELECT {_KEY.format(col='postcode')} AS k, bool_or(status = 'live') AS live
+           FROM postcode_feed WHERE status IN ('live', 'terminated') GROUP BY k),
+b AS (SELECT {_KEY.format(col='postcode')} AS k, bool_or(status = 'live') AS live
+      FROM postcode_feed_next WHERE status IN ('live', 'terminated') GROUP BY k)
+SELECT a.k AS postcode_key, if(a.live, 'live', 'terminated') AS status_before,
+       if(b.live, 'live', 'terminated') AS status_after
+FROM a JOIN b ON a.k = b.k WHERE a.live <> b.live
+"""
+
 ORDERS_TO_NOT_LIVE_POSTCODES_SQL = f"""
 WITH live AS (SELECT DISTINCT {_KEY.format(col='postcode')} AS k FROM postcode_feed WHERE status = 'live'),
 d AS (SELECT id, postcode FROM postcode_ids WHERE {_KEY.format(col='postcode')} NOT IN (SELECT k FROM live))

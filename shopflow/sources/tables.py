@@ -25,6 +25,7 @@ TABLES = (
     "order_changes",
     "postcode_ids",
     "postcode_feed",
+    "postcode_feed_next",
     "intake_lines",
     "query_requests",
 )
@@ -39,6 +40,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_changes": CHANGE_SCHEMA,
     "postcode_ids": POSTCODE_IDS_SCHEMA,
     "postcode_feed": POSTCODE_FEED_SCHEMA,
+    "postcode_feed_next": POSTCODE_FEED_SCHEMA,
     "intake_lines": INTAKE_LINE_SCHEMA,
     "query_requests": REQUEST_SCHEMA,
 }

@@ -24,6 +24,7 @@ CASES = {
     "postcode_order_counts": (reporting.postcode_order_counts_job, reporting.ORDERS_PER_POSTCODE_SQL),
     "top_postcodes_per_product": (reporting.top_postcodes_per_product_job, reporting.TOP_FIVE_POSTCODES_PER_PRODUCT_SQL),
     "postcode_live_extract": (auditing.postcode_live_extract_job, auditing.LIVE_POSTCODES_SQL),
+    "postcode_live_changes": (auditing.postcode_live_changes_job, auditing.POSTCODES_CHANGED_BETWEEN_EXPORTS_SQL),
     "postcode_feed_status_audit": (auditing.postcode_feed_status_audit_job, auditing.FEED_ROWS_PER_STATUS_SQL),
     "postcode_text_conflicts": (auditing.postcode_text_conflicts_job, auditing.POSTCODE_TEXTS_UNDER_SEVERAL_IDS_SQL),
     "retired_dimension_postcodes": (auditing.retired_dimension_postcodes_job, auditing.DIMENSION_IDS_NOT_LIVE_SQL),
