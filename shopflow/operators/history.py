@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import hours_between, timestamp_lit
+from shopflow.schema import ORDER_COLUMNS, order_struct
 
 _STATE_METRICS = ["order_rows", "orders", "units", "open_orders", "in_transit", "delivered", "unsuccessful"]
 
@@ -25,6 +26,30 @@ def _first_change(changes: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def order_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version an order has had: the eleven order columns, valid_from and
+    valid_to (batch days, the latter exclusive).
+
+    Stored rows come first, repeats kept, with no valid_from. Each later batch day
+    that changes the order adds its last row by (staged_at, change_id), also when
+    that equals the version before. The current version has no valid_to. The rows
+    valid on a day are the orders table after that day's load.
+    """
+    keyed = changes.where(F.col("order_number").isNotNull())
+    winner = F.max(F.struct("staged_at", "change_id", order_struct().alias("row"))).alias("w")
+    by_day = Window.partitionBy("order_number").orderBy("batch_date")
+    later = keyed.groupBy("order_number", "batch_date").agg(winner).select(
+        *[F.col(f"w.row.{c}").alias(c) for c in ORDER_COLUMNS],
+        F.col("batch_date").alias("valid_from"),
+        F.lead("batch_date").over(by_day).alias("valid_to"),
+    )
+    replaced = keyed.groupBy("order_number").agg(F.min("batch_date").alias("valid_to"))
+    first = stored.join(replaced, "order_number", "left").select(
+        *ORDER_COLUMNS, F.lit(None).cast("date").alias("valid_from"), "valid_to"
+    )
+    return first.unionByName(later)
+
+
 def late_arrivals(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """New orders whose first change set came after the day they were placed.
     The order date is the least one among the key's rows in that first set."""

@@ -56,6 +56,12 @@ def milestone_times(df: DataFrame, durations: StageDurations = DEFAULT_DURATIONS
     return with_dispatch.withColumn("delivery_date", add_minutes("dispatch_date", delivery_offset))
 
 
+def dispatched_at(durations: StageDurations = DEFAULT_DURATIONS) -> Column:
+    """When an order is dispatched, by its order date."""
+    d = durations
+    return add_minutes("order_date", F.lit(d.received + d.confirmed + d.dispatched))
+
+
 def open_orders(orders: DataFrame) -> DataFrame:
     """Orders still open: those with no delivery date (whatever their status)."""
     return orders.where(F.col("delivery_date").isNull())
@@ -110,17 +116,17 @@ def age_out_orders(
     outcome: str | Column = "Delivered",
     days: int = 3,
     durations: StageDurations = DEFAULT_DURATIONS,
+    young_outcome: str | Column = "In Transit",
 ) -> DataFrame:
     """Force rows older than the cutoff to Dispatched with a final outcome.
 
-    Younger rows keep their dispatch status and are In Transit when already
-    dispatched, else have no delivery status. Milestones then follow the
-    statuses.
+    Younger rows keep their dispatch status and have ``young_outcome`` when already
+    dispatched, else no delivery status. Milestones then follow the statuses.
     """
     aged = aged_flag("order_date", as_of, days)
     dispatched = F.when(aged, F.lit("Dispatched")).otherwise(F.col("dispatch_status"))
     delivery = F.when(aged, _outcome(outcome)).when(
-        F.col("dispatch_status") == "Dispatched", F.lit("In Transit")
+        F.col("dispatch_status") == "Dispatched", _outcome(young_outcome)
     )
     staged = batch.withColumns({"delivery_status": delivery}).withColumn("dispatch_status", dispatched)
     return milestone_times(staged, durations)

@@ -31,6 +31,34 @@ def billing_matches(delivery: str = "delivery_postcode", billing: str = "billing
     return F.coalesce(F.col(delivery) == F.col(billing), F.lit(False))
 
 
+def count_cube(orders: DataFrame) -> DataFrame:
+    """Orders, units and matching postcodes for every combination of the report's
+    dimensions. ``grouped_by`` names a row's dimensions; the others are NULL.
+
+    The rows are counted once, at the finest grain, and the 64 groupings are summed
+    from those counts.
+    """
+    dimensions = {
+        "product_type": F.col("product_type"),
+        "order_year": two_digit_year_text("order_date"),
+        "order_month": month_text("order_date"),
+        "order_day": day_of_month_text("order_date"),
+        "dispatch_status": F.col("dispatch_status"),
+        "delivery_status": F.col("delivery_status"),
+    }
+    counts = ["orders", "units", "matching_postcodes"]
+    cells = orders.groupBy(*[c.alias(name) for name, c in dimensions.items()]).agg(
+        F.count("*").alias("orders"),
+        F.sum("order_quantity").alias("units"),
+        F.count_if(billing_matches()).alias("matching_postcodes"),
+    )
+    cube = cells.cube(*dimensions).agg(F.grouping_id().alias("left_out"), *[F.sum(c).alias(c) for c in counts])
+    # The first dimension has the highest bit, set where it is left out.
+    bits = {name: 1 << i for i, name in enumerate(reversed(dimensions))}
+    names = [F.when(F.col("left_out").bitwiseAND(bits[name]) == 0, F.lit(name)) for name in dimensions]
+    return cube.select(F.concat_ws(",", *names).alias("grouped_by"), *dimensions, *counts)
+
+
 def parse_group_flag(group) -> bool:
     """The ``group`` argument: absent, a boolean, or exactly 'true'/'false'."""
     if group is None:

@@ -19,6 +19,9 @@ and empty maps.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,7 +148,14 @@ def sales_report(orders: DataFrame, postcodes: DataFrame, k: int = 5) -> DataFra
     # Per-postcode rows pass through; the map folds below only pick their
     # own metric.
     entries = counts.unionByName(_top_entries(counts, postcodes, k))
-    report = entries.agg(
+    return entries.agg(*_report_fields()).selectExpr(*_TYPED_FIELDS)
+
+
+_TYPED_FIELDS = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in REPORT_SCHEMA.fields]
+
+
+def _report_fields() -> list[Column]:
+    return [
         _scalar("orders", "full_total"),
         _scalar("units", "total_units"),
         _map_of("type_total"),
@@ -157,8 +167,61 @@ def sales_report(orders: DataFrame, postcodes: DataFrame, k: int = 5) -> DataFra
         _map_of(_TOP),
         _scalar("matches", "bill_match_deliv"),
         _map_of("ages"),
+    ]
+
+
+def report_history(versions: DataFrame, days: Sequence[dt.date], postcodes: DataFrame, k: int = 5) -> DataFrame:
+    """The report as of each of ``days``, from the orders' versions (see
+    :func:`shopflow.operators.history.order_versions`).
+
+    A version adds to its groups' counts on the day it becomes valid and takes the
+    same away on the day it is replaced. One aggregation sums these changes by
+    group and day; a running sum over a group's days, of which there are at most
+    ``len(days)``, gives its count on each of them.
+    """
+    spark, last = versions.sparkSession, len(days)
+    numbered = spark.createDataFrame(list(enumerate(sorted(days), 1)), "day int, batch_date date")
+    changes = versions.selectExpr(
+        "*",
+        "explode(array_compact(array(named_struct('at', valid_from, 'sign', 1), "
+        "CASE WHEN valid_to IS NOT NULL THEN named_struct('at', valid_to, 'sign', -1) END))) AS c",
+    ).selectExpr(
+        _group_sets_sql(),
+        "c.at AS batch_date",
+        "c.sign",
+        "c.sign * order_quantity AS units",
+        "CASE WHEN delivery_postcode = billing_postcode THEN c.sign ELSE 0 END AS matches",
+    )
+    sums = [F.sum(c).alias(n) for c, n in (("sign", "orders"), ("units", "units"), ("matches", "matches"))]
+    group = ["metric", "key", "num"]
+    per_day = changes.groupBy("g.metric", F.expr("nullif(g.key, 'null') AS key"), "g.num", "batch_date").agg(*sums)
+    # One row per batch day: a bounded broadcast. Stored orders are valid from day 0.
+    per_day = per_day.join(F.broadcast(numbered), "batch_date", "left").withColumn("day", F.coalesce("day", F.lit(0)))
+    by_day = Window.partitionBy(*group).orderBy("day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    states = per_day.select(
+        *group,
+        *[F.sum(c).over(upto).alias(c) for c in ("orders", "units", "matches")],
+        F.greatest("day", F.lit(1)).alias("first"),
+        (F.lead("day", 1, last + 1).over(by_day) - 1).alias("last"),
+    ).where("orders > 0 AND first <= last")
+    each_day = F.explode(F.sequence("first", "last")).alias("day")
+    counts = ["orders", "units", "matches"]
+
+    groups = states.where(F.col("metric") != _POSTCODE).select(each_day, *group, *counts)
+    groups = groups.withColumn("key", F.expr(_GROUP_KEY_TEXT_SQL)).withColumn("rank", F.lit(None).cast("int"))
+    known = states.where(F.col("metric") == _POSTCODE).join(postcodes.withColumnRenamed("id", "num"), "num")
+    busiest = Window.partitionBy("day").orderBy(F.desc("orders"), F.asc("num"))
+    top = known.select(each_day, "num", "postcode", *counts).withColumn("rank", F.row_number().over(busiest))
+    # Two ranked ids with one text: the lower-ranked count is kept, as in the report.
+    top = top.where(F.col("rank") <= k).groupBy("day", F.col("postcode").alias("key")).agg(
+        *[F.max_by(c, "rank").alias(c) for c in counts], F.max("rank").alias("rank")
     )
-    return report.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in REPORT_SCHEMA.fields])
+    entries = groups.unionByName(top.withColumn("metric", F.lit(_TOP)), allowMissingColumns=True)
+    # Days on which the table is empty have a report too.
+    entries = entries.unionByName(numbered.select("day"), allowMissingColumns=True)
+    reports = entries.groupBy("day").agg(*_report_fields())
+    return reports.join(F.broadcast(numbered), "day").selectExpr("batch_date", *_TYPED_FIELDS)
 
 
 def counts_to_map(counts: DataFrame, key: str, value: str, name: str = "counts") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import repeatable_uniform, weighted_choice
+from shopflow.operators.lifecycle import early_flag
 
 # Delivery-outcome weights (In Transit, Delivered, Unsuccessful) of dispatched
 # orders: dispatches at or before 04:59:59 fail far more often.
@@ -48,6 +49,20 @@ def dispatch_hour_segments(last_hour: int = 4) -> list[tuple[Column, Sequence[fl
     return [(hour <= last_hour, EARLY_WEIGHTS), (hour > last_hour, LATE_WEIGHTS)]
 
 
+def drawn_outcome(
+    dispatch_date: Column,
+    early: Sequence[float] = EARLY_WEIGHTS,
+    late: Sequence[float] = LATE_WEIGHTS,
+    seed: int | str = 42,
+    salt: str = "delivery",
+) -> Column:
+    """A delivery outcome for each order, drawn by its order number with weights
+    that depend on the hour of ``dispatch_date``."""
+    u = repeatable_uniform(seed, salt, F.col("order_number"))
+    by_hour = F.when(early_flag(dispatch_date), weighted_choice(u, OUTCOMES, list(early)))
+    return by_hour.otherwise(weighted_choice(u, OUTCOMES, list(late)))
+
+
 def sample_per_group(
     df: DataFrame,
     group: str,

@@ -14,15 +14,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators.history import daily_state_counts
+from shopflow.operators.history import daily_state_counts, order_versions
 from shopflow.operators.intake import bad_lines, classify_lines, drop_resent, good_rows, product_spellings
 from shopflow.operators.keys import assign_order_numbers
 from shopflow.operators.lifecycle import age_out_orders, open_orders
+from shopflow.operators.postcodes import with_new_postcodes
 from shopflow.operators.report import sales_report
 from shopflow.operators.upsert import current_row_per_key, drop_redelivered
 from shopflow.plans import loads
+from shopflow.plans.auditing import live_postcodes_of_csv
 from shopflow.plans.reporting import REPORT_ENTRIES_SQL, merged_orders, publish_report
 from shopflow.schema import ORDER_SCHEMA, conform
+from shopflow.sources.files import write_csv
 from shopflow.sources.store import VersionedTable, new_run_dir
 from shopflow.sources.tables import Tables
 
@@ -141,7 +144,12 @@ def age_out_orders_job(
     return aged.select("line_id", "dispatch_status", "delivery_status", "dispatch_date", "delivery_date")
 
 
-def apply_increment_job(spark: SparkSession, folder: str, as_of: dt.date | str = INTAKE_AS_OF) -> DataFrame:
+def apply_increment_job(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date | str = INTAKE_AS_OF,
+    outcomes: loads.Outcomes = loads.FIXED_OUTCOMES,
+) -> DataFrame:
     """Merged orders plus the numbered, aged intake batch; writes the new
     orders table and its open orders."""
     t = Tables(spark, folder)
@@ -150,8 +158,32 @@ def apply_increment_job(spark: SparkSession, folder: str, as_of: dt.date | str =
     merged = loads.load_changes(spark, root, t.path("shop_orders"), t.order_changes)
     good = intake_conform_job(spark, folder, root)
     next_id = int(loads.resume_point(merged).first()["next_id"])
-    batch = load.stage_increment(loads.build_increment(assign_order_numbers(good, next_id), as_of))
-    return load.commit_updates(loads.increment_updates(merged, batch), load.orders.loaded_batches(), as_of)
+    batch = load.stage_increment(loads.build_increment(assign_order_numbers(good, next_id), as_of, outcomes))
+    updates = loads.increment_updates(merged, batch, outcomes.advanced)
+    return load.commit_updates(updates, load.orders.loaded_batches(), as_of)
+
+
+def increment_with_drawn_outcomes_job(
+    spark: SparkSession, folder: str, as_of: dt.date | str = INTAKE_AS_OF
+) -> DataFrame:
+    """The same increment, with each delivery outcome drawn by dispatch hour."""
+    return apply_increment_job(spark, folder, as_of, loads.drawn_outcomes())
+
+
+def order_version_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return order_versions(t.shop_orders, t.order_changes)
+
+
+def refresh_postcode_ids(spark: SparkSession, export: str, dimension: DataFrame, root: str) -> DataFrame:
+    """Add the live postcodes of a gazetteer export, a headerless CSV at
+    ``export``, to the id dimension. Writes them as a CSV with a header and the new
+    dimension as a table, both under ``root``, and returns the latter."""
+    live = live_postcodes_of_csv(spark, export)
+    write_csv(live, f"{root}/live_postcodes")
+    table = VersionedTable(spark, f"{root}/postcode_ids")
+    table.write(with_new_postcodes(dimension, live))
+    return table.read()
 
 
 def daily_state_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,6 +267,39 @@ MERGED_ORDERS_SQL = f"WITH {_MERGED} SELECT * FROM merged"
 
 OPEN_ORDERS_AFTER_MERGE_SQL = f"WITH {_MERGED} SELECT * FROM merged WHERE delivery_date IS NULL"
 
+ORDER_COUNTS_PER_COMBINATION_SQL = f"""
+WITH {_MERGED},
+d AS (SELECT product_type, strftime(order_date, '%y') AS order_year, strftime(order_date, '%m') AS order_month,
+             strftime(order_date, '%d') AS order_day, dispatch_status, delivery_status, order_quantity,
+             coalesce(delivery_postcode = billing_postcode, false) AS m
+      FROM merged)
+SELECT concat_ws(',', CASE WHEN grouping(product_type) = 0 THEN 'product_type' END,
+                 CASE WHEN grouping(order_year) = 0 THEN 'order_year' END,
+                 CASE WHEN grouping(order_month) = 0 THEN 'order_month' END,
+                 CASE WHEN grouping(order_day) = 0 THEN 'order_day' END,
+                 CASE WHEN grouping(dispatch_status) = 0 THEN 'dispatch_status' END,
+                 CASE WHEN grouping(delivery_status) = 0 THEN 'delivery_status' END) AS grouped_by,
+       product_type, order_year, order_month, order_day, dispatch_status, delivery_status,
+       count(*) AS orders, CAST(sum(order_quantity) AS BIGINT) AS units, count(*) FILTER (WHERE m) AS matching_postcodes
+FROM d GROUP BY CUBE (product_type, order_year, order_month, order_day, dispatch_status, delivery_status)
+"""
+
+DELIVERIES_PER_DISTRICT_SQL = f"""
+WITH {_MERGED},
+area AS (SELECT upper(regexp_replace(postcode, '\\s+', '', 'g')) AS k, min((country, district)) AS a
+         FROM postcode_feed GROUP BY k),
+placed AS (SELECT m.delivery_status AS s, area.a.country AS country, area.a.district AS district
+           FROM (SELECT delivery_status, delivery_postcode FROM merged) m
+           LEFT JOIN postcode_ids p ON p.id = m.delivery_postcode
+           LEFT JOIN (SELECT k, struct_pack(country := a[1], district := a[2]) AS a FROM area) area
+                  ON area.k = upper(regexp_replace(p.postcode, '\\s+', '', 'g')))
+SELECT country, district, count(*) AS orders, count(*) FILTER (WHERE s = 'In Transit') AS in_transit,
+       count(*) FILTER (WHERE s = 'Delivered') AS delivered, count(*) FILTER (WHERE s = 'Unsuccessful') AS unsuccessful,
+       count(*) FILTER (WHERE s = 'Unsuccessful')
+         / nullif(count(*) FILTER (WHERE s IN ('Delivered', 'Unsuccessful')), 0) AS failure_rate
+FROM placed GROUP BY country, district
+"""
+
 CURRENT_ROW_PER_ORDER_SQL = f"""
 WITH {_MERGED}
 SELECT {_COLS} FROM (
@@ -256,6 +321,18 @@ SELECT {_COLS} FROM shop_orders s WHERE NOT EXISTS (SELECT 1 FROM winners w WHER
 UNION ALL SELECT {_COLS} FROM winners
 """
 
+ORDER_VERSIONS_SQL = f"""
+WITH days AS (
+  SELECT {_COLS}, batch_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_number, batch_date ORDER BY staged_at DESC, change_id DESC) AS rn
+    FROM order_changes WHERE order_number IS NOT NULL) WHERE rn = 1)
+SELECT {_COLS}, CAST(NULL AS DATE) AS valid_from,
+       (SELECT min(batch_date) FROM days d WHERE d.order_number = s.order_number) AS valid_to
+FROM shop_orders s
+UNION ALL
+SELECT {_COLS}, batch_date, lead(batch_date) OVER (PARTITION BY order_number ORDER BY batch_date) FROM days
+"""
+
 CHANGE_ROWS_AS_ORDERS_SQL = f"SELECT {_COLS} FROM order_changes"
 
 UNIQUE_CHANGE_ROWS_SQL = f"""

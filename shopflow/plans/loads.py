@@ -21,11 +21,12 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import date_lit, parse_order_id
-from shopflow.operators.lifecycle import advance_open_orders, age_out_orders, open_orders
+from shopflow.operators.lifecycle import advance_open_orders, age_out_orders, dispatched_at, open_orders
+from shopflow.operators.sampling import AGED_EARLY_WEIGHTS, AGED_LATE_WEIGHTS, drawn_outcome
 from shopflow.operators.upsert import CHANGE_ORDER, drop_redelivered, latest_per_key, reject_null_keys, upsert
 from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, conform
 from shopflow.sources.store import (
@@ -282,14 +283,33 @@ def missing_days(resume: DataFrame, as_of: dt.date | str) -> DataFrame:
     return resume.select(F.explode(days).alias("load_date"))
 
 
-def build_increment(numbered: DataFrame, as_of: dt.date | str, outcome: str = "Delivered") -> DataFrame:
+@dataclass(frozen=True)
+class Outcomes:
+    """The delivery outcomes an increment gives: to new orders past the age
+    cutoff, to younger ones that arrive dispatched, and to open orders it advances."""
+
+    aged: str | Column = "Delivered"
+    young: str | Column = "In Transit"
+    advanced: str | Column = "Delivered"
+
+
+FIXED_OUTCOMES = Outcomes()
+
+
+def drawn_outcomes() -> Outcomes:
+    """Outcomes drawn for each order by the hour it is dispatched."""
+    drawn = drawn_outcome(dispatched_at())
+    return Outcomes(drawn_outcome(dispatched_at(), AGED_EARLY_WEIGHTS, AGED_LATE_WEIGHTS), drawn, drawn)
+
+
+def build_increment(numbered: DataFrame, as_of: dt.date | str, outcomes: Outcomes = FIXED_OUTCOMES) -> DataFrame:
     """The new-orders batch: conformed intake rows with their order numbers,
     given aged-out statuses and milestones, as orders rows."""
     staged = numbered.withColumn("delivery_status", F.lit(None).cast("string"))
-    return conform(age_out_orders(staged, as_of, outcome))
+    return conform(age_out_orders(staged, as_of, outcomes.aged, young_outcome=outcomes.young))
 
 
-def increment_updates(orders: DataFrame, batch: DataFrame, outcome: str = "Delivered") -> DataFrame:
+def increment_updates(orders: DataFrame, batch: DataFrame, outcome: str | Column = "Delivered") -> DataFrame:
     """The rows an increment changes, one per order number: the batch, plus
     the carried open orders placed before the batch's last order day,
     advanced with ``outcome``. A batch row wins over an advanced row of the

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import hours_between, month_start
 from shopflow.operators import approx, metrics
-from shopflow.operators.report import sales_report
+from shopflow.operators.history import order_versions
+from shopflow.operators.postcodes import district_deliveries
+from shopflow.operators.report import report_history, sales_report
 from shopflow.operators.upsert import merge_changes
 from shopflow.sources.files import read_snapshot, write_snapshot
-from shopflow.sources.store import new_run_dir
+from shopflow.sources.store import VersionedTable, new_run_dir
 from shopflow.sources.tables import Tables
 
 
@@ -41,6 +43,26 @@ def publish_report(spark: SparkSession, report: DataFrame, snapshot_path: str) -
     return read_snapshot(spark, snapshot_path)
 
 
+def report_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales report as of every batch day, without replaying the loads."""
+    t = Tables(spark, folder)
+    days = [r["batch_date"] for r in t.order_changes.select("batch_date").distinct().collect()]
+    return report_history(order_versions(t.shop_orders, t.order_changes), days, t.postcode_ids)
+
+
+def order_count_cube_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Save the order counts of every combination of dimensions as the table under
+    ``root``, in place of the last ones, and return it."""
+    table = VersionedTable(spark, root or f"{new_run_dir(spark, 'order_count_cube')}/counts")
+    table.write(metrics.count_cube(merged_orders(Tables(spark, folder))))
+    return table.read()
+
+
+def district_delivery_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return district_deliveries(merged_orders(t), t.postcode_ids, t.postcode_feed)
+
+
 def report_snapshot_publish_job(spark: SparkSession, folder: str, snapshot_path: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     path = snapshot_path or f"{new_run_dir(spark, 'report_snapshot')}/snapshot"

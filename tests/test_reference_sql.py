@@ -69,6 +69,9 @@ CASES = {
     "dispatch_all_pending": (fulfilment.dispatch_all_pending_job, fulfilment.ALL_DISPATCHED_SQL),
     "age_hour_segments": (fulfilment.age_hour_segments_job, fulfilment.AGE_AND_HOUR_FLAGS_SQL),
     "weighted_assign": (fulfilment.weighted_assign_job, fulfilment.OUTCOME_PER_DISPATCHED_ORDER_SQL),
+    "order_count_cube": (reporting.order_count_cube_job, loading.ORDER_COUNTS_PER_COMBINATION_SQL),
+    "order_version_history": (loading.order_version_history_job, loading.ORDER_VERSIONS_SQL),
+    "district_delivery_report": (reporting.district_delivery_report_job, loading.DELIVERIES_PER_DISTRICT_SQL),
     "sample_per_group": (fulfilment.sample_per_group_job, fulfilment.FIVE_ORDERS_PER_DAY_SQL),
 }
 
