@@ -19,13 +19,6 @@ PERIOD_UNITS = {"day": day_of_month_text, "month": month_text, "year": two_digit
 GROUP_VALUES = ("true", "false")
 
 
-def count_by(orders: DataFrame, key: Column | str, name: str | None = None) -> DataFrame:
-    """Rows per value of ``key`` (NULL is a group of its own)."""
-    key_col = F.col(key) if isinstance(key, str) else key
-    name = name or (key if isinstance(key, str) else "key")
-    return orders.groupBy(key_col.alias(name)).agg(F.count(F.lit(1)).alias("total"))
-
-
 def billing_matches(delivery: str = "delivery_postcode", billing: str = "billing_postcode") -> Column:
     """True when both ids are equal; a NULL id never matches."""
     return F.coalesce(F.col(delivery) == F.col(billing), F.lit(False))
@@ -153,21 +146,6 @@ def ranked_postcodes(
     return ranked.select(*by, "rank", "delivery_postcode", "postcode", "orders")
 
 
-def top_postcodes(orders: DataFrame, postcodes: DataFrame, k: int = 5) -> DataFrame:
-    """Global top ``k`` as (rank, delivery_postcode, postcode, orders)."""
-    counts = orders.groupBy("delivery_postcode").agg(F.count(F.lit(1)).alias("orders"))
-    dim = postcodes.select(F.col("id").alias("delivery_postcode"), "postcode")
-    top = (
-        counts.join(dim, "delivery_postcode", "inner")
-        .orderBy(F.desc("orders"), F.asc("delivery_postcode"))
-        .limit(k)
-    )
-    w = Window.orderBy(F.desc("orders"), F.asc("delivery_postcode"))
-    return top.withColumn("rank", F.row_number().over(w).cast("int")).select(
-        "rank", "delivery_postcode", "postcode", "orders"
-    )
-
-
 def share_within(df: DataFrame, count_col: str, by: list[str], name: str = "share") -> DataFrame:
     """``count_col`` divided by its total within each ``by`` group. Used on
     already-aggregated (small) results only."""

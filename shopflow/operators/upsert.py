@@ -77,23 +77,6 @@ def merge_changes(
     return upsert(stored, latest_per_key(changes, key, order), key)
 
 
-def keyed_upsert_batch(stored: DataFrame, changes: DataFrame, batch_date, key: str = "order_number") -> DataFrame:
-    """Upsert the one change set staged for ``batch_date``."""
-    batch = changes.where(F.col("batch_date") == F.lit(batch_date))
-    return merge_changes(stored, batch, key, order=("staged_at", "change_id"))
-
-
-def union_by_name(df: DataFrame, other: DataFrame | None = None) -> DataFrame:
-    """Append ``other`` by column name, keeping duplicates; ``other`` may be absent."""
-    if other is None:
-        return df
-    return df.unionByName(other, allowMissingColumns=True)
-
-
-def distinct_keys(df: DataFrame, key: str = "order_number") -> DataFrame:
-    return df.select(key).distinct()
-
-
 def current_row_per_key(orders: DataFrame, key: str = "order_number") -> DataFrame:
     """Resolve repeated rows of one order to a single current row.
 

@@ -47,7 +47,3 @@ def batch_done(table: VersionedTable, batch_id: int) -> bool:
     """Whether micro-batch ``batch_id`` is already committed to ``table``."""
     commit = table.latest_commit()
     return commit is not None and commit.get("stream_batch", -1) >= batch_id
-
-
-def commit_batch(table: VersionedTable, df: DataFrame, batch_id: int) -> None:
-    table.write(df, [], {"stream_batch": batch_id})
