@@ -235,6 +235,31 @@ def test_license_alignment(spark, odd_docs):
     assert len(rows) == 9 and not any(r["licenses"] for r in rows)
 
 
+def test_licenses_by_header_whole_text_and_relative():
+    known = [licenses.Template(k, t) for k, v in licenses.TEMPLATES.items() for t in v]
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version."
+    )
+    notices = {
+        header.format(""): "GPL-3.0",
+        header.format("Lesser "): "LGPL-3.0",
+        header.format("Affero "): "AGPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Licensed under CC BY 3.0": "CC-BY-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "// SPDX-License-Identifier: ISC": "ISC",
+    }
+    for notice, name in notices.items():
+        assert [f["license"] for f in licenses.find_licenses(f"{words(40, 5)} {notice} {words(40, 6)}", known)] == [name]
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-2.1", "MPL-2.0"):
+        whole = max(licenses.TEMPLATES[name], key=len).replace("{{", "").replace("}}", "")
+        found = licenses.find_licenses(f"{words(40, 5)}\n{whole}\n{whole}", known)
+        assert [(f["license"], f["coverage"]) for f in found if f["end"] - f["start"] > len(whole) * 0.9] == [(name, 1.0)] * 2
+
+
 def test_known_forms_equal_plain_patterns():
     patterns = (
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
