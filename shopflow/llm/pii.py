@@ -106,8 +106,9 @@ def trusted_contexts(mentions: DataFrame, rounds: int, least_seeds: int, least_c
 
     A context's confidence is the mean confidence of its distinct values, with
     one doubtful value added; a known form has confidence 1 and any other value
-    that of its best context. Contexts with fewer than ``least_seeds`` known values
-    vouch for nothing, nor do those that end in a word: running text leads to all
+    that of its best context. Contexts need ``least_seeds`` values of at least
+    ``least_confidence``: known forms in the first round, later also values that
+    trusted contexts introduce. Others vouch for nothing, nor do those that end in a word: running text leads to all
     kinds of words, while a colon, equals or number sign marks a label.
     """
     edges = mentions.where("context RLIKE '[:=#]$'").groupBy("context", "value").agg(F.min("kind").alias("kind"))
@@ -120,9 +121,9 @@ def trusted_contexts(mentions: DataFrame, rounds: int, least_seeds: int, least_c
                 "trust", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("confidence", F.lit(0.0)))
             )
         contexts = known.groupBy("context").agg(
-            (F.sum("trust") / (F.count("*") + 1)).alias("confidence"), F.count_if("seed").alias("seeds")
+            (F.sum("trust") / (F.count("*") + 1)).alias("confidence"), F.count_if(F.col("trust") >= least_confidence).alias("support")
         )
-        contexts = stored(contexts.where(F.col("seeds") >= least_seeds).drop("seeds"), "identifier-contexts")
+        contexts = stored(contexts.where(F.col("support") >= least_seeds).drop("support"), "identifier-contexts")
         values = edges.where("NOT seed").join(contexts, "context").groupBy("value").agg(F.max("confidence").alias("confidence"))
         values = stored(values, "identifier-values")
     return contexts.where(F.col("confidence") >= least_confidence)

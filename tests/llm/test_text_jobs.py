@@ -294,3 +294,14 @@ def test_contexts_find_unseen_identifiers(spark, odd_docs):
     assert len(found) == 40 and [s["kind"] for s in found[100]] == [0]
     assert found[200] == [(18, 4, 26)] and not found[201] and not found[1]
     assert pii.personal_data(docs.limit(0)).count() == 0
+
+
+def test_identifiers_vouch_for_labels_without_known_forms(spark):
+    # Invented people's data, made up for the test.
+    texts = [f"contact: user{i}@mail.example" for i in range(200)]
+    texts += [f"{label}: KX-{20400 + i}" for i in range(20) for label in ("contact", "customer no")]
+    texts += [f"lot: LT-{70000 + i}" for i in range(20)] + ["customer no: KX-99999"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r["doc_id"]]: [s["kind"] for s in r["found"]] for r in pii.personal_data(docs).collect()}
+    assert found["customer no: KX-99999"] == found["customer no: KX-20400"] == [4]
+    assert found["lot: LT-70000"] == []
