@@ -23,6 +23,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def beside(df: DataFrame, found: Column, *names: str) -> DataFrame:
+    """``df`` with the fields ``names`` of the struct ``found``, in place of columns of
+    those names. Other columns may have any name."""
+    kept = F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in names])
+    return df.select(kept.alias("row"), found.alias("found")).select("row.*", *[f"found.{name}" for name in names])
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the documents that no model may learn from: those
     whose id, as text, has a CRC-32 divisible by five. Rows without an id are
@@ -38,3 +45,21 @@ def training_labels(labels: DataFrame, label: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max(F.col(label).cast("double")).alias("label"))
     )
+
+
+class Numbers(dict):
+    """Numbers the different words looked up in it, from 0, in their order."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+    def take_new(self) -> list[bytes]:
+        """The words first seen since the last call."""
+        new, self.new = self.new, []
+        return new
