@@ -72,18 +72,20 @@ CASE WHEN metric IN ('orders_by_day', 'orders_by_month', 'orders_by_year') THEN
 """
 
 
-def breakdown_counts(orders: DataFrame) -> DataFrame:
+def breakdown_counts(orders: DataFrame, sign: str = "1") -> DataFrame:
     """(metric, key, num, orders, units, matches, rank) for every breakdown
     group, every delivery postcode and the grand total, from one scan and
-    one aggregation. ``key`` is the group's text ('null' is applied later)."""
+    one aggregation. ``key`` is the group's text ('null' is applied later).
+    A row counts ``sign`` times: -1 takes away what it had counted for."""
     exploded = orders.selectExpr(
         _group_sets_sql(),
-        "order_quantity",
-        "CAST(coalesce(delivery_postcode = billing_postcode, false) AS INT) AS m",
+        f"{sign} AS n",
+        f"{sign} * order_quantity AS order_quantity",
+        f"CASE WHEN delivery_postcode = billing_postcode THEN {sign} ELSE 0 END AS m",
     )
     # A stored text 'null' counts with the NULLs, which the report shows as 'null'.
     counted = exploded.groupBy("g.metric", F.expr("nullif(g.key, 'null') AS key"), "g.num").agg(
-        F.expr("count(1) AS orders"),
+        F.expr("CAST(sum(n) AS BIGINT) AS orders"),
         F.expr("CAST(sum(order_quantity) AS BIGINT) AS units"),
         F.expr("CAST(sum(m) AS BIGINT) AS matches"),
     )
@@ -92,6 +94,13 @@ def breakdown_counts(orders: DataFrame) -> DataFrame:
     )
 
 
+def merged_counts(counts: DataFrame) -> DataFrame:
+    """Breakdown counts of several sets of rows as those of all of them together."""
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("orders", "units", "matches")]
+    merged = counts.groupBy("metric", "key", "num").agg(*sums).where("orders > 0")
+    return merged.withColumn("rank", F.lit(None).cast("int"))
+
+
 def _top_entries(counts: DataFrame, postcodes: DataFrame, k: int) -> DataFrame:
     """The top ``k`` known postcodes, from the per-postcode counts, as report
     entries. Unknown ids are dropped before ranking. When two ranked ids
@@ -144,7 +153,10 @@ def _scalar(field: str, name: str) -> Column:
 
 def sales_report(orders: DataFrame, postcodes: DataFrame, k: int = 5) -> DataFrame:
     """One row with the eleven report fields, in report order."""
-    counts = breakdown_counts(orders)
+    return report_from_counts(breakdown_counts(orders), postcodes, k)
+
+
+def report_from_counts(counts: DataFrame, postcodes: DataFrame, k: int = 5) -> DataFrame:
     # Per-postcode rows pass through; the map folds below only pick their
     # own metric.
     entries = counts.unionByName(_top_entries(counts, postcodes, k))

@@ -26,7 +26,7 @@ from shopflow.plans.auditing import live_postcodes_of_csv
 from shopflow.plans.reporting import REPORT_ENTRIES_SQL, merged_orders, publish_report
 from shopflow.schema import ORDER_SCHEMA, conform
 from shopflow.sources.files import write_csv
-from shopflow.sources.store import VersionedTable, new_run_dir
+from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
 
 DEFAULT_BATCH = dt.date(2026, 10, 1)
@@ -160,7 +160,7 @@ def apply_increment_job(
     next_id = int(loads.resume_point(merged).first()["next_id"])
     batch = load.stage_increment(loads.build_increment(assign_order_numbers(good, next_id), as_of, outcomes))
     updates = loads.increment_updates(merged, batch, outcomes.advanced)
-    return load.commit_updates(updates, load.orders.loaded_batches(), as_of)
+    return load.add_increment(updates, f"intake-{as_of}", as_of)
 
 
 def increment_with_drawn_outcomes_job(
@@ -181,9 +181,9 @@ def refresh_postcode_ids(spark: SparkSession, export: str, dimension: DataFrame,
     dimension as a table, both under ``root``, and returns the latter."""
     live = live_postcodes_of_csv(spark, export)
     write_csv(live, f"{root}/live_postcodes")
-    table = VersionedTable(spark, f"{root}/postcode_ids")
-    table.write(with_new_postcodes(dimension, live))
-    return table.read()
+    refreshed = with_new_postcodes(dimension, live)
+    refreshed.write.parquet(f"{root}/postcode_ids")
+    return spark.read.schema(refreshed.schema).parquet(f"{root}/postcode_ids")
 
 
 def daily_state_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +209,7 @@ def daily_refresh(
     order numbers, aged statuses and milestones, and are added as one
     increment that also advances the carried open orders. A same-day rerun
     finds no missing day and loads nothing. The report is rebuilt from the
-    committed table and saved as the snapshot.
+    table and saved as the snapshot.
     """
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
@@ -221,13 +221,10 @@ def daily_refresh(
     stored_rows = spark.read.schema(ORDER_SCHEMA).parquet(stored) if isinstance(stored, str) else stored
     good = _parse_intake(intake_lines, stored_rows, root)
     wanted = good.join(days, F.to_date("order_date") == F.col("load_date"), "left_semi")
-    day_list = sorted(str(r["load_date"]) for r in days.collect())
-    if day_list:
+    if not days.isEmpty():
         numbers = assign_order_numbers(wanted, int(resume.first()["next_id"]))
         batch = load.stage_increment(loads.build_increment(numbers, as_of + dt.timedelta(days=1)))
-        loaded = load.orders.loaded_batches()
-        updates = loads.increment_updates(current, batch)
-        current = load.commit_updates(updates, [*loaded, *[f"intake:{d}" for d in day_list]], as_of)
+        current = load.add_increment(loads.increment_updates(current, batch), f"intake-{as_of}", as_of)
     return publish_report(spark, sales_report(current, postcodes), snapshot_path)
 
 
@@ -241,7 +238,7 @@ def daily_refresh_job(spark: SparkSession, folder: str, as_of: dt.date | str = R
 
 def open_orders_table(spark: SparkSession, root: str) -> DataFrame:
     """The open-orders side table a load under ``root`` wrote."""
-    return VersionedTable(spark, f"{root}/open_orders").read()
+    return loads.OrdersLoad(spark, root).open_orders()
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over
@@ -282,6 +279,7 @@ SELECT concat_ws(',', CASE WHEN grouping(product_type) = 0 THEN 'product_type' E
        product_type, order_year, order_month, order_day, dispatch_status, delivery_status,
        count(*) AS orders, CAST(sum(order_quantity) AS BIGINT) AS units, count(*) FILTER (WHERE m) AS matching_postcodes
 FROM d GROUP BY CUBE (product_type, order_year, order_month, order_day, dispatch_status, delivery_status)
+HAVING count(*) > 0
 """
 
 DELIVERIES_PER_DISTRICT_SQL = f"""

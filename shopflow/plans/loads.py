@@ -1,44 +1,53 @@
 """Loading change sets and new orders into the orders table.
 
-The orders table lives in a :class:`VersionedTable`: each load writes a new
-version and commits it with the list of batches it contains. That commit is
-the load's ledger - a rerun after a stop reads it, skips the batches already
-in the table and loads the rest, and a write interrupted before its commit
-leaves the previous version as the table.
+Under a load's root folder::
 
-Layout under a load's root folder::
-
-    orders/        the orders table (versions + commit log)
+    stored/        the orders the table began with
+    changes/       the winning rows of each load, one partition per load
+    loaded/        an empty file per finished load
     open_orders/   orders still open after the load, for the next day's run
     staging/       valid change rows, one partition per batch day
     quarantine/    change rows rejected for a missing order number
+
+The table is the stored orders with the newest change of each order in place of its
+rows. Readers take only loads marked as finished, and a rerun after a stop skips those
+and writes the others again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions.expressions import date_lit, parse_order_id
 from shopflow.operators.lifecycle import advance_open_orders, age_out_orders, dispatched_at, open_orders
 from shopflow.operators.sampling import AGED_EARLY_WEIGHTS, AGED_LATE_WEIGHTS, drawn_outcome
-from shopflow.operators.upsert import CHANGE_ORDER, drop_redelivered, latest_per_key, reject_null_keys, upsert
+from shopflow.operators.upsert import (
+    CHANGE_ORDER,
+    drop_redelivered,
+    latest_per_key,
+    merge_changes,
+    reject_null_keys,
+    upsert,
+)
 from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, conform
+from shopflow.sources.blocks import BLOCK_ORDERS, BlockedOrders
 from shopflow.sources.store import (
-    COMPACT_EVERY,
-    VersionedTable,
+    is_complete,
     list_names,
+    mark_done,
     path_exists,
     remove_folder,
     write_clustered,
 )
 
 WINNER_COLUMNS = [*CHANGE_ORDER, *ORDER_COLUMNS]
+LOADED_SCHEMA = T.StructType([*(CHANGE_SCHEMA[c] for c in WINNER_COLUMNS), T.StructField("load", T.StringType())])
 
 
 @dataclass
@@ -48,16 +57,6 @@ class OrdersLoad:
     spark: SparkSession
     root: str
 
-    @property
-    def orders(self) -> VersionedTable:
-        """The orders table. Every delta keeps the change's own order columns,
-        so the newest change of an order wins whenever it is loaded."""
-        return VersionedTable(self.spark, f"{self.root}/orders", key="order_number", order=CHANGE_ORDER)
-
-    @property
-    def open_orders(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/open_orders")
-
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
@@ -67,9 +66,49 @@ class OrdersLoad:
         run = uuid.uuid4().hex[:12]
         return f"{self.root}/staging/run={run}", self.quarantine_path
 
-    def commit_updates(self, updates: DataFrame, batches: Iterable[str], day: dt.date | str) -> DataFrame:
-        """Commit an increment (one row per order number) as a delta, write
-        the open orders beside it, and return the table.
+    def create(self, first: DataFrame | str) -> bool:
+        """Begin the table with ``first``, a table or its path, only when it does not
+        exist yet. Returns whether it wrote; a later call changes nothing. The rows are
+        copied, so the table does not depend on where they came from."""
+        if is_complete(self.spark, f"{self.root}/stored"):
+            return False
+        if isinstance(first, str):
+            first = self.spark.read.schema(ORDER_SCHEMA).parquet(first)
+        conform(first).write.mode("overwrite").parquet(f"{self.root}/stored")
+        return True
+
+    def loaded(self) -> list[str]:
+        """The names of the finished loads; those of change sets are their batch days."""
+        return sorted(list_names(self.spark, f"{self.root}/loaded"))
+
+    def write(self, winners: DataFrame, load: str) -> None:
+        """Write one load's rows, with the columns that order them, in place of
+        those that a stopped run may have left."""
+        winners.select(*WINNER_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/changes/load={load}")
+
+    def add(self, winners: DataFrame, loads: list[str]) -> None:
+        """Write the rows of a load, or of the change sets of several days, and mark
+        them as loaded."""
+        if len(loads) == 1:
+            self.write(winners, loads[0])
+        else:
+            rows = winners.select(*WINNER_COLUMNS, F.col("batch_date").cast("string").alias("load"))
+            write_clustered(rows, f"{self.root}/changes", "load", ["order_number"], replace_partitions=True)
+        for load in loads:
+            mark_done(self.spark, f"{self.root}/loaded", load)
+
+    def read(self) -> DataFrame:
+        """The orders table as of the finished loads."""
+        stored = self.spark.read.schema(ORDER_SCHEMA).parquet(f"{self.root}/stored")
+        loads = self.loaded()
+        if not loads:
+            return stored
+        changes = self.spark.read.schema(LOADED_SCHEMA).parquet(f"{self.root}/changes")
+        return merge_changes(stored, changes.where(F.col("load").isin(loads)))
+
+    def add_increment(self, updates: DataFrame, load: str, day: dt.date | str) -> DataFrame:
+        """Add an increment (one row per order number), write the open orders beside
+        the table, and return the table.
 
         An increment ranks among the change sets as the first row staged after
         the end of ``day``: it wins over earlier days' changes, and that day's
@@ -80,38 +119,31 @@ class OrdersLoad:
             F.lit(-1).cast("bigint").alias("change_id"),
             *ORDER_COLUMNS,
         )
-        self.orders.write_delta(ranked, sorted(set(batches)))
+        self.add(ranked, [load])
         self.refresh_open_orders()
-        return self.orders.read()
+        return self.read()
 
     def stage_increment(self, batch: DataFrame) -> DataFrame:
         """Write a built increment once and read it back, so the later steps
-        (last order day, advancing, the delta) reuse it instead of
+        (last order day, advancing, the load) reuse it instead of
         re-parsing and re-numbering the intake, and lineage stops here."""
         path = f"{self.root}/increments/run={uuid.uuid4().hex[:12]}"
         conform(batch).write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(ORDER_SCHEMA).parquet(path)
 
+    def _open_orders_path(self) -> str:
+        return f"{self.root}/open_orders/loads={len(self.loaded())}"
+
     def refresh_open_orders(self) -> None:
-        """Write the orders with no delivery date as a side table, unless it
-        already belongs to the current version: a load that stopped before this
-        step is caught up by the next run."""
-        current, side = self.orders.latest_commit(), self.open_orders.latest_commit()
-        if side is None or side.get("orders_version") != current["version"]:
-            rows = open_orders(self.orders.read())
-            self.open_orders.write(rows, current["batches"], {"orders_version": current["version"]})
-
-
-def bootstrap_table(target: VersionedTable, first: DataFrame | str, batches: Iterable[str] = ()) -> bool:
-    """Create ``target`` from ``first``, a table or its path, only when it does
-    not exist yet. Returns whether it wrote; a later call changes nothing. The
-    rows are copied, so the table does not depend on where they came from."""
-    if target.exists():
-        return False
-    if isinstance(first, str):
-        first = target.spark.read.schema(ORDER_SCHEMA).parquet(first)
-    target.write(conform(first), list(batches))
-    return True
+        """Write the orders with no delivery date as a side table, unless there is one
+        for the loads so far: a load that stopped before this step is caught up by the
+        next run."""
+        path = self._open_orders_path()
+        if not is_complete(self.spark, path):
+            open_orders(self.read()).write.mode("overwrite").parquet(path)
+
+    def open_orders(self) -> DataFrame:
+        return self.spark.read.schema(ORDER_SCHEMA).parquet(self._open_orders_path())
 
 
 def write_overwrite(df: DataFrame, path: str) -> None:
@@ -160,64 +192,59 @@ def staged_batch_dates(spark: SparkSession, staging_path: str) -> list[str]:
 
 
 def _stage_pending(load: OrdersLoad, changes: DataFrame) -> tuple[str, list[str]]:
-    """Stage the change sets the table does not record yet; returns the folder
-    and its batch days. A run's work follows what is new, not the history."""
-    loaded = [date_lit(b) for b in load.orders.loaded_batches() if b[:1].isdigit()]
+    """Stage the change sets not loaded yet; returns the folder and its batch days. A
+    run's work follows what is new, not the history."""
+    loaded = [date_lit(b) for b in load.loaded() if b[:1].isdigit()]
     staging, quarantine = load.new_stage()
     stage_changes(changes.where(~F.col("batch_date").isin(loaded)) if loaded else changes, staging, quarantine)
     return staging, staged_batch_dates(load.spark, staging)
 
 
-def _winners(rows: DataFrame) -> DataFrame:
+def winning_changes(rows: DataFrame) -> DataFrame:
+    """The winning change row of every key, with the columns that order changes."""
     return latest_per_key(rows, columns=WINNER_COLUMNS)
 
 
-def load_changes(
-    spark: SparkSession,
-    root: str,
-    stored: DataFrame | str | None,
-    changes: DataFrame,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
+def load_changes(spark: SparkSession, root: str, stored: DataFrame | str | None, changes: DataFrame) -> DataFrame:
     """Apply every change set not yet loaded to the orders table under
     ``root``, and return the table.
 
     When the table does not exist yet it is created from ``stored`` (a table or
     its path) or, on a cold start without one, from the first change set. Only
     pending change sets are staged. They are merged in one plan - the winner of a
-    key over many batches is the winner of its newest batch - and committed as one
-    delta of winning rows, so a day's load writes the size of its changes, not of
-    the table. The open orders are written beside the table for the next day's
-    run, also after an earlier run stopped before that. The staging folder is
-    deleted at the end.
+    key over many batches is the winner of its newest batch - so a day's load writes
+    the size of its changes, not of the table. The open orders are written beside the
+    table for the next day's run, also after an earlier run stopped before that. The
+    staging folder is deleted at the end.
     """
     load = OrdersLoad(spark, root)
     staging, pending = _stage_pending(load, changes)
-    staged = read_staged(spark, staging)
-    if not load.orders.exists():
-        bootstrap_table(load.orders, stored if stored is not None else spark.createDataFrame([], ORDER_SCHEMA))
-    table = load.orders
+    load.create(stored if stored is not None else spark.createDataFrame([], ORDER_SCHEMA))
     if pending:
-        table.write_delta(_winners(staged), sorted({*table.loaded_batches(), *pending}))
-        if table.delta_count() >= compact_every:
-            table.compact()
+        load.add(winning_changes(read_staged(spark, staging)), pending)
     load.refresh_open_orders()
     remove_folder(spark, staging)
-    return table.read()
+    return load.read()
 
 
 def upsert_one_batch(
-    spark: SparkSession, root: str, stored: DataFrame, changes: DataFrame, batch_date: dt.date | str
+    spark: SparkSession,
+    root: str,
+    stored: DataFrame,
+    changes: DataFrame,
+    batch_date: dt.date | str,
+    block_orders: int = BLOCK_ORDERS,
 ) -> DataFrame:
-    """Upsert the change set of one batch day onto ``stored`` and write the
-    merged table; keyless rows of that batch go to quarantine."""
-    load = OrdersLoad(spark, root)
+    """Upsert the change set of one batch day onto the orders table under ``root``, which
+    begins with ``stored``, and return it; keyless rows of that batch go to quarantine.
+    Only blocks of order numbers with a change are written anew."""
     batch = changes.where(F.col("batch_date") == date_lit(batch_date))
     valid, rejected = reject_null_keys(batch)
-    rejected.write.mode("overwrite").parquet(f"{load.quarantine_path}/batch_date={batch_date}")
-    merged = upsert(stored, latest_per_key(valid, order=("staged_at", "change_id")))
-    load.orders.write(conform(merged), [str(batch_date)])
-    return load.orders.read()
+    rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch_date={batch_date}")
+    table = BlockedOrders(spark, f"{root}/orders", ORDER_SCHEMA, block_orders)
+    table.create(conform(stored))
+    table.upsert(latest_per_key(valid, order=("staged_at", "change_id")), str(batch_date))
+    return table.read()
 
 
 def replay_batches(
@@ -227,34 +254,30 @@ def replay_batches(
     changes: DataFrame,
     max_batches: int | None = None,
     interrupt_next_write: bool = False,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Load the change sets one batch day at a time, in batch order: each day's
-    winning rows are computed, written and committed, and the day recorded in that
-    commit, before the next day is touched.
+    winning rows are computed, written and marked as loaded before the next day is
+    touched.
 
-    Days already recorded are skipped, so a rerun after a stop resumes at the
-    first day not recorded, and :func:`load_changes` can go on from there too.
+    Days already loaded are skipped, so a rerun after a stop resumes at the
+    first day that is not, and :func:`load_changes` can go on from there too.
     ``max_batches`` stops after that many days in this run; with
-    ``interrupt_next_write`` the next day's data files are written but never
-    committed, as a crash during the write would leave them.
+    ``interrupt_next_write`` the next day's rows are written but never
+    marked, as a crash right after the write would leave them.
     """
     load = OrdersLoad(spark, root)
-    table = load.orders
-    bootstrap_table(table, stored)
+    load.create(stored)
     staging, todo = _stage_pending(load, changes)
-    staged = read_staged(spark, staging)
     for i, batch_day in enumerate(todo):
-        winners = _winners(staged.where(F.col("batch_date") == date_lit(batch_day)))
+        # Reads the folder of that day only.
+        winners = winning_changes(read_staged(spark, staging).where(F.col("batch_date") == date_lit(batch_day)))
         if max_batches is not None and i >= max_batches:
             if interrupt_next_write:
-                winners.write.parquet(f"{root}/orders/data/uncommitted-{uuid.uuid4().hex[:8]}")
+                load.write(winners, batch_day)
             break
-        table.write_delta(winners, [*table.loaded_batches(), batch_day])
-        if table.delta_count() >= compact_every:
-            table.compact()
+        load.add(winners, [batch_day])
     remove_folder(spark, staging)
-    return table.read()
+    return load.read()
 
 
 def resume_point(orders: DataFrame | None) -> DataFrame:
@@ -310,20 +333,21 @@ def build_increment(numbered: DataFrame, as_of: dt.date | str, outcomes: Outcome
 
 
 def increment_updates(orders: DataFrame, batch: DataFrame, outcome: str | Column = "Delivered") -> DataFrame:
-    """The rows an increment changes, one per order number: the batch, plus
-    the carried open orders placed before the batch's last order day,
-    advanced with ``outcome``. A batch row wins over an advanced row of the
-    same key. An empty batch changes nothing."""
+    """The rows an increment changes, one per order number: the batch, plus the open
+    orders of the table. Open orders of either that were placed before the batch's last
+    order day are advanced with ``outcome``. A batch row wins over one of the table with
+    its key. An empty batch changes nothing."""
     # One scalar: the last order day of the batch.
     last_day = batch.agg(F.max(F.to_date("order_date")).alias("d")).first()["d"]
     if last_day is None:
         return conform(batch).limit(0)
-    carried = open_orders(orders).where(F.to_date("order_date") < F.lit(last_day))
-    advanced = advance_open_orders(carried, outcome)
-    advanced_only = advanced.join(batch.select("order_number"), "order_number", "left_anti")
-    updates = conform(batch).unionByName(conform(advanced_only))
-    # Stale open copies of one key advance to rows that may differ; keep one.
-    return latest_per_key(updates.withColumn("_rank", F.lit(0)), order=("_rank",))
+    due = F.to_date("order_date") < F.lit(last_day)
+    stays = F.col("delivery_date").isNotNull() | F.coalesce(~due, F.lit(True))
+    new = conform(batch.where(stays)).unionByName(advance_open_orders(open_orders(batch).where(due), outcome))
+    carried = advance_open_orders(open_orders(orders).where(due), outcome)
+    updates = new.withColumn("_new", F.lit(1)).unionByName(carried.withColumn("_new", F.lit(0)))
+    # Stale open copies of one key advance to rows that may differ; the greatest stays.
+    return latest_per_key(updates, order=("_new",))
 
 
 def apply_increment(orders: DataFrame, batch: DataFrame, outcome: str = "Delivered") -> DataFrame:

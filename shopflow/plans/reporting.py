@@ -17,7 +17,7 @@ from shopflow.operators.postcodes import district_deliveries
 from shopflow.operators.report import report_history, sales_report
 from shopflow.operators.upsert import merge_changes
 from shopflow.sources.files import read_snapshot, write_snapshot
-from shopflow.sources.store import VersionedTable, new_run_dir
+from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
 
 
@@ -51,11 +51,11 @@ def report_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_count_cube_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Save the order counts of every combination of dimensions as the table under
-    ``root``, in place of the last ones, and return it."""
-    table = VersionedTable(spark, root or f"{new_run_dir(spark, 'order_count_cube')}/counts")
-    table.write(metrics.count_cube(merged_orders(Tables(spark, folder))))
-    return table.read()
+    """Save the order counts of every combination of dimensions in the new folder
+    ``root`` and return them as saved."""
+    path, counts = root or new_run_dir(spark, "order_count_cube"), metrics.count_cube(merged_orders(Tables(spark, folder)))
+    counts.write.parquet(path)
+    return spark.read.schema(counts.schema).parquet(path)
 
 
 def district_delivery_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,25 +1,17 @@
-"""Where jobs write, and how a table is replaced without a reader ever seeing
-half of it.
+"""Where jobs write, and how they tell finished folders from half-written ones.
 
-Parquet has no transactional MERGE, and overwriting a path that the same plan
-reads fails after the old files are gone. A :class:`VersionedTable` therefore
-writes every new version of a table to a fresh folder and only then commits it
-by renaming a small JSON file into the table's ``_log`` folder. Readers follow
-the newest commit, so an interrupted write leaves the previous version intact
-and readable; the commit also records which batches the version contains, which
-is what lets an interrupted load resume without applying a batch twice.
-
-The log assumes one writer per table, as a daily load has.
+Spark puts a ``_SUCCESS`` file in a folder once all of a write is there (not when it
+replaces single partitions). Folders that
+hold several writes, one per load, have an empty file per finished load beside them.
+Readers take only what is marked, so a write that stopped is never seen; the next run
+writes it again in full.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -52,7 +44,6 @@ class _FS:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self.fs = self._Path(path).getFileSystem(conf)
-        self._IOUtils = jvm.org.apache.commons.io.IOUtils
 
     def path(self, p: str):
         return self._Path(p)
@@ -65,22 +56,16 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self._Path(p))]
 
-    def write_text(self, p: str, text: str) -> None:
-        out = self.fs.create(self._Path(p), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
 
-    def read_text(self, p: str) -> str:
-        stream = self.fs.open(self._Path(p))
-        try:
-            return self._IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+def mark_done(spark: SparkSession, folder: str, name: str) -> None:
+    """Record that the write ``name`` is complete, as an empty file in ``folder``."""
+    fs = _FS(spark, folder)
+    fs.fs.create(fs.path(f"{folder}/{name}"), True).close()
+
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self.fs.rename(self._Path(src), self._Path(dst)))
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -99,17 +84,12 @@ def write_clustered(
     """Write ``df`` partitioned by ``partition_col`` after range-partitioning
     it on (partition_col, *spread): each task then writes few partition
     folders (few files), while a very large partition value still spreads
-    over several tasks. With ``replace_partitions`` the partitions present in
-    ``df`` replace earlier ones at ``path`` and the others stay, so writing
-    the same rows again is idempotent."""
+    over several tasks. Replaces what is at ``path``; with ``replace_partitions`` only
+    the partitions present in ``df`` replace earlier ones and the others stay."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = df.repartitionByRange(n, partition_col, *spread)
-    writer = clustered.write.partitionBy(partition_col)
-    if replace_partitions:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("errorifexists")
-    writer.parquet(path)
+    mode = "dynamic" if replace_partitions else "static"
+    clustered.write.partitionBy(partition_col).mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -119,204 +99,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs = _FS(spark, path)
     return fs.exists(path) and bool(fs.fs.getFileStatus(fs.path(path)).isFile())
-
-
-# Deltas of a table that are merged into one once there are so many. The same
-# rule holds for loads, replays and streams; it changes what a read opens, never
-# what it returns.
-COMPACT_EVERY = 16
-
-
-class VersionedTable:
-    """A Parquet table kept as committed versions under one root folder.
-
-    A version is a base dataset plus an ordered list of deltas. A full write
-    makes a new base with no deltas. :meth:`write_delta` commits only the
-    rows that change - one row per key - so a small batch costs a small write
-    however large the table is; readers resolve each key to the delta row
-    with the greatest ``order`` tuple, which replaces every base row of that
-    key (merge on read). :meth:`compact` folds the deltas back.
-
-    With the default order (the commit sequence) the newest delta wins. A
-    table whose deltas may arrive out of order - a stream of change rows -
-    orders them by the change's own columns instead, and compacts its deltas
-    into one delta rather than into the base, so the order columns survive.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        partition_by: list[str] | None = None,
-        key: str | None = None,
-        order: tuple[str, ...] = ("_seq",),
-        pick: str = "max",
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.partition_by = partition_by or []
-        self.key = key
-        self.order = tuple(order)
-        # Whether the greatest (default) or the least order tuple wins a key.
-        self.pick = pick
-        self._fs = _FS(spark, self.root)
-        # The last commit this writer made or read; one writer per table.
-        self._last: dict | None = None
-
-    # -- commits -----------------------------------------------------------
-    def _log_dir(self) -> str:
-        return f"{self.root}/_log"
-
-    def _versions(self) -> list[int]:
-        names = self._fs.list_names(self._log_dir())
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def latest_commit(self) -> dict | None:
-        if self._last is not None:
-            return self._last
-        versions = self._versions()
-        if not versions:
-            return None
-        text = self._fs.read_text(f"{self._log_dir()}/{versions[-1]}.json")
-        self._last = json.loads(text)
-        return self._last
-
-    def exists(self) -> bool:
-        return self.latest_commit() is not None
-
-    def loaded_batches(self) -> list[str]:
-        commit = self.latest_commit()
-        return list(commit.get("batches", [])) if commit else []
-
-    def _next_version(self) -> int:
-        commit = self.latest_commit()
-        return commit["version"] + 1 if commit else 0
-
-    def _data_path(self, version: int) -> str:
-        return f"{self.root}/data/{version:08d}-{uuid.uuid4().hex[:8]}"
-
-    def _commit(self, version: int, commit: dict) -> None:
-        tmp = f"{self._log_dir()}/.{version}-{uuid.uuid4().hex[:8]}.tmp"
-        self._fs.write_text(tmp, json.dumps(commit))
-        if not self._fs.rename(tmp, f"{self._log_dir()}/{version}.json"):
-            raise RuntimeError(f"another writer committed version {version} of {self.root}")
-        self._last = commit
-
-    # -- data --------------------------------------------------------------
-    def read(self) -> DataFrame:
-        commit = self.latest_commit()
-        if commit is None:
-            raise FileNotFoundError(f"table {self.root} has no committed version")
-        cols = commit["columns"]
-        base = self._read_base(commit)
-        deltas = commit.get("deltas", [])
-        if not deltas:
-            return base
-        winners = self._resolve(self._delta_rows(deltas), cols)
-        kept = base.join(winners.select(self.key), self.key, "left_anti")
-        return kept.unionByName(winners.select(*cols))
-
-    def _read_base(self, commit: dict) -> DataFrame:
-        return self._read_path(commit["path"], commit.get("schema")).select(*commit["columns"])
-
-    def _read_path(self, path: str, schema_json: str | None) -> DataFrame:
-        """Read with the schema recorded at commit time, skipping inference."""
-        reader = self.spark.read
-        if schema_json:
-            reader = reader.schema(T.StructType.fromJson(json.loads(schema_json)))
-        return reader.parquet(path)
-
-    def _delta_rows(self, deltas: list[dict]) -> DataFrame:
-        """All delta rows, read as one relation."""
-        reader = self.spark.read.schema(T.StructType.fromJson(json.loads(deltas[-1]["schema"])))
-        return reader.parquet(*[d["path"] for d in deltas])
-
-    def _resolve(self, rows: DataFrame, cols: list[str]) -> DataFrame:
-        """One row per key: the one with the greatest order tuple (a map-side
-        partial max, so a key changed by many deltas is never gathered)."""
-        extra = [c for c in self.order if c not in cols]
-        payload = F.struct(*[F.col(c) for c in [*cols, *extra]])
-        agg = F.min if self.pick == "min" else F.max
-        best = agg(F.struct(*[F.col(c) for c in self.order], payload.alias("row"))).alias("w")
-        return rows.groupBy(self.key).agg(best).select(*[F.col(f"w.row.{c}").alias(c) for c in [*cols, *extra]])
-
-    def read_deltas(self) -> DataFrame | None:
-        """The resolved delta rows (with their order columns), or None."""
-        commit = self.latest_commit()
-        deltas = (commit or {}).get("deltas", [])
-        if not deltas:
-            return None
-        return self._resolve(self._delta_rows(deltas), commit["columns"])
-
-    def write(self, df: DataFrame, batches: list[str] | None = None, info: dict | None = None) -> str:
-        """Write ``df`` as the next version (a new base, no deltas) and commit
-        it. ``batches`` is the complete list of batches it contains."""
-        version = self._next_version()
-        data_path = self._data_path(version)
-        writer = df.write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(data_path)
-        self._commit(version, {
-            "version": version,
-            "path": data_path,
-            "columns": df.columns,
-            "schema": df.schema.json(),
-            "batches": sorted(batches or []),
-            **(info or {}),
-        })
-        return data_path
-
-    def write_delta(
-        self,
-        updates: DataFrame,
-        batches: list[str] | None = None,
-        info: dict | None = None,
-    ) -> None:
-        """Write ``updates`` (one row per key) and commit them as a new delta
-        on top of the current version."""
-        path = self._data_path(self._next_version())
-        if self.order == ("_seq",):
-            updates = updates.withColumn("_seq", F.lit(self._next_version()).cast("bigint"))
-        if self.key is None:
-            raise ValueError("a table with deltas needs a key")
-        commit = self.latest_commit()
-        if commit is None:
-            raise FileNotFoundError(f"table {self.root} has no base version")
-        updates.write.mode("errorifexists").parquet(path)
-        version = self._next_version()
-        self._commit(version, {
-            **{k: v for k, v in commit.items() if k not in ("version", "batches", "deltas")},
-            "version": version,
-            "deltas": [
-                *commit.get("deltas", []),
-                {"path": path, "version": version, "schema": updates.schema.json()},
-            ],
-            "batches": sorted(batches if batches is not None else commit.get("batches", [])),
-            **(info or {}),
-        })
-
-    def delta_count(self) -> int:
-        commit = self.latest_commit()
-        return len((commit or {}).get("deltas", []))
-
-    def compact(self, info: dict | None = None) -> None:
-        """Fold the deltas away: into a new base when they are ordered by
-        commit sequence, else into a single delta over the same base, which
-        keeps the order columns for deltas still to come."""
-        commit = self.latest_commit()
-        if commit is None or not commit.get("deltas"):
-            return
-        if self.order == ("_seq",):
-            self.write(self.read(), commit.get("batches", []), info)
-            return
-        merged = self.read_deltas()
-        version = self._next_version()
-        path = self._data_path(version)
-        merged.write.mode("errorifexists").parquet(path)
-        self._commit(version, {
-            **{k: v for k, v in commit.items() if k not in ("version", "deltas")},
-            "version": version,
-            "deltas": [{"path": path, "version": version, "schema": merged.schema.json()}],
-            **(info or {}),
-        })

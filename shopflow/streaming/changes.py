@@ -14,151 +14,151 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shopflow.operators.report import sales_report
-from shopflow.operators.upsert import CHANGE_ORDER, latest_per_key, reject_null_keys
-from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA, conform
+from shopflow.operators.report import breakdown_counts, merged_counts, report_from_counts
+from shopflow.operators.upsert import CHANGE_ORDER, reject_null_keys
+from shopflow.plans.loads import OrdersLoad, winning_changes
+from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
+from shopflow.sources.blocks import BLOCK_ORDERS, BlockedOrders
 from shopflow.sources.files import read_snapshot, write_snapshot
-from shopflow.sources.store import COMPACT_EVERY, VersionedTable, new_run_dir
+from shopflow.sources.store import is_complete, new_run_dir
 from shopflow.sources.tables import Tables
-from shopflow.streaming.common import batch_done, file_stream, run_until_caught_up
+from shopflow.streaming.common import file_stream, run_until_caught_up
 
-WINNER_COLUMNS = [*CHANGE_ORDER, *ORDER_COLUMNS]
 FIRST_SEEN_COLUMNS = ["order_number", "batch_date", "staged_at", "change_id", "order_date"]
 
 
-class ChangeStreamState:
-    """Folders of one change stream: the orders table, the quarantine and the
-    stream checkpoint.
-
-    The orders table is a merge-on-read table over the stored orders: the
-    stored dataset is copied as its base and every
-    micro-batch commits only its winning change rows as a delta. Deltas keep
-    their change ordering columns, and readers resolve each key to the delta
-    row with the greatest (batch_date, staged_at, change_id), so the order in
-    which micro-batches arrive does not matter. Every few micro-batches the
-    deltas are merged into one.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.orders = VersionedTable(spark, f"{root}/orders", key="order_number", order=CHANGE_ORDER)
-        self.checkpoint = f"{root}/checkpoint"
-        self.quarantine = f"{root}/quarantine"
-
-    def bootstrap(self, stored: DataFrame | str) -> None:
-        if self.orders.exists():
-            return
-        if isinstance(stored, str):
-            stored = self.spark.read.schema(ORDER_SCHEMA).parquet(stored)
-        self.orders.write(conform(stored))
-
-
-def batch_winners(batch: DataFrame) -> DataFrame:
-    """The winning change row of every key in one micro-batch, with its
-    ordering columns."""
-    return latest_per_key(batch.select(*WINNER_COLUMNS), order=CHANGE_ORDER, columns=WINNER_COLUMNS)
-
-
 def upsert_stream(
     spark: SparkSession,
     stored: DataFrame | str,
     changes_path: str,
     root: str,
     max_files_per_trigger: int | None = None,
-    on_batch=None,
-    compact_every: int = COMPACT_EVERY,
-) -> ChangeStreamState:
+) -> OrdersLoad:
     """Consume the change files under ``changes_path`` and keep the orders
-    table under ``root`` current. ``on_batch(state, orders)`` runs after each
-    micro-batch is committed."""
-    state = ChangeStreamState(spark, root)
-    state.bootstrap(stored)
+    table under ``root`` current. Each micro-batch adds its winning rows as one load,
+    named by its number, so a micro-batch that is repeated after a stop replaces its own."""
+    load = OrdersLoad(spark, root)
+    load.create(stored)
     stream = file_stream(spark, changes_path, CHANGE_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(state.orders, batch_id):
-            # Committed before a stop; what follows a commit may be missing.
-            if on_batch is not None:
-                on_batch(state, state.orders.read())
-            return
         valid, rejected = reject_null_keys(batch)
-        rejected.write.mode("overwrite").parquet(f"{state.quarantine}/batch={batch_id}")
-        state.orders.write_delta(batch_winners(valid), info={"stream_batch": batch_id})
-        if state.orders.delta_count() >= compact_every:
-            state.orders.compact(info={"stream_batch": batch_id})
-        if on_batch is not None:
-            on_batch(state, state.orders.read())
+        rejected.write.mode("overwrite").parquet(f"{load.quarantine_path}/batch={batch_id}")
+        load.add(winning_changes(valid), [f"stream-{batch_id}"])
 
-    run_until_caught_up(stream.writeStream.foreachBatch(process), state.checkpoint)
-    return state
+    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/checkpoint")
+    return load
 
 
 def stream_change_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     root = new_run_dir(spark, "stream_change_upsert")
-    return upsert_stream(spark, t.path("shop_orders"), t.path("order_changes"), root).orders.read()
+    return upsert_stream(spark, t.path("shop_orders"), t.path("order_changes"), root).read()
 
 
-def stream_report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the report snapshot after every micro-batch of changes; the
-    result is the last snapshot."""
-    t = Tables(spark, folder)
-    root = new_run_dir(spark, "stream_report_refresh")
+def report_stream(
+    spark: SparkSession,
+    stored: DataFrame,
+    changes_path: str,
+    postcodes: DataFrame,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    block_orders: int = BLOCK_ORDERS,
+) -> DataFrame:
+    """Keep the sales report current while changes stream in, and return it.
+
+    The report's counts are kept, not computed again: a micro-batch takes away what the
+    rows it replaces had counted for, and adds its own. To find those rows it reads only
+    the blocks of order numbers it touches. Everything a micro-batch writes is named by
+    its number and written before the table changes, so repeating it after a stop
+    gives the same counts. The report is saved under ``root`` after each micro-batch.
+    """
+    columns = [f for f in CHANGE_SCHEMA if f.name in CHANGE_ORDER]
+    table = BlockedOrders(spark, f"{root}/orders", T.StructType([*ORDER_SCHEMA, *columns]), block_orders)
+    table.create(stored.select(*ORDER_COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in columns]))
     snapshot = f"{root}/snapshot"
-    postcodes = t.postcode_ids
+    first = f"{root}/counts/stored"
+    if not is_complete(spark, first):
+        breakdown_counts(stored).write.mode("overwrite").parquet(first)
+    schema = spark.read.parquet(first).schema
+
+    def counts_after(batch_id: int) -> str:
+        return first if batch_id < 0 else f"{root}/counts/batch={batch_id}"
 
-    def refresh(state: ChangeStreamState, orders: DataFrame) -> None:
-        write_snapshot(sales_report(orders, postcodes), snapshot)
+    def save(path: str) -> None:
+        write_snapshot(report_from_counts(spark.read.schema(schema).parquet(path), postcodes), snapshot)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        path, name = counts_after(batch_id), f"batch={batch_id}"
+        winners = winning_changes(batch).select(*ORDER_COLUMNS, *CHANGE_ORDER)
+        before = table.touched_by(winners).join(winners.select("order_number"), "order_number", "left_semi")
+        rank = F.struct(*CHANGE_ORDER)
+        newest = before.groupBy("order_number").agg(F.max(rank).alias("newest"))
+        # A change that is older than its order's row, or already there, changes nothing.
+        newer = winners.join(newest, "order_number", "left").where(F.col("newest").isNull() | (rank > F.col("newest")))
+        staged = f"{root}/updates/{name}"
+        if not is_complete(spark, staged):
+            newer.drop("newest").write.mode("overwrite").parquet(staged)
+        updates = spark.read.schema(table.schema).parquet(staged)
+        if not is_complete(spark, path):
+            replaced = before.join(updates.select("order_number"), "order_number", "left_semi")
+            signed = updates.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+            last = spark.read.schema(schema).parquet(counts_after(batch_id - 1))
+            merged_counts(last.unionByName(breakdown_counts(signed, "sign"))).write.mode("overwrite").parquet(path)
+        table.upsert(updates, name)
+        save(path)
 
-    state = upsert_stream(spark, t.path("shop_orders"), t.path("order_changes"), root, on_batch=refresh)
-    if state.orders.delta_count() == 0:
-        refresh(state, state.orders.read())
+    stream = file_stream(spark, changes_path, CHANGE_SCHEMA, max_files_per_trigger)
+    if not is_complete(spark, snapshot):
+        save(first)  # there may be no changes at all
+    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/checkpoint")
     return read_snapshot(spark, snapshot)
 
 
-def new_orders_stream(
-    spark: SparkSession, stored: DataFrame, changes_path: str, root: str, max_files_per_trigger: int | None = None
-) -> VersionedTable:
-    """Keep the first change row of every order number not in ``stored``.
+def stream_report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The report after the last micro-batch of changes."""
+    t = Tables(spark, folder)
+    root = new_run_dir(spark, "stream_report_refresh")
+    return report_stream(spark, t.shop_orders, t.path("order_changes"), t.postcode_ids, root)
+
 
-    Each micro-batch commits the earliest row of each new key it saw as a
-    delta; readers keep the least (batch_date, staged_at, change_id) per key
-    over all deltas, so a row that arrives late still counts on the day of
-    the order's first change.
+def first_changes_stream(
+    spark: SparkSession, changes_path: str, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The first change row of every order number in the change files.
+
+    Each micro-batch writes the earliest row of each key it saw to a folder of its own;
+    the least (batch_date, staged_at, change_id) per key over all of them counts, so a
+    row that arrives late still counts on the day of the order's first change.
     """
-    first_seen = VersionedTable(spark, f"{root}/first_seen", key="order_number", order=CHANGE_ORDER, pick="min")
-    if not first_seen.exists():
-        first_seen.write(spark.createDataFrame([], CHANGE_SCHEMA).select(*FIRST_SEEN_COLUMNS))
-    stream = file_stream(spark, changes_path, CHANGE_SCHEMA, max_files_per_trigger)
-    stored_keys = stored.select("order_number")
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        first = F.min(F.struct("batch_date", "staged_at", "change_id", "order_date")).alias("f")
+        return rows.where("order_number IS NOT NULL").groupBy("order_number").agg(first).select("order_number", "f.*")
+
+    seen = f"{root}/first_seen"
+    # So that there is something to read if no change ever comes.
+    schema = T.StructType([CHANGE_SCHEMA[c] for c in FIRST_SEEN_COLUMNS])
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{seen}/batch=-1")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(first_seen, batch_id):
-            return
-        new = (
-            batch.where(F.col("order_number").isNotNull())
-            .join(stored_keys, "order_number", "left_anti")
-            .select(*FIRST_SEEN_COLUMNS)
-        )
-        first = new.groupBy("order_number").agg(
-            F.min(F.struct("batch_date", "staged_at", "change_id", "order_date")).alias("f")
-        ).select("order_number", "f.*")
-        first_seen.write_delta(first, info={"stream_batch": batch_id})
-        if first_seen.delta_count() >= COMPACT_EVERY:
-            first_seen.compact(info={"stream_batch": batch_id})
+        earliest(batch).write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
 
+    stream = file_stream(spark, changes_path, CHANGE_SCHEMA, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/checkpoint")
-    return first_seen
+    return earliest(spark.read.schema(schema).parquet(seen))
 
 
 def stream_new_orders_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """New orders per order day: those whose first row came with the changes. The
+    stored orders are read once, at the end, not in every micro-batch."""
     t = Tables(spark, folder)
     root = new_run_dir(spark, "stream_new_orders_by_day")
-    first = new_orders_stream(spark, t.shop_orders, t.path("order_changes"), root).read()
+    first = first_changes_stream(spark, t.path("order_changes"), root)
     day = F.to_date("order_date")
-    return first.groupBy(day.alias("order_day")).agg(
+    return first.join(t.shop_orders.select("order_number"), "order_number", "left_anti").groupBy(day.alias("order_day")).agg(
         F.count(F.lit(1)).alias("new_orders"),
         F.count_if(F.col("batch_date") > day).alias("late_orders"),
     )

@@ -5,9 +5,8 @@ number of files per micro-batch, and a checkpoint folder that records which
 files each micro-batch consumed. A restart with the same checkpoint resumes
 after the last committed micro-batch, so no row is read twice or skipped.
 
-Sinks written from ``foreachBatch`` are made idempotent by recording the
-micro-batch id in the commit of the table they update: a micro-batch that is
-replayed after a failure finds its id already committed and does nothing.
+Sinks written from ``foreachBatch`` put each micro-batch in a folder named by its
+number: one that is repeated after a failure replaces what it had written.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from shopflow.sources.store import VersionedTable, is_file
+from shopflow.sources.store import is_file
 
 
 def file_stream(
@@ -41,9 +40,3 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def batch_done(table: VersionedTable, batch_id: int) -> bool:
-    """Whether micro-batch ``batch_id`` is already committed to ``table``."""
-    commit = table.latest_commit()
-    return commit is not None and commit.get("stream_batch", -1) >= batch_id

@@ -2,19 +2,16 @@
 lines to quarantine and keep the good rows, one per distinct submission.
 
 A resent line may arrive far from its first copy, in either order. The
-stream therefore keeps the good rows as a table keyed by the seven parsed
-values, resolved to the smallest line_id seen so far; each micro-batch adds a
-delta and readers take the ``min``, which is idempotent under replay.
+stream therefore writes each micro-batch's good rows to a folder named by its number,
+and readers keep the smallest line_id of equal submissions over all of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopflow.operators.intake import (
     INTAKE_COLUMNS,
-    INTAKE_FIELDS,
     bad_lines,
     classify_lines,
     drop_resent,
@@ -22,12 +19,9 @@ from shopflow.operators.intake import (
     product_spellings,
 )
 from shopflow.schema import INTAKE_LINE_SCHEMA
-from shopflow.sources.store import COMPACT_EVERY, VersionedTable, new_run_dir
+from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
-from shopflow.streaming.common import batch_done, file_stream, run_until_caught_up
-
-
-SUBMISSION = "_submission"
+from shopflow.streaming.common import file_stream, run_until_caught_up
 
 
 def intake_stream(
@@ -36,47 +30,29 @@ def intake_stream(
     orders: DataFrame,
     root: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> VersionedTable:
-    """Consume the intake line files under ``lines_path``; bad lines go to a
-    quarantine folder per micro-batch, and each micro-batch commits its good
-    submissions (one per distinct set of seven parsed values, with its
-    smallest line id) as a delta. Readers keep the smallest line id per
-    submission over all deltas. Read the result with :func:`good_submissions`.
-    """
-    good_table = VersionedTable(spark, f"{root}/good", key=SUBMISSION, order=("line_id",), pick="min")
+) -> DataFrame:
+    """Consume the intake line files under ``lines_path`` and return the good
+    submissions: one per distinct set of parsed values, with its smallest line id. Bad
+    lines go to a quarantine folder per micro-batch."""
     # The product spellings come from the stored orders; computed once and
     # kept for the life of the stream (a few rows).
     spellings = product_spellings(orders).cache()
-    if not good_table.exists():
-        empty = good_rows(classify_lines(spark.createDataFrame([], INTAKE_LINE_SCHEMA), spellings))
-        good_table.write(_keyed(drop_resent(empty)))
-    stream = file_stream(spark, lines_path, INTAKE_LINE_SCHEMA, max_files_per_trigger)
+    empty = good_rows(classify_lines(spark.createDataFrame([], INTAKE_LINE_SCHEMA), spellings))
+    # So that there is something to read if no line ever comes.
+    empty.write.mode("overwrite").parquet(f"{root}/good/batch=-1")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(good_table, batch_id):
-            return
         classified = classify_lines(batch, spellings)
         bad_lines(classified).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        good_table.write_delta(_keyed(drop_resent(good_rows(classified))), info={"stream_batch": batch_id})
-        if good_table.delta_count() >= compact_every:
-            good_table.compact(info={"stream_batch": batch_id})
+        drop_resent(good_rows(classified)).write.mode("overwrite").parquet(f"{root}/good/batch={batch_id}")
 
+    stream = file_stream(spark, lines_path, INTAKE_LINE_SCHEMA, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/checkpoint")
     spellings.unpersist()
-    return good_table
-
-
-def _keyed(rows: DataFrame) -> DataFrame:
-    """Good rows with their submission key: the seven parsed values."""
-    return rows.select(F.struct(*INTAKE_FIELDS).alias(SUBMISSION), *INTAKE_COLUMNS)
-
-
-def good_submissions(table: VersionedTable) -> DataFrame:
-    return table.read().select(*INTAKE_COLUMNS)
+    return drop_resent(spark.read.schema(empty.schema).parquet(f"{root}/good")).select(*INTAKE_COLUMNS)
 
 
 def stream_intake_conform_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     root = new_run_dir(spark, "stream_intake_conform")
-    return good_submissions(intake_stream(spark, t.path("intake_lines"), t.shop_orders, root))
+    return intake_stream(spark, t.path("intake_lines"), t.shop_orders, root)

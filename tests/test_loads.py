@@ -5,6 +5,7 @@ an interrupted write, and the daily refresh's same-day rerun."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from conftest import as_multiset, data_dir
 from shopflow.operators.report import counts_to_map, sales_report
 from shopflow.operators.upsert import latest_per_key, merge_changes, upsert
 from shopflow.plans import auditing, loading, loads
-from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
-from shopflow.sources.store import VersionedTable, new_run_dir
+from shopflow.schema import CHANGE_SCHEMA, ORDER_SCHEMA
+from shopflow.sources.blocks import BlockedOrders
+from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
 
 D = dt.date
@@ -79,11 +81,10 @@ def test_load_job_quarantines_and_reruns_without_loading_twice(spark):
     root = new_run_dir(spark, "test_load")
     stored, changes = stored_frame(spark), changes_frame(spark)
     first = loads.load_changes(spark, root, stored, changes).collect()
-    table = VersionedTable(spark, f"{root}/orders", key="order_number")
-    versions = table.latest_commit()["version"]
+    loaded, files = loads.OrdersLoad(spark, root).loaded(), data_files(root)
     again = loads.load_changes(spark, root, stored, changes).collect()
     assert as_multiset(first) == as_multiset(again)
-    assert VersionedTable(spark, f"{root}/orders", key="order_number").latest_commit()["version"] == versions
+    assert loads.OrdersLoad(spark, root).loaded() == loaded and data_files(root) == files
     quarantined = spark.read.parquet(f"{root}/quarantine")
     assert quarantined.count() == 1 and quarantined.first()["change_id"] == 13
     open_rows = loading.open_orders_table(spark, root).collect()
@@ -106,34 +107,46 @@ def test_interrupted_replay_resumes_to_the_same_table(spark):
         assert as_multiset(partial.collect()) == as_multiset(merge_changes(stored, first_days).collect())
         done = loads.replay_batches(spark, root, stored, changes)
         assert as_multiset(done.collect()) == want
-        table = VersionedTable(spark, f"{root}/orders", key="order_number")
-        assert table.loaded_batches() == ["2026-10-01", "2026-10-02"]
-
-
-def test_uncommitted_write_leaves_previous_version(spark):
-    root = new_run_dir(spark, "test_versions")
-    table = VersionedTable(spark, root, key="order_number")
-    table.write(stored_frame(spark), ["a"])
-    # Data files of a next version that never got its commit.
-    stored_frame(spark).limit(1).write.parquet(f"{root}/data/99999999-orphan")
-    fresh = VersionedTable(spark, root, key="order_number")
-    assert fresh.read().count() == 4 and fresh.loaded_batches() == ["a"]
-
-
-def test_deltas_resolve_by_order_columns(spark):
-    root = new_run_dir(spark, "test_deltas")
-    table = VersionedTable(spark, root, key="order_number", order=("batch_date", "staged_at", "change_id"))
-    table.write(stored_frame(spark))
-    cols = ["batch_date", "staged_at", "change_id", *ORDER_COLUMNS]
-    late = changes_frame(spark).where(F.col("change_id") == 15).select(*cols)
-    early = changes_frame(spark).where(F.col("change_id") == 10).dropDuplicates(["change_id"]).select(*cols)
-    table.write_delta(late)
-    table.write_delta(early)  # arrives later but is older: must not win
-    rows = [r for r in table.read().collect() if r["order_number"] == "00000002"]
-    assert len(rows) == 1 and rows[0]["order_quantity"] == 21
-    table.compact()
-    rows = [r for r in table.read().collect() if r["order_number"] == "00000002"]
-    assert len(rows) == 1 and rows[0]["order_quantity"] == 21
+        assert loads.OrdersLoad(spark, root).loaded() == ["2026-10-01", "2026-10-02"]
+
+
+def test_unfinished_loads_are_not_read(spark):
+    root = new_run_dir(spark, "test_unfinished")
+    load = loads.OrdersLoad(spark, root)
+    assert load.create(stored_frame(spark)) and not load.create(stored_frame(spark).limit(1))
+    rows = loads.winning_changes(changes_frame(spark))
+    load.write(rows, "2026-10-01")
+    assert as_multiset(load.read().collect()) == as_multiset(stored_frame(spark).collect())
+    load.add(rows.where("change_id = 14"), ["2026-10-02"])
+    assert {r["order_number"] for r in load.read().collect()} == {f"0000000{i}" for i in (1, 2, 3, 4)}
+    assert load.read().where("order_quantity = 21").isEmpty()
+
+
+def test_upsert_leaves_untouched_blocks_alone(spark):
+    root = new_run_dir(spark, "test_blocks")
+    rows = [order(f"{i:08d}", 1) for i in range(40)] + [order("x1", 1), order("00000039", 2)]
+    stored = spark.createDataFrame(rows, ORDER_SCHEMA)
+    table = BlockedOrders(spark, root, ORDER_SCHEMA, block_orders=10)
+    table.create(stored)
+    before = data_files(f"{root}/blocks")
+    updates = spark.createDataFrame([order("00000012", 9), order("00000039", 8), order("00000045", 7)], ORDER_SCHEMA)
+    table.upsert(updates, "one")
+    want = as_multiset(upsert(stored, updates).collect())
+    assert as_multiset(table.read().collect()) == want
+    block = lambda f: f.split("block=")[1].split("/")[0]
+    after = data_files(f"{root}/blocks")
+    assert {block(f) for f in before & after} == {"-1", "0", "2"} and {block(f) for f in after - before} == {"1", "3", "4"}
+    # Repeated after a stop while the blocks were replaced.
+    spark.createDataFrame([order("00000012", 1)], ORDER_SCHEMA).write.mode("overwrite").parquet(f"{root}/blocks/block=1")
+    table.upsert(updates, "one")
+    assert as_multiset(table.read().collect()) == want
+
+
+def data_files(root: str) -> set[str]:
+    found = set()
+    for folder, _, names in os.walk(root.removeprefix("file:")):
+        found |= {os.path.join(folder, n) for n in names if n.startswith("part-") and "/staging/" not in folder and "/quarantine/" not in folder}
+    return found
 
 
 def test_daily_refresh_same_day_rerun_loads_nothing(spark):
@@ -141,35 +154,42 @@ def test_daily_refresh_same_day_rerun_loads_nothing(spark):
     root = new_run_dir(spark, "test_refresh")
     args = (t.path("shop_orders"), t.order_changes, t.intake_lines, t.postcode_ids, "2027-01-09", f"{root}/snapshot")
     first = loading.daily_refresh(spark, root, *args).collect()[0].asDict()
-    table = VersionedTable(spark, f"{root}/orders", key="order_number")
-    version = table.latest_commit()["version"]
-    assert any(b.startswith("intake:") for b in table.loaded_batches())
+    loaded = loads.OrdersLoad(spark, root).loaded()
+    assert "intake-2027-01-09" in loaded
     second = loading.daily_refresh(spark, root, *args).collect()[0].asDict()
     assert first == second
-    assert VersionedTable(spark, f"{root}/orders", key="order_number").latest_commit()["version"] == version
+    assert loads.OrdersLoad(spark, root).loaded() == loaded
 
 
-def test_increment_laws(spark):
-    path = data_dir("sf0.001")
-    t = Tables(spark, path)
-    merged = merge_changes(t.shop_orders, t.order_changes)
-    empty = spark.createDataFrame([], ORDER_SCHEMA)
-    assert as_multiset(loads.apply_increment(merged, empty).collect()) == as_multiset(merged.collect())
-    result = loading.apply_increment_job(spark, path)
-    intake_keys = {r["order_number"] for r in loading.intake_order_numbers_job(spark, path).collect()}
-    still_open = result.where(F.col("delivery_date").isNull()).collect()
-    # Every carried open order was advanced; only new intake rows stay open.
-    assert all(r["order_number"] in intake_keys for r in still_open)
+@pytest.mark.parametrize("job", [loading.apply_increment_job, loading.increment_with_drawn_outcomes_job])
+def test_increment_leaves_no_older_order_open(spark, job):
+    path = data_dir("sf0.01")
+    last = job(spark, path).selectExpr(
+        "max(CAST(order_date AS DATE)) AS day", "max(CASE WHEN delivery_date IS NULL THEN CAST(order_date AS DATE) END) AS open",
+        "min(CASE WHEN delivery_date IS NULL THEN CAST(order_date AS DATE) END) AS first_open",
+    ).first()
+    assert last["day"] == last["open"] == last["first_open"]
+
+
+def test_increment_rows(spark):
+    open_order = lambda key, day: (*order(key, 1, None, day)[:7], "Order Received", day, None, None)
+    old, new = TS(2026, 10, 1, 9), TS(2026, 10, 3, 9)
+    orders = spark.createDataFrame([open_order("00000001", old), open_order("00000002", new), order("00000003", 1)], ORDER_SCHEMA)
+    batch = spark.createDataFrame([open_order("00000004", old), open_order("00000005", new), order("00000001", 5)], ORDER_SCHEMA)
+    assert as_multiset(loads.apply_increment(orders, batch.limit(0)).collect()) == as_multiset(orders.collect())
+    rows = {r["order_number"]: r for r in loads.apply_increment(orders, batch).collect()}
+    assert {k for k, r in rows.items() if r["delivery_date"] is None} == {"00000002", "00000005"}
+    assert rows["00000001"]["order_quantity"] == 5
+    assert (rows["00000004"]["dispatch_status"], rows["00000004"]["delivery_status"]) == ("Dispatched", "Delivered")
 
 
 def test_late_change_set_never_wins_over_a_newer_row(spark):
     stored, changes = stored_frame(spark), changes_frame(spark)
     want = as_multiset(merge_changes(stored, changes).collect())
     early, late = (changes.where(f"batch_date {op} DATE'2026-10-02'") for op in ("<", ">="))
-    for compact_every in (1, 100):
-        root = new_run_dir(spark, "test_late")
-        loads.load_changes(spark, root, stored, late, compact_every)
-        assert as_multiset(loads.load_changes(spark, root, stored, early, compact_every).collect()) == want
+    root = new_run_dir(spark, "test_late")
+    loads.load_changes(spark, root, stored, late)
+    assert as_multiset(loads.load_changes(spark, root, stored, early).collect()) == want
     # A daily load goes on where a replay stopped.
     root = new_run_dir(spark, "test_late")
     loads.replay_batches(spark, root, stored, changes, max_batches=1)

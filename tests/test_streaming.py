@@ -9,15 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import as_multiset, data_dir
+from shopflow.operators.history import new_orders_by_day
 from shopflow.operators.intake import conform_intake
 from shopflow.operators.report import sales_report
 from shopflow.operators.upsert import merge_changes
 from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
-from shopflow.streaming.changes import new_orders_stream, upsert_stream
-from shopflow.streaming.intake import good_submissions, intake_stream
-from shopflow.operators.history import new_orders_by_day
-from shopflow.streaming.changes import stream_report_refresh_job
+from shopflow.streaming.changes import first_changes_stream, report_stream, upsert_stream
+from shopflow.streaming.intake import intake_stream
 from shopflow.streaming.requests import hourly_request_counts, request_count_stream
 
 
@@ -37,7 +36,7 @@ def test_change_stream_out_of_order_equals_batch_load(spark, folder):
     src = f"{root}/input"
     split_into_files(t.order_changes, src, "staged_at")
     state = upsert_stream(spark, t.shop_orders, src, f"{root}/stream", max_files_per_trigger=1)
-    got = state.orders.read().collect()
+    got = state.read().collect()
     want = merge_changes(t.shop_orders, t.order_changes).collect()
     assert as_multiset(got) == as_multiset(want)
 
@@ -56,8 +55,8 @@ def test_change_stream_restart_resumes(spark):
     # A third run with nothing new changes nothing.
     again = upsert_stream(spark, t.shop_orders, src, f"{root}/stream", max_files_per_trigger=1)
     want = as_multiset(merge_changes(t.shop_orders, changes).collect())
-    assert as_multiset(state.orders.read().collect()) == want
-    assert as_multiset(again.orders.read().collect()) == want
+    assert as_multiset(state.read().collect()) == want
+    assert as_multiset(again.read().collect()) == want
 
 
 def test_new_orders_stream_equals_batch_count(spark):
@@ -65,7 +64,8 @@ def test_new_orders_stream_equals_batch_count(spark):
     root = new_run_dir(spark, "test_new_orders_stream")
     src = f"{root}/input"
     split_into_files(t.order_changes, src, "staged_at")
-    first = new_orders_stream(spark, t.shop_orders, src, f"{root}/stream", max_files_per_trigger=1).read()
+    first = first_changes_stream(spark, src, f"{root}/stream", max_files_per_trigger=1)
+    first = first.join(t.shop_orders, "order_number", "left_anti")
     day = F.to_date("order_date")
     got = first.groupBy(day.alias("order_day")).agg(
         F.count(F.lit(1)).alias("new_orders"), F.count_if(F.col("batch_date") > day).alias("late_orders")
@@ -79,7 +79,7 @@ def test_intake_stream_keeps_smallest_line_of_resent_copies(spark):
     src = f"{root}/input"
     # Highest line ids first: resent copies arrive before their originals.
     split_into_files(t.intake_lines, src, "line_id")
-    got = good_submissions(intake_stream(spark, src, t.shop_orders, f"{root}/stream", max_files_per_trigger=1))
+    got = intake_stream(spark, src, t.shop_orders, f"{root}/stream", max_files_per_trigger=1)
     want, _ = conform_intake(t.intake_lines, t.shop_orders)
     assert as_multiset(got.collect()) == as_multiset(want.collect())
 
@@ -94,9 +94,17 @@ def test_request_count_stream_counts_late_rows(spark):
     assert as_multiset(got.collect()) == as_multiset(hourly_request_counts(t.query_requests).collect())
 
 
-def test_report_refresh_stream_ends_at_merged_report(spark):
-    path = data_dir("sf0.001")
-    t = Tables(spark, path)
-    got = stream_report_refresh_job(spark, path).collect()[0].asDict()
-    want = sales_report(merge_changes(t.shop_orders, t.order_changes), t.postcode_ids).collect()[0].asDict()
-    assert got == want
+def test_report_stream_equals_the_report_after_every_micro_batch(spark):
+    t = Tables(spark, data_dir("odd"))
+    root = new_run_dir(spark, "test_report_stream")
+    # Newest changes first, and the last part repeats the one before.
+    parts = [t.order_changes.where(f"pmod(hash(order_number, batch_date), 3) = {i}") for i in (0, 1, 2)] + [
+        t.order_changes.where("pmod(hash(order_number, batch_date), 3) = 2")
+    ]
+    arrived = None
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{root}/input")
+        arrived = part if arrived is None else arrived.unionByName(part)
+        got = report_stream(spark, t.shop_orders, f"{root}/input", t.postcode_ids, f"{root}/stream", block_orders=5000)
+        want = sales_report(merge_changes(t.shop_orders, arrived), t.postcode_ids)
+        assert got.collect()[0].asDict() == want.collect()[0].asDict()
