@@ -184,3 +184,24 @@ def orders_to_retired_postcodes(orders: DataFrame, postcodes: DataFrame, feed: D
     return counts.join(retired, "delivery_postcode", "inner").select(
         "delivery_postcode", "postcode", "orders", "last_order"
     )
+
+
+def mistyped_order_numbers(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """New order numbers that differ in one character from a stored one of the same
+    order date and delivery postcode: (order_number, stored_number).
+
+    Two such numbers are equal once that character is left out, so each number is joined
+    by its text without the first, the second ... character, and not compared with all.
+    """
+    same = ["order_date", "delivery_postcode", "place", "rest"]
+
+    def shortened(rows: DataFrame, name: str) -> DataFrame:
+        places = F.explode(F.sequence(F.lit(1), F.length("order_number"))).alias("place")
+        rest = F.expr("concat(left(order_number, place - 1), '_', substr(order_number, place + 1))").alias("rest")
+        rows = rows.where("order_number <> ''").select("order_number", "order_date", "delivery_postcode").distinct()
+        return rows.select("*", places).select(F.col("order_number").alias(name), "order_date", "delivery_postcode", "place", rest)
+
+    known = stored.select("order_number").distinct()
+    new = changes.join(known, "order_number", "left_anti")
+    pairs = shortened(new, "order_number").join(shortened(stored, "stored_number"), same)
+    return pairs.select("order_number", "stored_number").distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import postcode_key
 from shopflow.operators.keys import with_global_index
+from shopflow.operators.places import nearest_places
 
 
 def with_new_postcodes(dimension: DataFrame, live: DataFrame) -> DataFrame:
@@ -45,3 +46,19 @@ def district_deliveries(orders: DataFrame, postcodes: DataFrame, feed: DataFrame
         *[F.sum(c).alias(c) for c in ("orders", *outcomes)]
     )
     return counts.withColumn("failure_rate", F.try_divide("unsuccessful", F.col("delivered") + F.col("unsuccessful")))
+
+
+def nearest_live_postcodes(feed: DataFrame, folder: str) -> DataFrame:
+    """For each terminated postcode of a gazetteer export the nearest live one:
+    (postcode_key, nearest_key, distance_m), the last two null if none is live.
+
+    A postcode, without case and spacing, is live if any of its rows is; it lies at the
+    least (easting, northing) of its rows. ``folder`` is a new one for intermediate tables.
+    """
+    known = F.min(F.when(F.col("status").isin("live", "terminated"), F.col("status")))  # 'live' is the lesser
+    keys = feed.groupBy(postcode_key("postcode").alias("key")).agg(
+        known.alias("status"), F.min(F.struct("easting", "northing")).alias("place")
+    ).select("key", "status", F.col("place.easting").alias("x"), F.col("place.northing").alias("y"))
+    ended = keys.where("status = 'terminated'")
+    found = nearest_places(ended, keys.where("status = 'live'"), folder).withColumnRenamed("key", "nearest_key")
+    return ended.join(found, ["x", "y"], "left").selectExpr("key AS postcode_key", "nearest_key", "distance AS distance_m")

@@ -182,6 +182,19 @@ def _report_fields() -> list[Column]:
     ]
 
 
+def possibly_top(states: DataFrame, days: int, k: int) -> DataFrame:
+    """The states (num, first, last, orders) that may be among a day's ``k`` greatest:
+    ``orders`` of ``num`` on the days from first to last.
+
+    If k numbers have at least b orders on every day, a state below b is never among the
+    greatest. Most numbers have few orders, so few states are left to spread over days.
+    """
+    steady = states.groupBy("num").agg(F.min("orders").alias("least"), F.expr("sum(last - first + 1)").alias("days"))
+    best = steady.where(F.col("days") == days).orderBy(F.desc("least")).limit(k)
+    bound = best.agg(F.when(F.count("*") == k, F.min("least")).alias("bound"))
+    return states.where(F.col("orders") >= F.coalesce(bound.scalar(), F.lit(0)))
+
+
 def report_history(versions: DataFrame, days: Sequence[dt.date], postcodes: DataFrame, k: int = 5) -> DataFrame:
     """The report as of each of ``days``, from the orders' versions (see
     :func:`shopflow.operators.history.order_versions`).
@@ -223,6 +236,7 @@ def report_history(versions: DataFrame, days: Sequence[dt.date], postcodes: Data
     groups = states.where(F.col("metric") != _POSTCODE).select(each_day, *group, *counts)
     groups = groups.withColumn("key", F.expr(_GROUP_KEY_TEXT_SQL)).withColumn("rank", F.lit(None).cast("int"))
     known = states.where(F.col("metric") == _POSTCODE).join(postcodes.withColumnRenamed("id", "num"), "num")
+    known = possibly_top(known, last, k)
     busiest = Window.partitionBy("day").orderBy(F.desc("orders"), F.asc("num"))
     top = known.select(each_day, "num", "postcode", *counts).withColumn("rank", F.row_number().over(busiest))
     # Two ranked ids with one text: the lower-ranked count is kept, as in the report.

@@ -14,7 +14,7 @@ arguments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import (
@@ -46,55 +46,50 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return judged.withColumn("type_filter", type_filter)
 
 
-def _answer_table(orders: DataFrame) -> DataFrame:
-    """(kind, filter, result_key, total) for every answer a request can get.
+def _request_parts() -> Column:
+    """The kinds of answers an order counts for, and its key in each."""
+    keys = {
+        "product": F.col("product_type"),
+        "day": day_of_month_text("order_date"),
+        "month": month_text("order_date"),
+        "year": two_digit_year_text("order_date"),
+    }
+    return F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in keys.items()]))
+
+
+def _answer_table(counts: DataFrame, *by: str) -> DataFrame:
+    """(kind, filter, result_key, total) for every answer a request can get, from the
+    counts (kind, key, total) of :func:`_request_parts`; one such table per value of ``by``.
 
     kinds: 'count' (ungrouped total, filter = label or NULL for all),
     'group' (per-product rows, filter = label or NULL), 'day'/'month'/'year'
-    (period rows). One aggregation over the orders feeds all of them.
+    (period rows).
     """
-    parts = orders.select(
-        F.col("product_type"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("product").alias("kind"), F.col("product_type").alias("key")),
-                F.struct(F.lit("day").alias("kind"), day_of_month_text("order_date").alias("key")),
-                F.struct(F.lit("month").alias("kind"), month_text("order_date").alias("key")),
-                F.struct(F.lit("year").alias("kind"), two_digit_year_text("order_date").alias("key")),
-            )
-        ).alias("p"),
-    )
-    counts = parts.groupBy(F.col("p.kind").alias("kind"), F.col("p.key").alias("key")).agg(
-        F.count(F.lit(1)).alias("total")
-    )
-    products = counts.where(F.col("kind") == "product")
-    label = F.lower(F.col("key"))
-    grouped_all = products.select(F.lit("group").alias("kind"), F.lit(None).cast("string").alias("filter"), F.col("key").alias("result_key"), "total")
-    grouped_one = products.select(F.lit("group").alias("kind"), label.alias("filter"), F.col("key").alias("result_key"), "total")
-    count_all = products.groupBy().agg(F.sum("total").alias("total")).select(
-        F.lit("count").alias("kind"), F.lit(None).cast("string").alias("filter"),
-        F.lit(None).cast("string").alias("result_key"), F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total")
+    none, label = F.lit(None).cast("string"), F.lower("key")
+    answer = lambda rows, kind, chosen, key: rows.select(
+        *by, kind.alias("kind"), chosen.alias("filter"), key.alias("result_key"), F.col("total").cast("bigint").alias("total")
     )
-    count_one = products.groupBy(label.alias("filter")).agg(F.sum("total").cast("bigint").alias("total")).select(
-        F.lit("count").alias("kind"), "filter", F.lit(None).cast("string").alias("result_key"), "total"
-    )
-    periods = counts.where(F.col("kind") != "product").select(
-        "kind", F.lit(None).cast("string").alias("filter"), F.col("key").alias("result_key"), "total"
-    )
-    return grouped_all.unionByName(grouped_one).unionByName(count_all).unionByName(count_one).unionByName(periods)
+    products, total = counts.where(F.col("kind") == "product"), F.sum("total").alias("total")
+    answers = answer(products, F.lit("group"), none, F.col("key"))
+    answers = answers.unionByName(answer(products, F.lit("group"), label, F.col("key")))
+    answers = answers.unionByName(answer(products.groupBy(*by).agg(total), F.lit("count"), none, none))
+    one = products.groupBy(*by, label.alias("label")).agg(total)
+    answers = answers.unionByName(answer(one, F.lit("count"), F.col("label"), none))
+    return answers.unionByName(answer(counts.where(F.col("kind") != "product"), F.col("kind"), none, F.col("key")))
 
 
-def answer_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """request_id, result_key, total for every valid request."""
+def _answered(requests: DataFrame, answers: DataFrame, *by: str) -> DataFrame:
+    """The valid ``requests`` with their answers; both have the columns ``by``."""
     judged = validate_requests(requests).where(F.col("valid"))
     kind = (
         F.when(F.col("route") == "/sort", F.col("arg_type"))
         .when(F.col("arg_group") == "true", F.lit("group"))
         .otherwise(F.lit("count"))
     )
-    asks = judged.select("request_id", kind.alias("kind"), F.col("type_filter").alias("filter"))
-    answers = _answer_table(orders)
+    asks = judged.select("request_id", *by, kind.alias("kind"), F.col("type_filter").alias("filter"))
     cond = (asks["kind"] == answers["kind"]) & asks["filter"].eqNullSafe(answers["filter"])
+    for column in by:
+        cond &= asks[column] == answers[column]
     joined = asks.join(answers, cond, "left")
     # An ungrouped total with an unknown label still answers 0; other misses
     # (grouped or period with no rows) give no rows.
@@ -106,6 +101,40 @@ def answer_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def answer_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """request_id, result_key, total for every valid request."""
+    parts = orders.select(_request_parts().alias("p"))
+    return _answered(requests, _answer_table(parts.groupBy("p.kind", "p.key").agg(F.count("*").alias("total"))))
+
+
+def answer_requests_as_of(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """The answer each valid request should have got on its own day: from the orders
+    placed before that day, as the loads of earlier days had left them.
+
+    ``versions`` are the orders' versions with the batch days between which they were
+    valid. Each adds to its counts on the first day it can be seen and takes the same
+    away when its successor can. Running sums of these changes give the counts of every
+    day, and a request looks up those of its own. There is a row per key and day, which
+    grows with the calendar, not with the orders.
+    """
+    requests = requests.withColumn("asked", F.to_date("requested_at"))
+    seen = versions.selectExpr(
+        "*", "date_add(greatest(valid_from, CAST(order_date AS DATE)), 1) AS since", "date_add(valid_to, 1) AS until"
+    ).where("until IS NULL OR since < until")
+    steps = "array_compact(array(named_struct('at', since, 'n', 1), IF(until IS NULL, NULL, named_struct('at', until, 'n', -1))))"
+    parts = seen.select(_request_parts().alias("p"), F.expr(steps).alias("steps")).selectExpr("p", "inline(steps)")
+    changes = parts.groupBy("p.kind", "p.key", "at").agg(F.sum("n").alias("n"))
+    by_day = Window.partitionBy("kind", "key").orderBy("at")
+    end = requests.agg(F.date_add(F.max("asked"), 1)).scalar()
+    counts = changes.select(
+        "kind", "key", "at", F.sum("n").over(by_day).alias("total"), F.coalesce(F.lead("at").over(by_day), end).alias("next")
+    ).where("total > 0 AND at < next")
+    counts = counts.select("kind", "key", "total", F.explode(F.sequence("at", F.date_sub("next", 1))).alias("asked"))
+    # Only days with requests.
+    counts = counts.join(requests.select("asked").distinct(), "asked", "left_semi")
+    return _answered(requests, _answer_table(counts, "asked"), "asked")
+
+
 def request_volume(requests: DataFrame) -> DataFrame:
     judged = validate_requests(requests)
     return judged.groupBy(F.to_date("requested_at").alias("request_day"), "route").agg(

@@ -87,3 +87,23 @@ def sample_per_group(
         .where(F.col("_rn") <= n)
         .drop("_u", "_rn")
     )
+
+
+def sample_by_units(orders: DataFrame, n: int = 1000, seed: int | str = 42) -> DataFrame:
+    """``n`` orders (one row per order number given), drawn without replacement by their
+    units, with est_units: the sum of est_units over any group of sampled orders
+    estimates the units of that group of all orders.
+
+    Priority sampling: an order's priority is its quantity divided by a number in (0, 1]
+    drawn from its key, and the greatest priorities are kept. An order counts for the
+    greatest priority left out, or for its own quantity if that is more. Orders without
+    units are never drawn.
+    """
+    drawn = repeatable_uniform(seed, "units", "order_number") + F.lit(1 / 4294967296)
+    ranked = orders.where("order_quantity >= 1").withColumn("priority", F.col("order_quantity") / drawn)
+    # At most n + 1 rows from here on.
+    first = ranked.orderBy(F.desc("priority"), "order_number").limit(n + 1)
+    place = F.row_number().over(Window.orderBy(F.desc("priority"), "order_number"))
+    left_out = F.max(F.when(F.col("place") > n, F.col("priority"))).over(Window.partitionBy())
+    units = F.greatest(F.col("order_quantity").cast("double"), "left_out").alias("est_units")
+    return first.withColumn("place", place).withColumn("left_out", left_out).where(f"place <= {n}").select(*orders.columns, units)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.operators import audits, history, keys, requests
+from shopflow.operators.postcodes import nearest_live_postcodes
 from shopflow.plans.reporting import merged_orders
 from shopflow.sources.files import positional_columns, read_csv, read_positional_csv, write_csv
 from shopflow.sources.store import new_run_dir
@@ -53,6 +54,20 @@ def postcode_live_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return audits.postcode_live_changes(t.postcode_feed, t.postcode_feed_next)
 
 
+def nearest_live_postcode_job(spark: SparkSession, folder: str) -> DataFrame:
+    return nearest_live_postcodes(Tables(spark, folder).postcode_feed, new_run_dir(spark, "nearest_live_postcode"))
+
+
+def answer_requests_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return requests.answer_requests_as_of(t.query_requests, history.order_versions(t.shop_orders, t.order_changes))
+
+
+def mistyped_order_numbers_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return audits.mistyped_order_numbers(t.shop_orders, t.order_changes)
+
+
 def postcode_text_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
     return audits.postcode_text_conflicts(Tables(spark, folder).postcode_ids)
 
@@ -322,3 +337,22 @@ WHERE route = '/total' AND arg_group = 'true'
 UNION ALL
 SELECT v.request_id, p.period, CAST(p.n AS BIGINT) FROM v JOIN p ON p.unit = v.arg_type WHERE route = '/sort'
 """
+
+NEAREST_LIVE_POSTCODES_SQL = r"""
+WITH k AS (
+  SELECT upper(regexp_replace(postcode, '\s+', '', 'g')) AS key, min(status) FILTER (WHERE status IN ('live', 'terminated')) AS status,
+         min(struct_pack(e := easting, n := northing)) AS p
+  FROM postcode_feed GROUP BY key),
+pairs AS (
+  SELECT t.key AS t, l.key AS l, (t.p.e - l.p.e) * (t.p.e - l.p.e) + (t.p.n - l.p.n) * (t.p.n - l.p.n) AS d
+  FROM k t LEFT JOIN k l ON l.status = 'live' WHERE t.status = 'terminated')
+SELECT t AS postcode_key, l AS nearest_key, sqrt(d) AS distance_m
+FROM (SELECT *, row_number() OVER (PARTITION BY t ORDER BY d, l) AS rn FROM pairs) WHERE rn = 1
+"""
+
+ONE_CHARACTER_OFF_SQL = """
+SELECT DISTINCT c.order_number, s.order_number AS stored_number
+FROM order_changes c JOIN shop_orders s ON s.order_date = c.order_date AND s.delivery_postcode = c.delivery_postcode
+ AND length(s.order_number) = length(c.order_number) AND hamming(s.order_number, c.order_number) = 1
+WHERE c.order_number <> '' AND c.order_number NOT IN (SELECT order_number FROM shop_orders)
+"""

@@ -15,7 +15,8 @@ from shopflow.operators import approx, metrics
 from shopflow.operators.history import order_versions
 from shopflow.operators.postcodes import district_deliveries
 from shopflow.operators.report import report_history, sales_report
-from shopflow.operators.upsert import merge_changes
+from shopflow.operators.sampling import sample_by_units
+from shopflow.operators.upsert import current_row_per_key, merge_changes
 from shopflow.sources.files import read_snapshot, write_snapshot
 from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
@@ -58,6 +59,17 @@ def order_count_cube_job(spark: SparkSession, folder: str, root: str | None = No
     return spark.read.schema(counts.schema).parquet(path)
 
 
+def offline_order_sample_job(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
+    """Save a sample of the current orders that needs no other table to be read."""
+    path = new_run_dir(spark, "order_sample")
+    sample_by_units(current_row_per_key(merged_orders(Tables(spark, folder))), n).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def postcode_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.postcode_retention(merged_orders(Tables(spark, folder)))
+
+
 def district_delivery_report_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return district_deliveries(merged_orders(t), t.postcode_ids, t.postcode_feed)
