@@ -147,3 +147,20 @@ def dispatch_all_pending(orders: DataFrame) -> DataFrame:
     NULL included (a NULL is 'not Dispatched'); nothing else changes."""
     not_dispatched = ~F.col("dispatch_status").eqNullSafe("Dispatched")
     return masked_update(orders, "dispatch_status", [(not_dispatched, "Dispatched")])
+
+
+def settle_abandoned(latest: DataFrame, limit_days: int = 3, outcome: str = "Delivered") -> DataFrame:
+    """Settle orders that changes have left without a final outcome: order_number,
+    last_batch, and the statuses and milestones that ``outcome`` gives.
+
+    ``latest`` has the latest change of each order. An order is abandoned once its
+    latest batch_date is more than ``limit_days`` before the greatest of all rows; those
+    without an order number count for that too.
+    """
+    newest = latest.agg(F.max("batch_date")).scalar()
+    final = F.coalesce(F.col("delivery_status").isin("Delivered", "Unsuccessful"), F.lit(False))
+    abandoned = latest.where(F.col("order_number").isNotNull() & ~final & (F.datediff(newest, "batch_date") > limit_days))
+    settled = abandoned.withColumns({"dispatch_status": F.lit("Dispatched"), "delivery_status": F.lit(outcome)})
+    return milestone_times(settled).select(
+        "order_number", F.col("batch_date").alias("last_batch"), "dispatch_status", "delivery_status", "dispatch_date", "delivery_date"
+    )

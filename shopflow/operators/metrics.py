@@ -10,6 +10,9 @@ aggregation, on one row per postcode id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,9 @@ def billing_matches(delivery: str = "delivery_postcode", billing: str = "billing
     return F.coalesce(F.col(delivery) == F.col(billing), F.lit(False))
 
 
+DIMENSIONS = ("product_type", "order_year", "order_month", "order_day", "dispatch_status", "delivery_status")
+
+
 def count_cube(orders: DataFrame) -> DataFrame:
     """Orders, units and matching postcodes for every combination of the report's
     dimensions. ``grouped_by`` names a row's dimensions; the others are NULL.
@@ -52,6 +58,55 @@ def count_cube(orders: DataFrame) -> DataFrame:
     return cube.select(F.concat_ws(",", *names).alias("grouped_by"), *dimensions, *counts)
 
 
+def parse_count_request(request: str) -> tuple[dict[str, str | None], list[str]] | None:
+    """The filters and the groupings of a request such as
+    ``order_month=12&group=product_type,delivery_status``, or None if it is not valid.
+
+    Names are those of :data:`DIMENSIONS` or 'group'. No name is repeated, nor is a
+    grouping. Filter values are read as product labels are (see :func:`filter_by_type`).
+    """
+    filters: dict[str, str | None] = {}
+    groups: list[str] = []
+    for part in request.split("&") if request else []:
+        name, equals, value = part.partition("=")
+        if not equals or name in filters or (name == "group" and groups):
+            return None
+        if name == "group":
+            groups = value.split(",")
+            if len({*groups} & {*DIMENSIONS}) < len(groups):
+                return None
+        elif name in DIMENSIONS:
+            filters[name] = type_filter_value(value)
+        else:
+            return None
+    return filters, groups
+
+
+def answer_count_requests(cube: DataFrame, requests: Sequence[str]) -> DataFrame:
+    """The answers to custom count requests, from the saved counts of
+    :func:`count_cube` alone: orders and units per request and combination of the
+    dimensions it groups by. A request without groupings always has one row, and one
+    that is not valid a row with valid false and all else NULL."""
+    answers = []
+    for request in dict.fromkeys(requests):
+        parsed = parse_count_request(request)
+        valid = [F.lit(request).alias("request"), F.lit(parsed is not None).alias("valid")]
+        none = [F.lit(None).cast("string").alias(name) for name in DIMENSIONS]
+        if parsed is None:
+            counts = [F.lit(None).cast("bigint").alias(name) for name in ("orders", "units")]
+            answers.append(cube.sparkSession.range(1).select(*valid, *none, *counts))
+            continue
+        filters, groups = {name: value for name, value in parsed[0].items() if value is not None}, parsed[1]
+        # The saved rows that have just the dimensions asked for.
+        rows = cube.where(F.col("grouped_by") == ",".join(d for d in DIMENSIONS if d in filters or d in groups))
+        for name, value in filters.items():
+            rows = rows.where(F.lower(name) == value)
+        sums = [F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in ("orders", "units")]
+        shown = [F.col(name) if name in groups else empty for name, empty in zip(DIMENSIONS, none, strict=True)]
+        answers.append(rows.groupBy(*groups).agg(*sums).select(*valid, *shown, "orders", "units"))
+    return reduce(DataFrame.unionByName, answers)
+
+
 def parse_group_flag(group) -> bool:
     """The ``group`` argument: absent, a boolean, or exactly 'true'/'false'."""
     if group is None:

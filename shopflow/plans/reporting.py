@@ -7,11 +7,15 @@ where a job must write (the snapshot).
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.expressions import hours_between, month_start
 from shopflow.operators import approx, metrics
+from shopflow.operators.forecast import forecast_orders
 from shopflow.operators.history import order_versions
 from shopflow.operators.postcodes import district_deliveries
 from shopflow.operators.report import report_history, sales_report
@@ -22,6 +26,15 @@ from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
 
 
+COUNT_REQUESTS = (
+    "",
+    "product_type=aster_200&group=order_year",
+    "order_month=12&group=product_type,delivery_status",
+    "colour=red",
+)
+FORECAST = (dt.date(2026, 10, 1), dt.date(2026, 12, 31))
+
+
 def merged_orders(t: Tables) -> DataFrame:
     """The orders table after every staged change set is upserted (lazy)."""
     return merge_changes(t.shop_orders, t.order_changes)
@@ -70,6 +83,21 @@ def postcode_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx.postcode_retention(merged_orders(Tables(spark, folder)))
 
 
+def custom_count_requests_job(spark: SparkSession, folder: str, requests: Sequence[str] = COUNT_REQUESTS) -> DataFrame:
+    """Answer count requests from counts saved before, without the orders table."""
+    return metrics.answer_count_requests(order_count_cube_job(spark, folder), requests)
+
+
+def order_forecast_job(
+    spark: SparkSession, folder: str, first_day: dt.date | str = FORECAST[0], last_day: dt.date | str = FORECAST[1]
+) -> DataFrame:
+    """The forecast of each day's orders beside their actual number."""
+    t = Tables(spark, folder)
+    orders = merged_orders(t).groupBy(F.to_date("order_date").alias("order_day")).agg(F.count("*").alias("actual"))
+    days = forecast_orders(t.shop_orders, first_day, last_day).join(orders, "order_day", "left")
+    return days.select("order_day", "forecast", F.coalesce("actual", F.lit(0)).alias("actual"))
+
+
 def district_delivery_report_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return district_deliveries(merged_orders(t), t.postcode_ids, t.postcode_feed)

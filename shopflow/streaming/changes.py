@@ -12,10 +12,13 @@ stream is consumed it equals the batch load of the same changes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopflow.operators.lifecycle import settle_abandoned
 from shopflow.operators.report import breakdown_counts, merged_counts, report_from_counts
 from shopflow.operators.upsert import CHANGE_ORDER, reject_null_keys
 from shopflow.plans.loads import OrdersLoad, winning_changes
@@ -26,8 +29,6 @@ from shopflow.sources.store import is_complete, new_run_dir
 from shopflow.sources.tables import Tables
 from shopflow.streaming.common import file_stream, run_until_caught_up
 
-FIRST_SEEN_COLUMNS = ["order_number", "batch_date", "staged_at", "change_id", "order_date"]
-
 
 def upsert_stream(
     spark: SparkSession,
@@ -124,31 +125,48 @@ def stream_report_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return report_stream(spark, t.shop_orders, t.path("order_changes"), t.postcode_ids, root)
 
 
-def first_changes_stream(
-    spark: SparkSession, changes_path: str, root: str, max_files_per_trigger: int | None = None
+def kept_rows_stream(
+    spark: SparkSession,
+    changes_path: str,
+    root: str,
+    keep: Callable[[DataFrame], DataFrame],
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The first change row of every order number in the change files.
-
-    Each micro-batch writes the earliest row of each key it saw to a folder of its own;
-    the least (batch_date, staged_at, change_id) per key over all of them counts, so a
-    row that arrives late still counts on the day of the order's first change.
-    """
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        first = F.min(F.struct("batch_date", "staged_at", "change_id", "order_date")).alias("f")
-        return rows.where("order_number IS NOT NULL").groupBy("order_number").agg(first).select("order_number", "f.*")
+    """The rows that ``keep`` leaves of all change rows, where keeping rows of what it
+    had kept before gives the same as of all rows together.
 
-    seen = f"{root}/first_seen"
+    Each micro-batch writes what it keeps to a folder of its own, so neither their order
+    nor a repeated one matters."""
+    kept = f"{root}/kept"
     # So that there is something to read if no change ever comes.
-    schema = T.StructType([CHANGE_SCHEMA[c] for c in FIRST_SEEN_COLUMNS])
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{seen}/batch=-1")
+    spark.createDataFrame([], CHANGE_SCHEMA).write.mode("overwrite").parquet(f"{kept}/batch=-1")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earliest(batch).write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        keep(batch).write.mode("overwrite").parquet(f"{kept}/batch={batch_id}")
 
     stream = file_stream(spark, changes_path, CHANGE_SCHEMA, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/checkpoint")
-    return earliest(spark.read.schema(schema).parquet(seen))
+    return keep(spark.read.schema(CHANGE_SCHEMA).parquet(kept))
+
+
+def first_changes(changes: DataFrame) -> DataFrame:
+    """The earliest change row of each order, by (batch_date, staged_at, change_id)."""
+    first = F.min(F.struct(*CHANGE_ORDER, F.struct(*CHANGE_SCHEMA.names).alias("row"))).alias("f")
+    return changes.where("order_number IS NOT NULL").groupBy("order_number").agg(first).select("f.row.*")
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The latest change row of each order, and of those without an order number one
+    of the newest batch."""
+    latest = F.max(F.struct(*CHANGE_ORDER, F.struct(*CHANGE_SCHEMA.names).alias("row"))).alias("l")
+    return changes.groupBy("order_number").agg(latest).select("l.row.*")
+
+
+def stream_age_out_job(spark: SparkSession, folder: str, limit_days: int = 3, outcome: str = "Delivered") -> DataFrame:
+    """Orders that the change stream has left without a final outcome, settled."""
+    root = new_run_dir(spark, "stream_age_out")
+    latest = kept_rows_stream(spark, Tables(spark, folder).path("order_changes"), root, latest_changes)
+    return settle_abandoned(latest, limit_days, outcome)
 
 
 def stream_new_orders_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,9 +174,19 @@ def stream_new_orders_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
     stored orders are read once, at the end, not in every micro-batch."""
     t = Tables(spark, folder)
     root = new_run_dir(spark, "stream_new_orders_by_day")
-    first = first_changes_stream(spark, t.path("order_changes"), root)
+    first = kept_rows_stream(spark, t.path("order_changes"), root, first_changes)
     day = F.to_date("order_date")
     return first.join(t.shop_orders.select("order_number"), "order_number", "left_anti").groupBy(day.alias("order_day")).agg(
         F.count(F.lit(1)).alias("new_orders"),
         F.count_if(F.col("batch_date") > day).alias("late_orders"),
     )
+
+
+ABANDONED_ORDERS_SETTLED_SQL = """
+SELECT order_number, batch_date AS last_batch, 'Dispatched' AS dispatch_status, 'Delivered' AS delivery_status,
+       order_date + INTERVAL 426 MINUTE AS dispatch_date, order_date + INTERVAL 2046 MINUTE AS delivery_date
+FROM (SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY batch_date DESC, staged_at DESC, change_id DESC) AS rn
+      FROM order_changes WHERE order_number IS NOT NULL)
+WHERE rn = 1 AND coalesce(delivery_status NOT IN ('Delivered', 'Unsuccessful'), true)
+  AND batch_date < (SELECT max(batch_date) FROM order_changes) - INTERVAL 3 DAY
+"""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from shopflow.functions.expressions import hours_between, month_start
+from shopflow.operators.approx import postcode_retention
+from shopflow.operators.sampling import sample_by_units
 from shopflow.plans import fulfilment, reporting
 from shopflow.sources.tables import Tables
 
@@ -107,3 +109,49 @@ def test_failure_model_is_calibrated_and_ranks(spark, folder):
             share = sum(r["actual"] == "Unsuccessful" for r in seg) / len(seg)
             assert abs(mean_p - share) <= 0.05
     assert _auc([(r["p_unsuccessful"], r["actual"] == "Unsuccessful") for r in rows]) >= 0.65
+
+
+@pytest.mark.parametrize("lg_k", [16, 8])
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_postcode_retention_within_bounds(spark, folder, lg_k):
+    orders = Tables(spark, data_dir(folder)).shop_orders.where("month(order_date) <> 3")  # months without orders
+    ids = {}
+    for r in orders.select(month_start("order_date").alias("m"), "delivery_postcode").distinct().collect():
+        ids.setdefault(r["m"], set()).add(r["delivery_postcode"])
+    rows = postcode_retention(orders, lg_k).orderBy("month").collect()
+    before = set()
+    assert len(rows) > len(ids)
+    for r in rows:
+        now = ids.get(r["month"], set())
+        exact = (len(now & before), len(now - before), len(before - now))
+        error = 0 if lg_k == 16 else 0.3 * len(now | before)
+        assert all(abs(a - b) <= error for a, b in zip(r[1:], exact, strict=True)), (r, exact)
+        before = now
+
+
+def test_sample_by_units_estimates_groups(spark):
+    rows = [(f"{i:04d}", 1 + (i * 7) % 9 + 90 * (i % 50 == 0), i % 3) for i in range(600)] + [("none", 0, 1)]
+    orders = spark.createDataFrame(rows, "order_number string, order_quantity int, kind int")
+    true = {k: sum(q for _, q, kind in rows if kind == k) for k in range(3)}
+    sums = dict.fromkeys(true, 0.0)
+    seeds = 60
+    for seed in range(seeds):
+        sample = sample_by_units(orders, 60, seed).collect()
+        assert len({r["order_number"] for r in sample}) == 60 and all(r["order_quantity"] > 0 for r in sample)
+        for r in sample:
+            sums[r["kind"]] += r["est_units"] / seeds
+    assert all(abs(sums[k] / true[k] - 1) < 0.06 for k in true)
+    everything = sample_by_units(orders, 5000).collect()
+    assert len(everything) == 600 and all(r["est_units"] == r["order_quantity"] for r in everything)
+    assert sample_by_units(orders.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_forecast_beats_last_years_days(spark, folder):
+    path = data_dir(folder)
+    rows = reporting.order_forecast_job(spark, path).collect()
+    assert len(rows) == 92 and all(math.isfinite(r["forecast"]) and r["forecast"] >= 0 for r in rows)
+    day = F.to_date("order_date")
+    plain = {r["d"]: r["n"] for r in Tables(spark, path).shop_orders.groupBy(F.date_add(day, 364).alias("d")).agg(F.count("*").alias("n")).collect()}
+    error = sum(abs(r["forecast"] - r["actual"]) for r in rows)
+    assert error < sum(abs(plain.get(r["order_day"], 0) - r["actual"]) for r in rows)

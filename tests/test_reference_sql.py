@@ -72,6 +72,9 @@ CASES = {
     "order_count_cube": (reporting.order_count_cube_job, loading.ORDER_COUNTS_PER_COMBINATION_SQL),
     "order_version_history": (loading.order_version_history_job, loading.ORDER_VERSIONS_SQL),
     "district_delivery_report": (reporting.district_delivery_report_job, loading.DELIVERIES_PER_DISTRICT_SQL),
+    "nearest_live_postcode": (auditing.nearest_live_postcode_job, auditing.NEAREST_LIVE_POSTCODES_SQL),
+    "mistyped_order_numbers": (auditing.mistyped_order_numbers_job, auditing.ONE_CHARACTER_OFF_SQL),
+    "stream_age_out": (stream_changes.stream_age_out_job, stream_changes.ABANDONED_ORDERS_SETTLED_SQL),
     "sample_per_group": (fulfilment.sample_per_group_job, fulfilment.FIVE_ORDERS_PER_DAY_SQL),
 }
 

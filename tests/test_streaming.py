@@ -15,7 +15,7 @@ from shopflow.operators.report import sales_report
 from shopflow.operators.upsert import merge_changes
 from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
-from shopflow.streaming.changes import first_changes_stream, report_stream, upsert_stream
+from shopflow.streaming.changes import first_changes, kept_rows_stream, report_stream, upsert_stream
 from shopflow.streaming.intake import intake_stream
 from shopflow.streaming.requests import hourly_request_counts, request_count_stream
 
@@ -64,7 +64,7 @@ def test_new_orders_stream_equals_batch_count(spark):
     root = new_run_dir(spark, "test_new_orders_stream")
     src = f"{root}/input"
     split_into_files(t.order_changes, src, "staged_at")
-    first = first_changes_stream(spark, src, f"{root}/stream", max_files_per_trigger=1)
+    first = kept_rows_stream(spark, src, f"{root}/stream", first_changes, max_files_per_trigger=1)
     first = first.join(t.shop_orders, "order_number", "left_anti")
     day = F.to_date("order_date")
     got = first.groupBy(day.alias("order_day")).agg(
