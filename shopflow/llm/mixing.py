@@ -86,50 +86,67 @@ def _slots(targets: DataFrame, total: float, bits: int) -> DataFrame:
     return points.select("key", F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long").alias("slot"))
 
 
+def schedule(targets: DataFrame, total: float, bits: int, block: int) -> DataFrame:
+    """(key, block, slot): where in the mix each block of ``block`` words of each source
+    goes. A source's n-th block goes to its n-th slot. Blocks beyond its last slot, one
+    or two by rounding, close the mix."""
+    points = _slots(targets, total, bits).withColumn("one", F.lit(1))
+    slots = stored(running_total(points, "one", "slot", bits, 1 << bits).selectExpr("key", "before AS block", "slot"), "mix-slots")
+    owned = targets.join(slots.groupBy("key").agg(F.count("*").alias("owned")), "key", "left")
+    blocks = F.ceil(F.round("target") / block)
+    missing = owned.select("key", F.coalesce("owned", F.lit(0)).alias("owned"), blocks.alias("blocks")).where("owned < blocks")
+    closing = missing.selectExpr("key", "explode(sequence(owned, blocks - 1)) AS block", f"{1 << bits} AS slot")
+    return slots.unionByName(closing)
+
+
 def mix(docs: DataFrame, weights: DataFrame, factor: float = 1.5, most_repeats: int = 2, slot_words: int = SLOT_WORDS) -> DataFrame:
     """Mix documents (doc_id, source, text) by source to ``weights``
     (source, weight > 0), ``factor`` times all their words long.
 
-    Returns one row for each document and round of its source: doc_id,
-    source_size, target, size, content (a hash of id, source and text), row (tells
-    equal rows of a source apart), words taken in this round and slot, the place
-    in the mix of the document's first word. A round the mix does not reach has
-    0 words and no slot. Only where a source's target ends is a document cut; it
-    gives its first ``words`` words. Blocks beyond a source's last slot, one or two
-    by rounding, close the mix.
+    Returns a row for each piece of a document that a scheduled block takes: doc_id,
+    source_size, target, size, content (hashes of id, source and text), row (tells
+    equal rows of a source apart), round (how often the source had been used up
+    before), block of the source, words of the piece, and slot, the block's place in the
+    mix. A document of which nothing is taken in a round has one row with 0 words and no
+    slot. Only where a source's target ends is a document cut; it gives its first words.
 
     The order depends on contents alone, so reruns agree. Null and empty texts have
     no words and are never taken; a null source is a source; sources without a
     weight are left out; an empty table gives no rows.
     """
-    content = F.xxhash64("doc_id", "source", "text")
     sized = docs.select(
         "doc_id",
         _source_key(F.col("source")).alias("key"),
         word_count(F.col("text")).alias("size"),
-        content.alias("content"),
-        F.shiftrightunsigned(F.xxhash64(content, F.lit("shuffle")), 64 - ORDER_BITS).alias("order"),
+        _content().alias("content"),
+        F.shiftrightunsigned(F.xxhash64(_content(), F.lit("shuffle")), 64 - ORDER_BITS).alias("order"),
     )
     sized = stored(sized, "mix-sizes")
     words, count = sized.agg(F.sum("size"), F.count("*")).first()
     total = factor * (words or 0)
     bits = max(0, math.ceil(math.log2(max(total, 1) / slot_words)))
-    block = max(total, 1) / (1 << bits)
+    block = math.ceil(max(total, 1) / (1 << bits))
 
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
     weights = weights.select(_source_key(F.col("source")).alias("key"), F.col("weight").cast("double"))
     targets = stored(source_targets(sources.join(weights, "key"), total, most_repeats), "mix-targets")
-    slots = running_total(_slots(targets, max(total, 1), bits).withColumn("one", F.lit(1)), "one", "slot", bits, 1 << bits)
-    slots = stored(slots.select("key", "slot", F.col("before").alias("block")), "mix-slots")
+    slots = schedule(targets, max(total, 1), bits, block)
 
     placed = running_total(sized, "size", "order", ORDER_BITS, count, targets.drop("weight"))
     rounds = placed.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(most_repeats - 1))))
-    at = F.col("round") * F.col("source_size") + F.col("before")
-    taken = F.greatest(F.least(F.col("size"), F.round("target").cast("long") - at), F.lit(0))
-    rounds = rounds.withColumn("words", taken).withColumn("block", F.when(F.col("words") > 0, F.floor(at / block)))
-    mixed = stored(rounds, "mix-rounds").join(slots, ["key", "block"], "left")
-    slot = F.when(F.col("words") > 0, F.coalesce("slot", F.lit(1 << bits)))
-    return mixed.select("doc_id", "key", "row", "content", "size", "source_size", "target", "round", "words", slot.alias("slot"))
+    rounds = rounds.withColumn("start", F.col("round") * F.col("source_size") + F.col("before"))
+    rounds = rounds.withColumn("end", F.least(F.col("start") + F.col("size"), F.round("target").cast("long")))
+    pieces = rounds.withColumn("block", F.expr(f"explode_outer(IF(start < end, sequence(start DIV {block}, (end - 1) DIV {block}), NULL))"))
+    mixed = stored(pieces, "mix-pieces").join(slots, ["key", "block"], "left")
+    taken = F.expr(f"least(end, (block + 1) * {block}) - greatest(start, block * {block})")
+    taken = F.when(F.col("slot").isNull(), 0).otherwise(taken).alias("words")
+    return mixed.select("doc_id", "key", "row", "content", "size", "source_size", "target", "round", "block", taken, "slot")
+
+
+def _content() -> Column:
+    """Tells different documents apart, by 96 bits."""
+    columns = ("doc_id", "source", "text")
+    return F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"))
 
 
 def repeating_weights(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1)) -> DataFrame:
@@ -142,21 +159,29 @@ def repeating_weights(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1)) -
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them, in its order: a document taken twice
-    stands twice, and one cut at the end of its source's target holds the words
-    taken, joined by spaces. Columns stay; n_chars, if there, follows the text."""
-    taken = mix(docs, weights, **options).where("words > 0").select("content", "row", "size", "words", "slot", "round", "key")
-    copies = docs.withColumn("content", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["content"])
-    mixed = copies.join(taken, "content")
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("words").cast("int")), " ")
-    mixed = mixed.withColumn("text", F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("text")))
+    stands twice, where its first block is, and one cut at the end of its source's target
+    holds the words taken, joined by spaces. Columns stay, whatever their names; n_chars,
+    if there, follows the text."""
+    pieces = mix(docs, weights, **options).where("words > 0")
+    taken = pieces.groupBy("content", "row", "size", "round", "key").agg(
+        F.sum("words").alias("words"), F.min_by("slot", "block").alias("slot")
+    )
+    copies = docs.select(_content().alias("content"), F.struct("*").alias("doc")).dropDuplicates(["content"])
+    text = F.col("doc.text")
+    cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), F.col("words").cast("int")), " ")
+    mixed = copies.join(taken, "content").orderBy("slot", "round", "key", "row")
+    mixed = mixed.withColumn("new_text", F.when(F.col("words") < F.col("size"), cut).otherwise(text))
+    new = {"text": F.col("new_text")}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.orderBy("slot", "round", "key", "row").select(docs.columns)
+        new["n_chars"] = F.length("new_text").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of 1.5 times the corpus takes."""
+    """How many words of every document a mix of 1.5 times the corpus takes, summed over
+    the blocks that hold them, and the slot of the first one."""
     docs = read(spark, folder, "documents", "doc_id", "source", "text")
-    rounds = mix(docs, repeating_weights(docs))
+    pieces = mix(docs, repeating_weights(docs))
     own = ["key", "row", "doc_id", "size", "source_size", "target"]
-    return rounds.groupBy(*own).agg(F.sum("words").alias("taken")).drop("key", "row")
+    first = F.min_by("slot", F.struct("round", "block")).alias("first_slot")
+    return pieces.groupBy(*own).agg(F.sum("words").alias("taken"), first).drop("key", "row")

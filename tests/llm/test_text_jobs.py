@@ -172,12 +172,12 @@ def test_mix_follows_weights(spark, odd_docs):
     again = mixing.mix(docs.repartition(5), mixing.repeating_weights(docs), slot_words=64)
     assert sorted(taken.drop("row").collect(), key=str) == sorted(again.drop("row").collect(), key=str)
     rows = taken.collect()
-    assert len(rows) == 2 * docs.count()
+    assert len({(r["key"], r["row"], r["round"]) for r in rows}) == 2 * docs.count()
     by_source: dict[str, list] = {}
     for r in rows:
         assert 0 <= r["words"] <= r["size"]
         by_source.setdefault(r["key"], []).append(r)
-    total = sum(r["size"] for r in rows) / 2
+    total = sum(size for *_, size in {(r["key"], r["row"], r["size"]) for r in rows})
     assert sum(own[0]["target"] for own in by_source.values()) == pytest.approx(1.5 * total)
     for own in by_source.values():
         assert abs(sum(r["words"] for r in own) - own[0]["target"]) <= 1
@@ -194,6 +194,46 @@ def test_mix_follows_weights(spark, odd_docs):
     assert mixing.mix(empty, mixing.repeating_weights(empty)).count() == 0
 
 
+def test_mix_equals_laying_words_in_slots_one_by_one(spark):
+    rows = [(i, words(5 + i * 7 % 90, i), "abcd"[min(i % 9, 3)], "x") for i in range(150)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = mixing.mix(docs, mixing.repeating_weights(docs), slot_words=32).collect()
+    hashes = docs.select("doc_id", F.shiftrightunsigned(F.xxhash64(mixing._content(), F.lit("shuffle")), 1)).collect()
+    order = {doc_id: place for doc_id, place in hashes}
+    sizes = {doc_id: len(text.split()) for doc_id, text, *_ in rows}
+    total = 1.5 * sum(sizes.values())
+    # Share by weight; what exceeds twice a source's size goes to the others.
+    limits = {s: 2 * sum(sizes[i] for i, _, source, _ in rows if source == s) for s in "abcd"}
+    weights, targets, left = {"a": 5, "b": 2, "c": 1, "d": 5}, {}, total
+    while weights:
+        shares = {s: left * w / sum(weights.values()) for s, w in weights.items()}
+        full = [s for s in shares if shares[s] > limits[s]]
+        for s in full or list(weights):
+            targets[s] = limits[s] if full else shares[s]
+            left -= targets[s]
+            del weights[s]
+    bits = int(np.ceil(np.log2(total / 32)))
+    block, edge, want = int(np.ceil(total / 2**bits)), 0.0, set()
+    for s in "abcd":
+        low, high = (min(int(np.ceil(x / total * 2**bits)), 2**bits) for x in (edge, edge + targets[s]))
+        edge += targets[s]
+        slots = sorted(int(f"{point:0{bits}b}"[::-1], 2) for point in range(low, high))
+        own = sorted((i for i, _, source, _ in rows if source == s), key=order.get)
+        stream = [(i, r) for r in (0, 1) for i in own for _ in range(sizes[i])][: round(targets[s])]
+        for number in range(0, len(stream), block):
+            slot = slots[number // block] if number // block < len(slots) else 2**bits
+            part = stream[number : number + block]
+            want |= {(i, r, number // block, slot, part.count((i, r))) for i, r in part}
+    assert {(r["doc_id"], r["round"], r["block"], r["slot"], r["words"]) for r in found if r["words"]} == want
+
+
+def test_mixed_columns_may_have_any_name(spark):
+    names = ["size", "words", "row", "content", "slot", "new_text", "doc", "a.b"]
+    docs = spark.createDataFrame([(1, "one two three", "a", *range(8))], ["doc_id", "text", "source", *names])
+    mixed = mixing.mixed_documents(docs, mixing.repeating_weights(docs))
+    assert mixed.columns == docs.columns and [r[3:] for r in mixed.collect()] == [tuple(range(8))] * 2
+
+
 def test_pieces_round_trip(spark, odd_docs):
     model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["", " ", "  a  b ", "\n\n x\t", "日本語 \U0001f600\x00 <s> </s> <0x41>", "trail  ", "a" * 5000, words(3000, 2)]
