@@ -6,9 +6,11 @@ lie close together, so comparing each row with a window of its predecessors find
 most near pairs; other passes with other directions find the rest. Links across
 all passes join vectors to groups.
 
-A window may cut off partners in a group larger than itself, so links are not
-counted in the passes: once groups are known, each vector is compared with its
-whole group, in blocks that bound what a task holds.
+Where many vectors lie almost as close together as near-duplicates do, more rows share
+the start of a hash than a window holds, and near ones among them are missed. The rows
+of each such run are therefore compared with each other, as far as the windows have not
+joined them, in blocks that bound what a task holds. Links are counted last: once groups
+are known, each vector is compared with its whole group, in blocks too.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from shopflow.llm.components import connected_components
 from shopflow.llm.linking import spanning_links, whole_groups
 
 HASH_BITS = 62
+# Two vectors of cosine 0.98 share so many bits in one of 24 passes in 99 of 100 cases.
+RUN_BITS = 26
 LEAST_COSINE = 0.98
 
 
@@ -39,6 +43,12 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(f"vec_id IS NOT NULL AND label IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
 
 
+def _hashes(x: np.ndarray, seed: int, run: int) -> np.ndarray:
+    """The signs of unit vectors' products with a pass's directions, as one number."""
+    directions = np.random.default_rng([seed, run, x.shape[1]]).normal(size=(x.shape[1], HASH_BITS))
+    return (x @ directions > 0) @ (1 << np.arange(HASH_BITS))
+
+
 def projection_links(vectors: DataFrame, least_cosine: float, passes: int, window: int, seed: int) -> DataFrame:
     """Links (a, b) that connect the near vectors found in all passes."""
 
@@ -47,8 +57,7 @@ def projection_links(vectors: DataFrame, least_cosine: float, passes: int, windo
             for size, rows in frame.groupby(frame["embedding"].map(len)):
                 x = _unit(rows["embedding"])
                 for k in range(passes):
-                    directions = np.random.default_rng([seed, k, size]).normal(size=(size, HASH_BITS))
-                    yield rows.assign(run=k, size=size, hash=(x @ directions > 0) @ (1 << np.arange(HASH_BITS)))
+                    yield rows.assign(run=k, size=size, hash=_hashes(x, seed, k))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = None  # the last rows stay, so that windows reach over batches
@@ -69,6 +78,55 @@ def projection_links(vectors: DataFrame, least_cosine: float, passes: int, windo
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long")
 
 
+def block_pairs(rows: DataFrame, group: list[str], block: int) -> DataFrame:
+    """``rows`` (vec_id, n and others) of groups of n rows, in pairs of random blocks of
+    about ``block`` rows: the columns one and other name a pair, own the row's block.
+    Rows of a pair follow each other within a partition."""
+    order = [*group, "one", "other"]
+    pairs = (
+        rows.selectExpr("*", f"CAST(ceil(n / {block}) AS INT) AS blocks")
+        .selectExpr("*", "CAST(pmod(xxhash64(vec_id), blocks) AS INT) AS own")
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+        .selectExpr("*", "least(own, partner) AS one", "greatest(own, partner) AS other")
+    )
+    return pairs.drop("n", "blocks", "partner").repartition(*order).sortWithinPartitions(*order)
+
+
+def crowded_links(
+    vectors: DataFrame, groups: DataFrame, least_cosine: float, passes: int, window: int, seed: int, block: int = 2048
+) -> DataFrame:
+    """Links (a, b) between groups (node, component) that the windows left apart: those
+    of near vectors in runs of more than ``window`` rows of one label whose hashes in
+    some pass begin alike. One link stands for all between two groups in a block pair."""
+    run = ["run", "label", "size", "start"]
+
+    def starts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for size, rows in frame.groupby(frame["embedding"].map(len)):
+                x = _unit(rows["embedding"])
+                for k in range(passes):
+                    # Sorted rows begin alike in the highest bits.
+                    start = _hashes(x, seed, k) >> (HASH_BITS - RUN_BITS)
+                    yield pd.DataFrame({"vec_id": rows["vec_id"], "label": rows["label"], "size": size, "run": k, "start": start})
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, [*run, "one", "other"]):
+            for (*_, one, other), rows in frame.groupby([*run, "one", "other"], sort=False):
+                x, own, group = _unit(rows["embedding"]), rows["own"].to_numpy(), rows["component"].to_numpy()
+                left, right = np.flatnonzero(own == one), np.flatnonzero(own == other)
+                i, j = np.nonzero((x[left] @ x[right].T >= least_cosine) & (group[left][:, None] != group[right][None, :]))
+                yield pd.DataFrame({"a": group[left][i], "b": group[right][j]}).drop_duplicates()
+
+    rows = vectors.select("vec_id", F.col("label").cast("long").alias("label"), "embedding")
+    rows = rows.mapInPandas(starts, "vec_id long, label long, size int, run int, start long")
+    rows = rows.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    rows = stored(rows.withColumn("component", F.coalesce("component", "vec_id")), "vector-runs")
+    runs = rows.groupBy(*run).agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+    crowded = runs.where(f"n > {window} AND least < most").select(*run, "n")
+    members = rows.join(crowded, run).join(vectors.select("vec_id", "embedding"), "vec_id")
+    return block_pairs(members, run, block).mapInPandas(compare, "a long, b long").distinct()
+
+
 def link_counts(members: DataFrame, least_cosine: float, block: int = 2048) -> DataFrame:
     """(vec_id, n_links) over members (component, vec_id, embedding): how many
     others of its component each vector is near to. Components are compared in
@@ -86,15 +144,8 @@ def link_counts(members: DataFrame, least_cosine: float, block: int = 2048) -> D
                     yield pd.DataFrame({"vec_id": ids[right], "n_links": near.sum(axis=0)})
 
     sizes = stored(members.groupBy("component").agg(F.count("*").alias("n")), "vector-group-sizes")
-    blocks = (
-        members.join(sizes, "component")
-        .selectExpr("*", f"CAST(ceil(n / {block}) AS INT) AS blocks")
-        .selectExpr("*", "CAST(pmod(xxhash64(vec_id), blocks) AS INT) AS own")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr("component", "least(own, partner) AS one", "greatest(own, partner) AS other", "own", "vec_id", "embedding")
-    )
-    order = ["component", "one", "other"]
-    counts = blocks.repartition(*order).sortWithinPartitions(*order).mapInPandas(count, "vec_id long, n_links long")
+    blocks = block_pairs(members.join(sizes, "component"), ["component"], block)
+    counts = blocks.mapInPandas(count, "vec_id long, n_links long")
     return counts.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
@@ -114,6 +165,9 @@ def near_duplicate_vectors(
     clean = usable(vectors).groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v"))
     clean = stored(clean.select("vec_id", "v.label", "v.embedding"), "vectors")
     groups = connected_components(projection_links(clean, least_cosine, passes, window, seed))
+    more = stored(crowded_links(clean, groups, least_cosine, passes, window, seed), "vector-links-more")
+    if not more.isEmpty():
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     groups = stored(groups.union(groups.select("component", "component").distinct()), "vector-groups")
     counts = link_counts(clean.join(groups.withColumnRenamed("node", "vec_id"), "vec_id").select("component", "vec_id", "embedding"), least_cosine)
     found = stored(groups.withColumnRenamed("node", "vec_id").join(counts, "vec_id", "left"), "vector-links")

@@ -11,6 +11,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
+from tokenizers import Tokenizer, models
 
 import corpus_pipeline
 from shopflow.llm import embeddings, golay, licenses, mixing, pieces, pii, quality, secret_scan, simhash, topk, toxicity
@@ -126,6 +128,22 @@ def test_vector_groups_equal_brute_force(spark):
         assert r["kept"] == (r["vec_id"] == r["component_id"])
 
 
+def test_near_vectors_in_a_crowded_label(spark):
+    """All vectors have a cosine near 0.95 with each other, and 100 pairs one above 0.98."""
+    pick, n, pairs = np.random.default_rng(8), 3000, 100
+    own = pick.normal(size=(n, 32))
+    own[:, 0] = 0
+    own /= np.linalg.norm(own, axis=1)[:, None]
+    own[pairs : 2 * pairs] = own[:pairs] + 0.8 * own[2 * pairs : 3 * pairs]
+    own /= np.linalg.norm(own, axis=1)[:, None]
+    x = np.sqrt(0.05) * own
+    x[:, 0] = np.sqrt(0.95)
+    near = np.triu(x @ x.T >= 0.98, 1)
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label long")
+    found = embeddings.near_duplicate_vectors(frame, window=8).agg(F.sum("n_links")).first()[0] / 2
+    assert near.sum() >= pairs and 0.95 * near.sum() <= found <= near.sum()
+
+
 def test_top_products_equal_brute_force(spark):
     pick = np.random.default_rng(4)
     x = pick.integers(-3, 4, (400, 6))  # small values make many ties
@@ -244,6 +262,27 @@ def test_pieces_round_trip(spark, odd_docs):
     assert pieces.with_pieces(odd_docs.limit(0), model).count() == 0
 
 
+def test_unigram_model_by_hand():
+    proto = sentencepiece_model_pb2.ModelProto()
+    kinds = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3)]
+    normal = [("▁", -3.0), *((c, -5.0 - i / 10) for i, c in enumerate("abcdn")), ("▁ban", -4.0), ("ana", -4.5), ("▁a", -3.5), ("na", -4.2)]
+    for piece, score, kind in kinds + [(p, s, 1) for p, s in normal]:
+        proto.pieces.add(piece=piece, score=score, type=kind)
+    proto.trainer_spec.model_type = 1
+    proto.normalizer_spec.add_dummy_prefix = True
+    proto.normalizer_spec.remove_extra_whitespaces = False
+    model, texts = proto.SerializeToString(), ["banana", "a ban  and", "", "cab x dab", "xx banana"]
+    found = [e.ids for e in pieces.build_tokenizer(model).encode_batch(texts, add_special_tokens=False)]
+    assert found == pieces.original(model).encode(texts) == pieces.encode(model, texts)
+
+
+def test_texts_that_differ_are_left_to_the_library(monkeypatch):
+    model = pieces.load_model()
+    expected = pieces.original(model).encode(["one two", "three"])
+    monkeypatch.setattr(pieces, "build_tokenizer", lambda _: Tokenizer(models.BPE({"one": 0}, [], unk_token="one")))
+    assert pieces.encode(model, ["one two", "three"]) == expected
+
+
 def labelled(spark, make, n=600):
     docs = [(i, make(i, i % 4 == 0), "a", None) for i in range(n)]
     return spark.createDataFrame(docs, DOCS), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(n)], "doc_id long, label int")
