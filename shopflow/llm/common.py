@@ -3,6 +3,9 @@ steps, and the split that keeps documents out of training."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,25 @@ def beside(df: DataFrame, found: Column, *names: str) -> DataFrame:
     return df.select(kept.alias("row"), found.alias("found")).select("row.*", *[f"found.{name}" for name in names])
 
 
+def keeps_other_columns(*needed: str, adds: str) -> Callable:
+    """For operators that add a column to a table and pass on the rest: columns other
+    than ``needed`` are renamed while the operator runs, so they may have any name. One
+    called ``adds`` is replaced."""
+
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(df: DataFrame, *args, **options) -> DataFrame:
+            names = {f"_{i}": c for i, c in enumerate(df.columns) if c not in needed and c != adds}
+            kept = [c for c in df.columns if c in needed or c != adds]
+            new = {c: n for n, c in names.items()}
+            out = operator(df.select(*[F.col(f"`{c}`").alias(new.get(c, c)) for c in kept]), *args, **options)
+            return out.select(*[F.col(c).alias(names.get(c, c)) for c in out.columns])
+
+        return run
+
+    return wrap
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the documents that no model may learn from: those
     whose id, as text, has a CRC-32 divisible by five. Rows without an id are

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import read
+from shopflow.llm.common import keeps_other_columns, read
 
 WORD = re.compile(r"\w+")
 LEAST_COVERAGE = 0.8
@@ -215,6 +215,7 @@ def find_licenses(text: str | None, templates: list[Template]) -> list[dict]:
     ]
 
 
+@keeps_other_columns("text", adds="licenses")
 def with_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """``docs`` with ``licenses``, an array of (license, coverage, start, end) in
     code points, in place of text. Null and empty texts have none; rows stay."""

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shopflow.llm.common import read, stored
+from shopflow.llm.common import keeps_other_columns, read, stored
 
 KINDS = ("email", "ip", "card", "phone", "identifier")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -101,20 +102,22 @@ def _mentions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.drop(columns="text").assign(mentions=out)
 
 
-def trusted_contexts(mentions: DataFrame, rounds: int, least_seeds: int, least_confidence: float) -> DataFrame:
+def trusted_contexts(mentions: DataFrame, rounds: int | None, least_seeds: int, least_confidence: float) -> DataFrame:
     """(context, confidence) of the contexts that introduce personal data.
 
     A context's confidence is the mean confidence of its distinct values, with
     one doubtful value added; a known form has confidence 1 and any other value
     that of its best context. Contexts need ``least_seeds`` values of at least
     ``least_confidence``: known forms in the first round, later also values that
-    trusted contexts introduce. Others vouch for nothing, nor do those that end in a word: running text leads to all
-    kinds of words, while a colon, equals or number sign marks a label.
+    trusted contexts introduce. Rounds go on until one adds no such context, but for at
+    most ``rounds`` if given. Others vouch for nothing, nor do those that end in a word:
+    running text leads to all kinds of words, while a colon, equals or number sign marks
+    a label.
     """
     edges = mentions.where("context RLIKE '[:=#]$'").groupBy("context", "value").agg(F.min("kind").alias("kind"))
     edges = stored(edges.selectExpr("context", "value", "kind < 4 AS seed"), "identifier-graph")
-    values = None
-    for _ in range(rounds):
+    values, trusted = None, -1
+    for _ in count() if rounds is None else range(rounds):
         known = edges.withColumn("trust", F.col("seed").cast("double"))
         if values is not None:
             known = edges.join(values, "value", "left").withColumn(
@@ -124,13 +127,17 @@ def trusted_contexts(mentions: DataFrame, rounds: int, least_seeds: int, least_c
             (F.sum("trust") / (F.count("*") + 1)).alias("confidence"), F.count_if(F.col("trust") >= least_confidence).alias("support")
         )
         contexts = stored(contexts.where(F.col("support") >= least_seeds).drop("support"), "identifier-contexts")
+        before, trusted = trusted, contexts.where(F.col("confidence") >= least_confidence).count()
+        if trusted <= before:
+            break
         values = edges.where("NOT seed").join(contexts, "context").groupBy("value").agg(F.max("confidence").alias("confidence"))
         values = stored(values, "identifier-values")
     return contexts.where(F.col("confidence") >= least_confidence)
 
 
+@keeps_other_columns("text", adds="found")
 def personal_data(
-    docs: DataFrame, rounds: int = 3, least_seeds: int = 5, least_confidence: float = 0.8
+    docs: DataFrame, rounds: int | None = None, least_seeds: int = 5, least_confidence: float = 0.8
 ) -> DataFrame:
     """``docs`` with ``found``, an array of (start, kind, end) by start and kind
     number (its place in KINDS), in place of text. Null texts count as empty; rows

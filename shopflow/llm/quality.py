@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import held_out, read, stored, training_labels
+from shopflow.llm.common import held_out, keeps_other_columns, read, stored, training_labels
 from shopflow.llm.linear import fit_isotonic, fit_ridge
 
 THRESHOLD = 0.3
@@ -111,6 +111,7 @@ def score_column(model: QualityModel):
     return F.pandas_udf(of, "double")("statistics")
 
 
+@keeps_other_columns("doc_id", "text", adds="score")
 def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and others) with score in place of text, learned
     from ``labels`` (doc_id, quality) of documents that are not held out. Rows and

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import read, stored
+from shopflow.llm.common import keeps_other_columns, read, stored
 from shopflow.sources.store import new_run_dir, path_exists
 
 
@@ -115,8 +115,9 @@ def _addressed(versions: DataFrame) -> DataFrame:
     return versions.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
+@keeps_other_columns("text", adds="found")
 def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """All rows of ``versions`` (text and any other columns but blob and found)
+    """All rows of ``versions`` (text and any other columns)
     with ``found`` in place of text, see :func:`scan_texts`. A null text counts as
     empty. Repeated rows stay."""
     texts = _addressed(versions)
@@ -126,6 +127,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     return rows.withColumn("found", F.coalesce("found", none)).drop("blob")
 
 
+@keeps_other_columns("text", adds="text")
 def mask_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``versions`` with all secrets in text masked; null texts stay null. Only
     texts that match a rule's pattern meet the findings."""

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import held_out, read, stored, training_labels
+from shopflow.llm.common import held_out, keeps_other_columns, read, stored, training_labels
 from shopflow.llm.linear import fit_isotonic, fit_ridge
 
 GRAMS = (3, 4, 5)
@@ -108,6 +108,7 @@ def score_column(model: ToxicityModel, text: str = "text"):
     return F.pandas_udf(of, "double")(text)
 
 
+@keeps_other_columns("doc_id", "text", adds="score")
 def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with the column score, learned from ``labels`` (doc_id, toxic)
     of documents that are not held out. Rows and repeats stay."""

@@ -283,6 +283,26 @@ def test_texts_that_differ_are_left_to_the_library(monkeypatch):
     assert pieces.encode(model, ["one two", "three"]) == expected
 
 
+def test_other_columns_may_have_any_name(spark):
+    names = ["found", "mentions", "more", "blob", "statistics", "score", "licenses", "_row", "_1", "a.b"]
+    docs = spark.createDataFrame([(1, "password=abcdef1", *range(10)), (2, None, *range(10))], ["doc_id", "text", *names])
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, label int")
+    jobs = {
+        "found": lambda: [pii.personal_data(docs), secret_scan.scan_versions(docs, new_run_dir(spark, "ledger"))],
+        "score": lambda: [
+            quality.scored_documents(docs, labels.withColumnRenamed("label", "quality")),
+            toxicity.toxic_documents(docs, labels.withColumnRenamed("label", "toxic")),
+        ],
+        "licenses": lambda: [licenses.with_licenses(docs)],
+        "text": lambda: [secret_scan.mask_versions(docs, new_run_dir(spark, "ledger"))],
+    }
+    for added, run in jobs.items():
+        for result in run():
+            assert sorted({*result.columns, "text"}) == sorted(docs.columns)
+            others = [F.col(f"`{n}`") for n in names if n != added]
+            assert {tuple(r) for r in result.select(*others).collect()} == {tuple(i for i, n in enumerate(names) if n != added)}
+
+
 def labelled(spark, make, n=600):
     docs = [(i, make(i, i % 4 == 0), "a", None) for i in range(n)]
     return spark.createDataFrame(docs, DOCS), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(n)], "doc_id long, label int")
