@@ -268,9 +268,9 @@ def replay_batches(
     load = OrdersLoad(spark, root)
     load.create(stored)
     staging, todo = _stage_pending(load, changes)
+    staged = read_staged(spark, staging)  # listed once; each day reads its own folder
     for i, batch_day in enumerate(todo):
-        # Reads the folder of that day only.
-        winners = winning_changes(read_staged(spark, staging).where(F.col("batch_date") == date_lit(batch_day)))
+        winners = winning_changes(staged.where(F.col("batch_date") == date_lit(batch_day)))
         if max_batches is not None and i >= max_batches:
             if interrupt_next_write:
                 load.write(winners, batch_day)
