@@ -102,10 +102,10 @@ def test_document_groups_of_odd_rows(spark, odd_docs):
 
 def test_one_document_of_each_near_duplicate_group_stays(spark):
     copy, other = "one two three four five", "six seven eight nine ten"
-    rows = [(1, copy), (2, copy), (3, other), (3, other), (4, other), (None, copy), (5, None), (6, "")]
+    rows = [(1, copy), (2, copy), (3, other), (3, other), (4, other), (None, copy), (5, None), (6, ""), (7, f"{other} {copy}"), (7, "eleven twelve")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
-    assert sorted(kept.collect(), key=str) == sorted([(1, copy), (3, other), (5, None), (None, copy)], key=str)
+    assert sorted(kept.collect(), key=str) == sorted([(1, copy), (3, other), (5, None), (None, copy), *rows[-2:]], key=str)
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
 
 
@@ -255,13 +255,30 @@ def test_mixed_columns_may_have_any_name(spark):
 def test_pieces_round_trip(spark, odd_docs):
     model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["", " ", "  a  b ", "\n\n x\t", "日本語 \U0001f600\x00 <s> </s> <0x41>", "trail  ", "a" * 5000, words(3000, 2)]
-    ids = pieces.encode(model, texts, check_every=1)
+    ids = pieces.encode(model, texts)
     assert pieces.decode(model, ids) == texts == pieces.original(model).decode(ids)
+    found, same = pieces.TextEncoder(model).encode(texts)
+    assert [i.tolist() for i in found] == ids and all(same)
     rows = pieces.with_pieces(odd_docs, model).collect()
     assert len(rows) == 9 and all(r["round_trip"] for r in rows)
     assert pieces.with_pieces(odd_docs.limit(0), model).count() == 0
 
 
+def test_pieces_by_word_equal_those_of_whole_texts(monkeypatch):
+    pick, model = random.Random(4), pieces.load_model()
+    parts = [" ", "  ", "\n", "\t", "the", "ing", "é", "\U0001f600", "▁", "x", "日本", "12", ".", "\u00a0", "\x00"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 30))) for _ in range(3000)]
+    expected = pieces.original(model).encode(texts)
+    monkeypatch.setattr(pieces, "MOST_WORDS", 500)  # so that words are forgotten and learnt again
+    encoder = pieces.TextEncoder(model)
+    assert encoder.by_word
+    for at in range(0, len(texts), 100):
+        found, same = encoder.encode(texts[at : at + 100])
+        assert [i.tolist() for i in found] == expected[at : at + 100]
+        assert same == [a == b for a, b in zip(texts[at : at + 100], pieces.decode(model, expected[at : at + 100]), strict=True)]
+    assert [i.tolist() for i in encoder.encode([""])[0]] == [[]]
+
+
 def test_unigram_model_by_hand():
     proto = sentencepiece_model_pb2.ModelProto()
     kinds = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3)]
@@ -274,6 +291,7 @@ def test_unigram_model_by_hand():
     model, texts = proto.SerializeToString(), ["banana", "a ban  and", "", "cab x dab", "xx banana"]
     found = [e.ids for e in pieces.build_tokenizer(model).encode_batch(texts, add_special_tokens=False)]
     assert found == pieces.original(model).encode(texts) == pieces.encode(model, texts)
+    assert [i.tolist() for i in pieces.TextEncoder(model).encode(texts)[0]] == found
 
 
 def test_texts_that_differ_are_left_to_the_library(monkeypatch):
