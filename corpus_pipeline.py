@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id.
-    Of several rows with that id one stays. Rows without an id stay."""
+    Of several rows with that id one of each text stays. Rows without an id stay."""
     groups = simhash.near_duplicate_groups(docs).where("doc_id IS NOT NULL")
     ids = groups.groupBy("doc_id").agg(F.max(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("n"))
     # Few documents go, so their ids are the smaller side to join the texts with.
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     repeated = others.where("stays")
     if repeated.isEmpty():
         return single
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
