@@ -183,6 +183,31 @@ def test_secrets_and_ledger(spark, odd_docs):
     assert masked[1] is None and masked[5] == "one two"
 
 
+def test_secrets_equal_plain_patterns(spark):
+    patterns = {  # with the group that has to be long enough
+        "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20),
+        "hex": (r"[0-9a-f]+", 0, 24),
+    }
+    # Credentials made up for the test.
+    parts = ["token", "Secret", "API_KEY", "apikey", "passwd", "=", ":", " ", '"', "'", "AKIA", "Q7ZX" * 4, "0123abcd", "ab" * 9, "é", "\U0001f600", "/", "\n"]
+    pick = random.Random(6)
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["found"] for r in secret_scan.scan_versions(docs, new_run_dir(spark, "test-ledger")).collect()}
+    total = 0
+    for i, text in enumerate(texts):
+        plain = [
+            (m.start(), order, kind, m.end())
+            for order, (kind, (pattern, group, least)) in enumerate(patterns.items())
+            for m in re.finditer(pattern, text)
+            if len(m[group]) >= least
+        ]
+        total += len(plain)
+        assert [(s["start"], s["kind"], s["end"]) for s in found[i]] == [(a, kind, b) for a, _, kind, b in sorted(plain)]
+    assert total > 1000
+
+
 def test_mix_follows_weights(spark, odd_docs):
     rows = [(i, words(20 + i % 60, i), "big" if i % 3 else f"s{i % 4}", None) for i in range(400)]
     docs = odd_docs.where("doc_id <> 3 AND doc_id <> 4 OR doc_id IS NULL").unionByName(spark.createDataFrame(rows, DOCS))
