@@ -192,16 +192,22 @@ def mistyped_order_numbers(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     Two such numbers are equal once that character is left out, so each number is joined
     by its text without the first, the second ... character, and not compared with all.
+    That makes a row of every character, so only orders that share their date and postcode
+    with one of the other side are taken that far.
     """
-    same = ["order_date", "delivery_postcode", "place", "rest"]
+    place = ["order_date", "delivery_postcode"]
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.where("order_number <> ''").select("order_number", *place).dropna()
 
     def shortened(rows: DataFrame, name: str) -> DataFrame:
-        places = F.explode(F.sequence(F.lit(1), F.length("order_number"))).alias("place")
-        rest = F.expr("concat(left(order_number, place - 1), '_', substr(order_number, place + 1))").alias("rest")
-        rows = rows.where("order_number <> ''").select("order_number", "order_date", "delivery_postcode").distinct()
-        return rows.select("*", places).select(F.col("order_number").alias(name), "order_date", "delivery_postcode", "place", rest)
-
-    known = stored.select("order_number").distinct()
-    new = changes.join(known, "order_number", "left_anti")
-    pairs = shortened(new, "order_number").join(shortened(stored, "stored_number"), same)
+        left_out = F.explode(F.sequence(F.lit(1), F.length("order_number"))).alias("left_out")
+        rest = F.expr("concat(left(order_number, left_out - 1), '_', substr(order_number, left_out + 1))").alias("rest")
+        rows = rows.distinct().select("*", left_out)
+        return rows.select(F.col("order_number").alias(name), *place, "left_out", rest)
+
+    new = placed(changes).join(stored.select("order_number"), "order_number", "left_anti")
+    near = placed(stored).join(new.select(*place), place, "left_semi")
+    new = new.join(near.select(*place), place, "left_semi")
+    pairs = shortened(new, "order_number").join(shortened(near, "stored_number"), [*place, "left_out", "rest"])
     return pairs.select("order_number", "stored_number").distinct()

@@ -73,3 +73,10 @@ def test_sample_per_group_limits_before_the_shuffle(spark):
 def test_audit_plans_aggregate_partially(spark):
     df = auditing.postcode_feed_status_audit_job(spark, data_dir("sf0.001"))
     assert "partial_count" in plan_text(df)
+
+
+def test_only_orders_sharing_a_place_are_taken_apart(spark):
+    text = plan_text(auditing.mistyped_order_numbers_job(spark, data_dir("sf0.001")))
+    for below in text.split("Generate explode")[1:3]:
+        assert "LeftSemi" in below
+    assert text.count("Generate explode") >= 2
