@@ -23,6 +23,11 @@ from shopflow.sources.store import is_complete, write_clustered
 BLOCK_ORDERS = 10_000_000  # about a gigabyte
 
 
+def order_block(block_orders: int = BLOCK_ORDERS) -> Column:
+    """The block of a row; order numbers that are no numbers share one."""
+    return F.coalesce(F.floor(parse_order_id("order_number") / block_orders), F.lit(-1)).cast("long")
+
+
 class BlockedOrders:
     """The table under ``root``: rows of ``schema``, which has an order_number."""
 
@@ -31,8 +36,7 @@ class BlockedOrders:
         self.path = f"{root}/blocks"
 
     def block(self) -> Column:
-        """The block of a row; order numbers that are no numbers share one."""
-        return F.coalesce(F.floor(parse_order_id("order_number") / self.block_orders), F.lit(-1)).cast("long")
+        return order_block(self.block_orders)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows, unless the table is there."""

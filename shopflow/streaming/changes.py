@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,9 +23,9 @@ from shopflow.operators.report import breakdown_counts, merged_counts, report_fr
 from shopflow.operators.upsert import CHANGE_ORDER, reject_null_keys
 from shopflow.plans.loads import OrdersLoad, winning_changes
 from shopflow.schema import CHANGE_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
-from shopflow.sources.blocks import BLOCK_ORDERS, BlockedOrders
+from shopflow.sources.blocks import BLOCK_ORDERS, order_block
 from shopflow.sources.files import read_snapshot, write_snapshot
-from shopflow.sources.store import is_complete, new_run_dir
+from shopflow.sources.store import is_complete, new_run_dir, write_clustered
 from shopflow.sources.tables import Tables
 from shopflow.streaming.common import file_stream, run_until_caught_up
 
@@ -71,15 +71,29 @@ def report_stream(
     """Keep the sales report current while changes stream in, and return it.
 
     The report's counts are kept, not computed again: a micro-batch takes away what the
-    rows it replaces had counted for, and adds its own. To find those rows it reads only
-    the blocks of order numbers it touches. Everything a micro-batch writes is named by
-    its number and written before the table changes, so repeating it after a stop
-    gives the same counts. The report is saved under ``root`` after each micro-batch.
+    rows it replaces had counted for, and adds its own. The orders stay where they were
+    written first, in blocks of order numbers. A micro-batch reads only the blocks it
+    touches and writes only its new rows and, signed -1, those they replace. Everything
+    it writes is named by its number and read by later ones alone, so repeating it after
+    a stop gives the same counts. The report is saved under ``root`` after each micro-batch.
     """
-    columns = [f for f in CHANGE_SCHEMA if f.name in CHANGE_ORDER]
-    table = BlockedOrders(spark, f"{root}/orders", T.StructType([*ORDER_SCHEMA, *columns]), block_orders)
-    table.create(stored.select(*ORDER_COLUMNS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in columns]))
-    snapshot = f"{root}/snapshot"
+    added = "sign int, batch long, block long"
+    columns = [*ORDER_SCHEMA, *(CHANGE_SCHEMA[c] for c in CHANGE_ORDER), *T.StructType.fromDDL(added)]
+    snapshot, rank, block = f"{root}/snapshot", F.struct(*CHANGE_ORDER), order_block(block_orders)
+
+    def orders_of(batch_id: int) -> str:
+        return f"{root}/orders/batch={batch_id}"
+
+    def write_orders(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.select(*ORDER_COLUMNS, *CHANGE_ORDER, "sign", block.alias("block"))
+        write_clustered(rows, orders_of(batch_id), "block", ["order_number"])
+
+    def written() -> DataFrame:
+        return spark.read.schema(T.StructType(columns)).parquet(f"{root}/orders")
+
+    if not is_complete(spark, orders_of(-1)):
+        no_change = [F.lit(None).cast(CHANGE_SCHEMA[c].dataType).alias(c) for c in CHANGE_ORDER]
+        write_orders(stored.select(*ORDER_COLUMNS, *no_change, F.lit(1).alias("sign")), -1)
     first = f"{root}/counts/stored"
     if not is_complete(spark, first):
         breakdown_counts(stored).write.mode("overwrite").parquet(first)
@@ -91,24 +105,30 @@ def report_stream(
     def save(path: str) -> None:
         write_snapshot(report_from_counts(spark.read.schema(schema).parquet(path), postcodes), snapshot)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        path, name = counts_after(batch_id), f"batch={batch_id}"
-        winners = winning_changes(batch).select(*ORDER_COLUMNS, *CHANGE_ORDER)
-        before = table.touched_by(winners).join(winners.select("order_number"), "order_number", "left_semi")
-        rank = F.struct(*CHANGE_ORDER)
-        newest = before.groupBy("order_number").agg(F.max(rank).alias("newest"))
+    def replacing(batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's winning rows that are newer than their orders' rows, and those rows."""
+        keyed = batch.where("order_number IS NOT NULL")
+        # One number per block, not per row.
+        touched = [r["block"] for r in keyed.select(block.alias("block")).distinct().collect()]
+        earlier = written().where((F.col("batch") < batch_id) & F.col("block").isin(touched) & (F.col("sign") == 1))
+        before = earlier.drop("batch", "block").join(keyed.select("order_number"), "order_number", "left_semi")
+        winners = winning_changes(keyed).withColumn("sign", F.lit(1)).withColumn("new", F.lit(True))
+        order = Window.partitionBy("order_number")
+        rows = winners.unionByName(before.withColumn("new", F.lit(False))).select(
+            "*", F.max(F.when(F.col("new"), rank)).over(order).alias("change"), F.max(F.when(~F.col("new"), rank)).over(order).alias("newest")
+        )
         # A change that is older than its order's row, or already there, changes nothing.
-        newer = winners.join(newest, "order_number", "left").where(F.col("newest").isNull() | (rank > F.col("newest")))
-        staged = f"{root}/updates/{name}"
-        if not is_complete(spark, staged):
-            newer.drop("newest").write.mode("overwrite").parquet(staged)
-        updates = spark.read.schema(table.schema).parquet(staged)
+        rows = rows.where(F.col("newest").isNull() | (F.col("change") > F.col("newest")))
+        return rows.where(F.col("new") | rank.eqNullSafe(F.col("newest"))).withColumn("sign", F.expr("if(new, 1, -1)"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        path = counts_after(batch_id)
+        if not is_complete(spark, orders_of(batch_id)):
+            write_orders(replacing(batch, batch_id), batch_id)
         if not is_complete(spark, path):
-            replaced = before.join(updates.select("order_number"), "order_number", "left_semi")
-            signed = updates.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
             last = spark.read.schema(schema).parquet(counts_after(batch_id - 1))
-            merged_counts(last.unionByName(breakdown_counts(signed, "sign"))).write.mode("overwrite").parquet(path)
-        table.upsert(updates, name)
+            changed = breakdown_counts(written().where(F.col("batch") == batch_id), "sign")
+            merged_counts(last.unionByName(changed)).write.mode("overwrite").parquet(path)
         save(path)
 
     stream = file_stream(spark, changes_path, CHANGE_SCHEMA, max_files_per_trigger)

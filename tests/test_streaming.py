@@ -108,3 +108,16 @@ def test_report_stream_equals_the_report_after_every_micro_batch(spark):
         got = report_stream(spark, t.shop_orders, f"{root}/input", t.postcode_ids, f"{root}/stream", block_orders=5000)
         want = sales_report(merge_changes(t.shop_orders, arrived), t.postcode_ids)
         assert got.collect()[0].asDict() == want.collect()[0].asDict()
+
+
+def test_report_stream_writes_no_order_twice(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    root = new_run_dir(spark, "test_report_stream_writes")
+    stored = t.shop_orders.dropDuplicates(["order_number"])
+    change = t.order_changes.join(stored.select("order_number"), "order_number", "left_semi").limit(1)
+    change.select(*t.order_changes.columns).coalesce(1).write.parquet(f"{root}/input")
+    report_stream(spark, stored, f"{root}/input", t.postcode_ids, f"{root}/stream").collect()
+    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    files = reader.option("mergeSchema", True).parquet(f"{root}/stream")
+    # Besides the stored orders, the row that changed and the one it replaces.
+    assert files.where("order_number IS NOT NULL").count() == stored.count() + 2
