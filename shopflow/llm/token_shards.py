@@ -56,15 +56,17 @@ class TextEncoder:
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words, many in one text: that costs less than one by one."""
         texts = [word.decode() for word in words]
-        if len(self.between) != 1 or any(BETWEEN in text for text in texts):
-            found = self._encode(texts)
-        else:
-            found = []
-            for ids in self._encode([f" {BETWEEN} ".join(texts[i : i + 64]) for i in range(0, len(texts), 64)]):
-                ids = np.array(ids, np.uint32)
-                found += [part[part != self.between[0]] for part in np.split(ids, np.flatnonzero(ids == self.between[0]))]
-        for ids in found:
-            self.ids.frombytes(np.asarray(ids, np.uint32).tobytes())
+        if len(self.between) == 1 and not any(BETWEEN in text for text in texts):
+            joined = [f" {BETWEEN} ".join([*texts[i : i + 64], ""]) for i in range(0, len(texts), 64)]
+            ids = np.fromiter(chain.from_iterable(self._encode(joined)), np.uint32)
+            between = ids == self.between[0]
+            ends = np.flatnonzero(between) - np.arange(np.count_nonzero(between))
+            if len(ends) == len(words):
+                self.ends.frombytes((ends + len(self.ids)).astype(np.int64).tobytes())
+                self.ids.frombytes(ids[~between].tobytes())
+                return
+        for found in self._encode(texts):
+            self.ids.extend(found)
             self.ends.append(len(self.ids))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
