@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir
-from shopflow.operators import metrics
+from shopflow.operators import audits, metrics
 from shopflow.plans import auditing, fulfilment, loading, reporting
 from shopflow.sources.tables import Tables
 from test_reference_sql import CASES
@@ -76,7 +76,9 @@ def test_audit_plans_aggregate_partially(spark):
 
 
 def test_only_orders_sharing_a_place_are_taken_apart(spark):
-    text = plan_text(auditing.mistyped_order_numbers_job(spark, data_dir("sf0.001")))
-    for below in text.split("Generate explode")[1:3]:
-        assert "LeftSemi" in below
-    assert text.count("Generate explode") >= 2
+    row = "order_number string, order_date string, delivery_postcode long"
+    stored = spark.createDataFrame([("00000001", "2026-10-01", 1)], row)
+    new = spark.createDataFrame([("00000002", "2026-10-01", 1)], row)
+    text = plan_text(audits.mistyped_order_numbers(stored, new))
+    apart = text.split("Generate explode")[1:3]
+    assert len(apart) == 2 and all("LeftSemi" in below for below in apart)

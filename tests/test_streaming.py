@@ -4,6 +4,8 @@ repeats nor skips rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from shopflow.operators.history import new_orders_by_day
 from shopflow.operators.intake import conform_intake
 from shopflow.operators.report import sales_report
 from shopflow.operators.upsert import merge_changes
+from shopflow.schema import CHANGE_SCHEMA, ORDER_SCHEMA
 from shopflow.sources.store import new_run_dir
 from shopflow.sources.tables import Tables
 from shopflow.streaming.changes import first_changes, kept_rows_stream, report_stream, upsert_stream
@@ -111,13 +114,17 @@ def test_report_stream_equals_the_report_after_every_micro_batch(spark):
 
 
 def test_report_stream_writes_no_order_twice(spark):
-    t = Tables(spark, data_dir("sf0.001"))
     root = new_run_dir(spark, "test_report_stream_writes")
-    stored = t.shop_orders.dropDuplicates(["order_number"])
-    change = t.order_changes.join(stored.select("order_number"), "order_number", "left_semi").limit(1)
-    change.select(*t.order_changes.columns).coalesce(1).write.parquet(f"{root}/input")
-    report_stream(spark, stored, f"{root}/input", t.postcode_ids, f"{root}/stream").collect()
+    day = dt.datetime(2026, 10, 1, 12)
+    order = lambda i, age: (f"{i:08d}", "Aster 200", day, age, 1, 1, 1, "Dispatched", day, None, None)
+    stored = spark.createDataFrame([order(i, 30) for i in range(50)], ORDER_SCHEMA)
+    values = dict(zip(ORDER_SCHEMA.names, order(7, 31), strict=True), change_id=1, batch_date=day.date(), staged_at=day)
+    changes = spark.createDataFrame([tuple(values[c] for c in CHANGE_SCHEMA.names)], CHANGE_SCHEMA)
+    changes.coalesce(1).write.parquet(f"{root}/input")
+    postcodes = spark.createDataFrame([(1, "AB1 2CD")], "id long, postcode string")
+    report = report_stream(spark, stored, f"{root}/input", postcodes, f"{root}/stream").collect()[0]
+    assert report["full_total"] == 50 and report["ages"] == {"30": 49, "31": 1}
     reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
     files = reader.option("mergeSchema", True).parquet(f"{root}/stream")
     # Besides the stored orders, the row that changed and the one it replaces.
-    assert files.where("order_number IS NOT NULL").count() == stored.count() + 2
+    assert files.where("order_number IS NOT NULL").count() == 50 + 2
